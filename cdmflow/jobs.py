@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmflow.functions.columns import calendar_date, parse_decimal_text
-from cdmflow.operators import eras, intervals, visits, vocabulary
+from cdmflow.operators import analytics, closure, intervals, visits, vocabulary
 from cdmflow.plans.build import CdmBuild
 from cdmflow.session import workspace_path
 from cdmflow.sources.stores import PathStore
@@ -182,3 +182,105 @@ def merge_intervals(spark: SparkSession, records_dir: str) -> DataFrame:
 def build_cdm(spark: SparkSession, records_dir: str) -> DataFrame:
     """Build and store every CDM and helper table; one report row per table."""
     return cdm_build(spark, records_dir).build()
+
+
+# -- analyses -------------------------------------------------------------------------
+
+
+def top_conditions_by_age_group(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Ten most common condition concepts by persons per ten-year age group."""
+    build = cdm_build(spark, records_dir)
+    return analytics.top_conditions_by_age_group(build.table("person"), build.table("condition_occurrence"))
+
+
+def condition_prevalence_by_year(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Cases, observed persons and prevalence per thousand per concept and year."""
+    build = cdm_build(spark, records_dir)
+    return analytics.condition_prevalence_by_year(build.table("observation_period"),
+                                                  build.table("condition_occurrence"))
+
+
+def drug_utilization_by_ingredient(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Drug use per ingredient and era start year."""
+    build = cdm_build(spark, records_dir)
+    return analytics.drug_utilization_by_ingredient(build.table("drug_era"), build.source("concept"))
+
+
+def inpatient_readmissions(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Inpatient visits followed by another within 30 days of discharge."""
+    return analytics.inpatient_readmissions(cdm_build(spark, records_dir).table("visit_occurrence"))
+
+
+def condition_cooccurrence(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Persons with both concepts, for every co-occurring pair of condition concepts."""
+    return analytics.condition_cooccurrence(cdm_build(spark, records_dir).table("condition_occurrence"))
+
+
+def patient_summary(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Per person: visit and fact counts, first and last visit, death."""
+    b = cdm_build(spark, records_dir)
+    return analytics.patient_summary(
+        b.table("person"), b.table("visit_occurrence"), b.table("condition_occurrence"),
+        b.table("drug_exposure"), b.table("procedure_occurrence"), b.table("measurement"),
+        b.table("observation"), b.table("death"))
+
+
+COHORT_DEFINITION_ID = 1
+
+
+def concept_cohort(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Cohort of the condition concept with the most descendants; stored as ``cohort``.
+
+    Persons enter at their first occurrence of the concept or a descendant
+    and leave at the end of the observation period containing that day.
+    """
+    b = cdm_build(spark, records_dir)
+    ancestor = b.source("concept_ancestor")
+    chosen = analytics.broadest_condition_concept(b.source("concept"), ancestor).first()
+    if chosen is None:
+        return spark.createDataFrame([], "cohort_definition_id bigint, subject_id bigint, "
+                                         "cohort_start_date date, cohort_end_date date")
+    cohort = analytics.concept_cohort(ancestor, b.table("observation_period"), b.table("condition_occurrence"),
+                                      COHORT_DEFINITION_ID, chosen["ancestor_concept_id"])
+    b.target.write(cohort, "cohort", b.target_schema)
+    return b.target.read(spark, "cohort", b.target_schema)
+
+
+def visit_counts_by_month(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Visits, persons and mean length of stay per visit concept and month."""
+    return analytics.visit_counts_by_month(cdm_build(spark, records_dir).table("visit_occurrence"))
+
+
+def unmapped_source_codes(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Mapping coverage per source table and raw code."""
+    b = cdm_build(spark, records_dir)
+    records = {name: b.source(name) for name in analytics.FACT_CODE_RULES}
+    return analytics.unmapped_source_codes(records, b.table("source_to_standard_vocab_map"),
+                                           b.table("source_to_source_vocab_map"))
+
+
+def concept_record_counts(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Records per concept, alone and with its descendants, across five fact tables."""
+    b = cdm_build(spark, records_dir)
+    facts = [(b.table("condition_occurrence"), "condition_concept_id"),
+             (b.table("drug_exposure"), "drug_concept_id"),
+             (b.table("procedure_occurrence"), "procedure_concept_id"),
+             (b.table("measurement"), "measurement_concept_id"),
+             (b.table("observation"), "observation_concept_id")]
+    return analytics.concept_record_counts(facts, b.source("concept_ancestor"))
+
+
+def concept_ancestor_closure(spark: SparkSession, records_dir: str) -> DataFrame:
+    """The concept ancestor table derived from 'Is a' and ingredient links."""
+    return closure.concept_ancestor_closure(_records(spark, records_dir, "concept"),
+                                            _records(spark, records_dir, "concept_relationship"))
+
+
+def approx_persons_by_concept(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Estimated distinct persons per condition concept."""
+    return analytics.approx_persons_by_concept(cdm_build(spark, records_dir).table("condition_occurrence"))
+
+
+def approx_measurement_quantiles(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of values per measurement concept and unit."""
+    return analytics.approx_measurement_quantiles(cdm_build(spark, records_dir).table("measurement"))
