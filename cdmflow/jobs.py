@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmflow.functions.columns import calendar_date, parse_decimal_text
-from cdmflow.operators import analytics, closure, intervals, visits, vocabulary
+from cdmflow.operators import analytics, closure, intervals, profile, quality, visits, vocabulary
+from cdmflow.plans import conform
+from cdmflow.plans.build import CDM_TABLES
 from cdmflow.plans.build import CdmBuild
 from cdmflow.session import workspace_path
 from cdmflow.sources.stores import PathStore
@@ -284,3 +286,75 @@ def approx_persons_by_concept(spark: SparkSession, records_dir: str) -> DataFram
 def approx_measurement_quantiles(spark: SparkSession, records_dir: str) -> DataFrame:
     """Estimated median and 90th percentile of values per measurement concept and unit."""
     return analytics.approx_measurement_quantiles(cdm_build(spark, records_dir).table("measurement"))
+
+
+# -- conformance, checks and profiles -------------------------------------------------------
+
+CONFORMED_SCHEMA = "conformed"
+
+
+def conformed_tables(spark: SparkSession, records_dir: str) -> dict[str, DataFrame]:
+    """The fifteen built tables conformed to CDM 5.4, stored under ``conformed``."""
+    b = cdm_build(spark, records_dir)
+    out = {}
+    for name in CDM_TABLES:
+        if not b.target.has_table(spark, name, CONFORMED_SCHEMA):
+            b.target.write(conform.conform(b.table(name), name), name, CONFORMED_SCHEMA)
+        out[name] = b.target.read(spark, name, CONFORMED_SCHEMA)
+    return out
+
+
+def conform_cdm(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Column report of the conformed CDM tables: position, type, nullability, filled rows."""
+    reports = [conform.column_report(df, name) for name, df in conformed_tables(spark, records_dir).items()]
+    out = reports[0]
+    for part in reports[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def validate_constraints(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Rule violations per conformed CDM table, passes included."""
+    return quality.validate_constraints(conformed_tables(spark, records_dir))
+
+
+def _built_tables(spark: SparkSession, records_dir: str) -> dict[str, DataFrame]:
+    b = cdm_build(spark, records_dir)
+    return {name: b.table(name) for name in CDM_TABLES}
+
+
+def validate_links(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Orphan person, visit, provider and concept references per CDM column."""
+    b = cdm_build(spark, records_dir)
+    return quality.validate_links(_built_tables(spark, records_dir), b.source("concept"))
+
+
+def profile_counts(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Persons and records by strata over the built CDM; stored as results."""
+    b = cdm_build(spark, records_dir)
+    counts = profile.profile_counts(b.table("person"), b.table("visit_occurrence"),
+                                    b.table("condition_occurrence"), b.table("drug_exposure"),
+                                    b.table("measurement"))
+    b.target.write(counts, "achilles_results", "results")
+    return b.target.read(spark, "achilles_results", "results")
+
+
+def profile_distribution(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Exact value distributions: measurement values and age at first observation."""
+    b = cdm_build(spark, records_dir)
+    return profile.profile_distribution(b.table("person"), b.table("observation_period"), b.table("measurement"))
+
+
+def data_quality_warnings(spark: SparkSession, records_dir: str) -> DataFrame:
+    """One row per failed data-quality rule over the built CDM and its checks."""
+    b = cdm_build(spark, records_dir)
+    return quality.data_quality_warnings(
+        b.table("person"), b.table("observation_period"), b.table("visit_occurrence"), b.table("death"),
+        b.table("measurement"), validate_constraints(spark, records_dir), validate_links(spark, records_dir))
+
+
+def validate_source_records(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Counts of data problems in the raw records before the build."""
+    b = cdm_build(spark, records_dir)
+    records = {name: b.source(name) for name in quality.RECORD_TABLES}
+    return quality.validate_source_records(records, b.source("concept"))
