@@ -19,7 +19,8 @@ from cdmflow.operators import analytics, closure, intervals, profile, quality, v
 from cdmflow.plans import conform
 from cdmflow.plans.build import CDM_TABLES
 from cdmflow.plans.build import CdmBuild
-from cdmflow.session import workspace_path
+from cdmflow.session import fresh_path, workspace_path
+from cdmflow.sources import replication
 from cdmflow.sources.stores import PathStore
 
 # Encounter code the record exporter uses for death-certification contacts.
@@ -314,8 +315,13 @@ def conform_cdm(spark: SparkSession, records_dir: str) -> DataFrame:
 
 
 def validate_constraints(spark: SparkSession, records_dir: str) -> DataFrame:
-    """Rule violations per conformed CDM table, passes included."""
-    return quality.validate_constraints(conformed_tables(spark, records_dir))
+    """Rule violations per conformed CDM table, passes included.
+
+    Tables are conformed on the fly: each table is scanned once by the
+    aggregation that counts all of its rules.
+    """
+    b = cdm_build(spark, records_dir)
+    return quality.validate_constraints({name: conform.conform(b.table(name), name) for name in CDM_TABLES})
 
 
 def _built_tables(spark: SparkSession, records_dir: str) -> dict[str, DataFrame]:
@@ -358,3 +364,42 @@ def validate_source_records(spark: SparkSession, records_dir: str) -> DataFrame:
     b = cdm_build(spark, records_dir)
     records = {name: b.source(name) for name in quality.RECORD_TABLES}
     return quality.validate_source_records(records, b.source("concept"))
+
+
+# -- replication ----------------------------------------------------------------------------
+
+
+def _fresh_store(spark: SparkSession, name: str) -> PathStore:
+    return PathStore(fresh_path(spark, name))
+
+
+def transfer_vocabulary(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Copy the vocabulary tables of the records folder into a new store; report rows."""
+    return replication.transfer_vocabulary(spark, PathStore(records_dir), _fresh_store(spark, "vocabulary"))
+
+
+def transfer_cdm(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Copy the CDM built from the records into a new store; report rows per table."""
+    b = cdm_build(spark, records_dir)
+    b.build(CDM_TABLES)
+    return replication.transfer_cdm(spark, b.target, _fresh_store(spark, "cdm-copy"))
+
+
+def copy_report(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Copy the vocabulary to a new store and compare rows read with rows stored."""
+    return replication.copy_report(spark, PathStore(records_dir), _fresh_store(spark, "vocabulary"),
+                                   replication.VOCABULARY_TRANSFER)
+
+
+def federated_sources(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Diagnoses from the records store joined to concepts from the vocabulary store."""
+    return replication.federated_join(spark, PathStore(records_dir), PathStore(records_dir))
+
+
+def publish_cdm(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Publish the built CDM to a new store only if every check passes (blocked otherwise)."""
+    b = cdm_build(spark, records_dir)
+    failed = replication.failed_check_count(validate_constraints(spark, records_dir),
+                                            validate_links(spark, records_dir))
+    return replication.publish_cdm(spark, b.target, _fresh_store(spark, "published"), failed,
+                                   vocabulary_store=PathStore(records_dir))

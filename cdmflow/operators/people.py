@@ -24,9 +24,9 @@ def gender_concept(c) -> F.Column:
     return recode(F.upper(F.col(c)), GENDER_CONCEPTS, cast="int")
 
 
-def person(patients: DataFrame) -> DataFrame:
-    """One row per patient with a gender value, ids by ascending patient id."""
-    rows = patients.filter(F.col("gender").isNotNull()).select(
+def person_rows(patients: DataFrame) -> DataFrame:
+    """Person columns (without ids) for each patient with a gender value."""
+    return patients.filter(F.col("gender").isNotNull()).select(
         gender_concept("gender").alias("gender_concept_id"),
         F.year("birthdate").alias("year_of_birth"),
         F.month("birthdate").alias("month_of_birth"),
@@ -45,7 +45,11 @@ def person(patients: DataFrame) -> DataFrame:
         F.col("ethnicity").alias("ethnicity_source_value"),
         F.lit(0).alias("ethnicity_source_concept_id"),
     )
-    return dense_ids(rows, "person_id", [F.col("person_source_value").asc_nulls_last()])
+
+
+def person(patients: DataFrame) -> DataFrame:
+    """One row per patient with a gender value, ids by ascending patient id."""
+    return dense_ids(person_rows(patients), "person_id", [F.col("person_source_value").asc_nulls_last()])
 
 
 def provider(providers: DataFrame) -> DataFrame:
