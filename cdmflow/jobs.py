@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmflow.functions.columns import calendar_date, parse_decimal_text
-from cdmflow.operators import analytics, closure, intervals, profile, quality, visits, vocabulary
+from cdmflow.operators import analytics, closure, intervals, model, profile, quality, visits, vocabulary
 from cdmflow.plans import conform
 from cdmflow.plans.build import CDM_TABLES
 from cdmflow.plans.build import CdmBuild
@@ -403,3 +403,14 @@ def publish_cdm(spark: SparkSession, records_dir: str) -> DataFrame:
                                             validate_links(spark, records_dir))
     return replication.publish_cdm(spark, b.target, _fresh_store(spark, "published"), failed,
                                    vocabulary_store=PathStore(records_dir))
+
+
+def death_risk_model(spark: SparkSession, records_dir: str) -> DataFrame:
+    """One-year mortality risk per person at an index visit, from a model trained on 80% of persons."""
+    b = cdm_build(spark, records_dir)
+    scores, _ = model.death_risk_model(b.table("person"), b.table("visit_occurrence"),
+                                       b.table("condition_occurrence"), b.table("drug_exposure"), b.table("death"))
+    return scores
+
+
+cdm_source = _stored("cdm_source")
