@@ -17,6 +17,7 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+
 def constraint_rules(table: str) -> list[tuple[str, str, F.Column]]:
     """(rule, column, violation count expression) for a conformed table."""
     columns = columns_of(table)
@@ -40,17 +41,24 @@ def validate_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations per (table, rule, column) over conformed CDM tables.
 
     The unique rule counts rows minus distinct non-NULL values of the table's
-    first id column (person_id for death).
+    first id column (person_id for death). Each table is scanned once by one
+    aggregation; the per-table results are unioned lazily, so all tables are
+    checked in a single job with their stages running side by side.
     """
-    spark = next(iter(tables.values())).sparkSession
-    out = []
+    parts = []
     for table, df in tables.items():
         rules = constraint_rules(table)
-        counts = df.agg(*[expr.alias(f"r{i}") for i, (_, _, expr) in enumerate(rules)]).first()
-        for i, (rule, column, _) in enumerate(rules):
-            v = int(counts[f"r{i}"] or 0)
-            out.append((table, rule, column, v, v == 0))
-    return _report(spark, out, "table_name string, rule string, column_name string, violations bigint, passed boolean")
+        counts = df.agg(*[expr.cast("bigint").alias(f"r{i}") for i, (_, _, expr) in enumerate(rules)])
+        pairs = ", ".join(f"'{rule}', '{column}', r{i}" for i, (rule, column, _) in enumerate(rules))
+        parts.append(counts.selectExpr(
+            f"'{table}' AS table_name",
+            f"stack({len(rules)}, {pairs}) AS (rule, column_name, violations)"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select("table_name", "rule", "column_name",
+                      F.coalesce(F.col("violations"), F.lit(0).cast("bigint")).alias("violations"),
+                      (F.coalesce(F.col("violations"), F.lit(0)) == 0).alias("passed"))
 
 
 LINK_TABLES = ["condition_occurrence", "drug_exposure", "procedure_occurrence", "device_exposure",
