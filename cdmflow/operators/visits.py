@@ -49,10 +49,10 @@ def inpatient_visits(encounters: DataFrame, gap_days: int = 1) -> DataFrame:
              .withColumn("stop_date", F.coalesce("stop_date", "start_date"))
              .filter(F.col("start_date").isNotNull() & (F.col("stop_date") >= F.col("start_date"))))
     chained = label_spans(stays, ["patient"], "start_date", "stop_date", gap_days, "__chain")
-    chain_end = F.max("stop_date").over(Window.partitionBy("patient", "__chain"))
-    chained = chained.withColumn("__chain_end", chain_end)
-    return (chained.groupBy("patient", "__chain", "start_date")
-            .agg(F.min("id").alias("encounter_id"), F.max("__chain_end").alias("visit_end_date"))
+    per_start = chained.groupBy("patient", "__chain", "start_date").agg(
+        F.min("id").alias("encounter_id"), F.max("stop_date").alias("__stop"))
+    chain_end = per_start.groupBy("patient", "__chain").agg(F.max("__stop").alias("visit_end_date"))
+    return (per_start.join(chain_end, ["patient", "__chain"])
             .select("encounter_id", "patient", F.lit("inpatient").alias("encounterclass"),
                     F.col("start_date").alias("visit_start_date"), "visit_end_date"))
 

@@ -197,3 +197,18 @@ def test_parse_decimal_text(spark):
     df = spark.createDataFrame([(k,) for k in cases], "v string")
     got = {r["v"]: r["n"] for r in df.select("v", parse_decimal_text("v").alias("n")).collect()}
     assert got == cases
+
+
+def test_parallel_scan_for_hot_keys_matches_window(spark):
+    rnd = random.Random(11)
+    rows = []
+    for _ in range(3000):
+        key = "hot" if rnd.random() < 0.6 else f"k{rnd.randint(0, 20)}"
+        s = D(2015, 1, 1) + dt.timedelta(days=rnd.randint(0, 3000))
+        rows.append((key, s, s + dt.timedelta(days=rnd.randint(0, 60))))
+    rows.append((None, D(2020, 1, 1), D(2020, 1, 2)))
+    df = spark.createDataFrame(rows, "k string, s date, e date")
+    plain = intervals.merge_intervals(df, ["k"], "s", "e", 30, hot_key_rows=None)
+    # Any key over 100 rows counts as hot here, so the parallel scan runs on real segments.
+    scanned = intervals.merge_intervals(df, ["k"], "s", "e", 30, hot_key_rows=100)
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, scanned.collect()), key=repr)
