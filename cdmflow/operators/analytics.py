@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdmflow.operators import vocabulary as vocab
+from cdmflow.operators.scans import running_extreme
 from cdmflow.operators.visits import VISIT_CONCEPTS
 
 INPATIENT_VISIT_CONCEPT = VISIT_CONCEPTS["inpatient"]
@@ -66,26 +67,32 @@ def drug_utilization_by_ingredient(drug_era: DataFrame, concept: DataFrame) -> D
 def inpatient_readmissions(visit_occurrence: DataFrame, window_days: int = READMISSION_WINDOW_DAYS) -> DataFrame:
     """Each inpatient visit with the days to the person's next inpatient admission.
 
-    Starts and discharges of a person's stays are laid on one day axis; for
-    each discharge a range frame finds the earliest admission 1..``window_days``
-    days later. One shuffle on the person, no pairing of visits.
+    Admissions and discharges of a person's stays are laid on one day axis,
+    admissions first within a day; for each discharge, the earliest admission
+    among the following events is the next admission on a later day. It is a
+    running minimum over following rows (split across tasks for persons with
+    very many stays); no visits are paired.
     """
     stays = (visit_occurrence.filter((F.col("visit_concept_id") == INPATIENT_VISIT_CONCEPT)
                                      & F.col("visit_start_date").isNotNull() & F.col("visit_end_date").isNotNull())
              .select("visit_occurrence_id", "person_id", "visit_start_date", "visit_end_date").distinct())
     epoch = F.lit("1970-01-01").cast("date")
     admissions = stays.select("person_id", F.datediff("visit_start_date", epoch).alias("__day"),
+                              F.lit(0).alias("__discharge"),
                               F.datediff("visit_start_date", epoch).alias("__admitted"),
+                              F.col("visit_occurrence_id").alias("__vid"),
                               F.lit(None).cast("bigint").alias("visit_occurrence_id"),
                               F.lit(None).cast("date").alias("visit_end_date"))
     discharges = stays.select("person_id", F.datediff("visit_end_date", epoch).alias("__day"),
-                              F.lit(None).cast("int").alias("__admitted"),
-                              "visit_occurrence_id", "visit_end_date")
-    ahead = Window.partitionBy("person_id").orderBy("__day").rangeBetween(1, window_days)
-    timeline = admissions.unionByName(discharges).withColumn("__next", F.min("__admitted").over(ahead))
-    return (timeline.filter(F.col("visit_occurrence_id").isNotNull())
+                              F.lit(1).alias("__discharge"), F.lit(None).cast("int").alias("__admitted"),
+                              F.col("visit_occurrence_id").alias("__vid"), "visit_occurrence_id", "visit_end_date")
+    order = [F.col("__day").asc(), F.col("__discharge").asc(), F.col("__vid").asc()]
+    timeline = running_extreme(admissions.unionByName(discharges), ["person_id"], order, F.col("__admitted"),
+                               "__next", kind="min", side="after")
+    days = F.col("__next") - F.col("__day")
+    return (timeline.filter(F.col("__discharge") == 1)
             .select("visit_occurrence_id", "person_id", "visit_end_date",
-                    (F.col("__next") - F.col("__day")).cast("int").alias("days_to_readmission"))
+                    F.when(days <= window_days, days).cast("int").alias("days_to_readmission"))
             .withColumn("readmitted", F.col("days_to_readmission").isNotNull()))
 
 

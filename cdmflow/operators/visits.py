@@ -12,13 +12,14 @@ contain its start day, and the best eligible pair picks its visit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdmflow.functions.columns import (EMERGENCY_CLASSES, INPATIENT_CLASSES, OUTPATIENT_CLASSES,
                                        at_midnight, calendar_date, typed_null, visit_group)
 from cdmflow.operators.ids import dense_ids
 from cdmflow.operators.intervals import label_spans
+from cdmflow.operators.scans import previous_value
 
 VISIT_COLUMNS = ["encounter_id", "patient", "encounterclass", "visit_start_date", "visit_end_date"]
 
@@ -161,7 +162,8 @@ def visit_occurrence(visits: DataFrame, final_ids: DataFrame, person_table: Data
     """Chosen candidates of known persons whose lead encounter has a known provider.
 
     A candidate repeats once per copy of its lead encounter row. The previous
-    visit is the person's previous row by (start, id).
+    visit is the person's previous row by (start, id), found by a running
+    maximum that splits persons with very many visits across tasks.
     """
     chosen_ids = final_ids.select(F.col("visit_occurrence_id_new").alias("__vid")).filter(
         F.col("__vid").isNotNull())
@@ -172,8 +174,8 @@ def visit_occurrence(visits: DataFrame, final_ids: DataFrame, person_table: Data
     rows = (chosen.join(people, F.col("patient") == F.col("person_source_value"))
             .join(ctx, (F.col("encounter_id") == F.col("__eid")) & (F.col("patient") == F.col("encounter_patient")))
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("encounter_copies")))))
-    previous = F.lag("visit_occurrence_id").over(
-        Window.partitionBy("person_id").orderBy("visit_start_date", "visit_occurrence_id"))
+    rows = previous_value(rows, ["person_id"], ["visit_start_date"], "visit_occurrence_id",
+                          "preceding_visit_occurrence_id")
     return rows.select(
         "visit_occurrence_id", "person_id",
         visit_concept("encounterclass").cast("int").alias("visit_concept_id"),
@@ -188,7 +190,7 @@ def visit_occurrence(visits: DataFrame, final_ids: DataFrame, person_table: Data
         typed_null("string").alias("admitted_from_source_value"),
         F.lit(0).alias("discharged_to_concept_id"),
         typed_null("string").alias("discharged_to_source_value"),
-        previous.alias("preceding_visit_occurrence_id"),
+        "preceding_visit_occurrence_id",
     )
 
 

@@ -212,3 +212,17 @@ def test_parallel_scan_for_hot_keys_matches_window(spark):
     # Any key over 100 rows counts as hot here, so the parallel scan runs on real segments.
     scanned = intervals.merge_intervals(df, ["k"], "s", "e", 30, hot_key_rows=100)
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, scanned.collect()), key=repr)
+
+
+def test_previous_value_parallel_scan_matches_lag(spark):
+    from pyspark.sql import Window
+
+    from cdmflow.operators import scans
+    rnd = random.Random(5)
+    rows = [("hot" if rnd.random() < 0.7 else f"p{rnd.randint(0, 9)}", rnd.randint(0, 400), k) for k in range(2000)]
+    rows += [rows[3], rows[4]]  # exact repeats
+    df = spark.createDataFrame(rows, "person string, day int, vid long")
+    expected = df.withColumn("prev", F.lag("vid").over(Window.partitionBy("person").orderBy("day", "vid")))
+    # Any person over 100 rows counts as hot here, so the parallel scan runs.
+    got = scans.previous_value(df, ["person"], ["day"], "vid", "prev", hot_key_rows=100)
+    assert sorted(map(tuple, expected.collect()), key=repr) == sorted(map(tuple, got.collect()), key=repr)
