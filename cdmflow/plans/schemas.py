@@ -141,3 +141,21 @@ def struct_of(table: str) -> T.StructType:
         meta = {"max_length": c.max_length} if c.max_length else {}
         fields.append(T.StructField(c.name, _SPARK_TYPES[c.data_type], c.nullable, meta))
     return T.StructType(fields)
+
+
+GROUPS = {"cdm": CDM_DEFINITIONS, "vocabulary": VOCABULARY_DEFINITIONS, "results": RESULTS_DEFINITIONS}
+
+
+def create_tables(spark, store, group: str, schema: str | None = None) -> list[str]:
+    """Create every table of ``group`` ('cdm', 'vocabulary', 'results') empty and typed.
+
+    Tables the store already holds are left as they are. Returns the names
+    of the tables created.
+    """
+    created = []
+    for table in GROUPS[group]:
+        if store.has_table(spark, table, schema):
+            continue
+        store.write(spark.createDataFrame([], struct_of(table)), table, schema, mode="ignore")
+        created.append(table)
+    return created
