@@ -31,21 +31,38 @@ def _mark_applied(spark: SparkSession, store, schema: str | None, target: str, b
     store.write(row, APPLIED_TABLE, schema, mode="append")
 
 
+def _batch_table(table: str, batch_id: str) -> str:
+    return f"{table}__batch__" + "".join(ch if ch.isalnum() else "_" for ch in batch_id)
+
+
+def stored_occurrences(spark: SparkSession, store, schema: str | None, table: str) -> DataFrame:
+    """The base occurrence table plus every batch added to it."""
+    base = store.read(spark, table, schema)
+    prefix = f"{table}__batch__"
+    for name in store.list_tables(spark, schema):
+        if name.startswith(prefix):
+            base = base.unionByName(store.read(spark, name, schema).select(*base.columns))
+    return base
+
+
 def update_condition_eras(spark: SparkSession, store, new_occurrences: DataFrame, batch_id: str,
                           schema: str | None = None, occurrences_table: str = "condition_occurrence",
                           eras_table: str = "condition_era") -> DataFrame:
     """Add a batch of condition occurrences and refresh the eras it affects.
 
-    Occurrences of the touched keys (stored plus new) are merged again; the
-    eras of untouched keys are kept as stored. Era ids of the result are
-    renumbered 1..N in (person, concept, start) order.
+    The batch is stored as its own table beside the base occurrences
+    (overwritten if written before), then the eras of the touched keys are
+    merged again from all stored occurrences; eras of untouched keys are kept
+    as stored. Every step can be rerun after a failure with the same result.
+    Era ids of the result are renumbered 1..N in (person, concept, start) order.
     """
     if _applied(spark, store, schema, eras_table, batch_id):
         return store.read(spark, eras_table, schema)
-    new_rows = new_occurrences.select(*store.read(spark, occurrences_table, schema).columns)
-    store.write(new_rows, occurrences_table, schema, mode="append")
-    occurrences = store.read(spark, occurrences_table, schema)
-    touched = new_rows.select("person_id", "condition_concept_id").distinct()
+    columns = store.read(spark, occurrences_table, schema).columns
+    store.write(new_occurrences.select(*columns), _batch_table(occurrences_table, batch_id), schema)
+    batch = store.read(spark, _batch_table(occurrences_table, batch_id), schema)
+    occurrences = stored_occurrences(spark, store, schema, occurrences_table)
+    touched = batch.select("person_id", "condition_concept_id").distinct()
     affected = occurrences.join(touched, ["person_id", "condition_concept_id"], "left_semi")
     fresh = eras.condition_era(affected).drop("condition_era_id")
     kept = (store.read(spark, eras_table, schema).drop("condition_era_id")
