@@ -92,18 +92,21 @@ def all_visits(encounters: DataFrame) -> DataFrame:
 def assign_visit_candidates(encounters: DataFrame, visits: DataFrame) -> DataFrame:
     """Pairs of an encounter and each candidate of its patient containing its start day.
 
-    The join is an equi-join on the patient with the containment as a
-    residual condition, so it plans as a sort-merge (or broadcast) join
-    rather than a nested loop; AQE splits patients with very many rows.
+    Each candidate is expanded into the days it covers and joined to
+    encounters on (patient, day): an equi-join in which an encounter meets
+    only the candidates containing its day, so a patient with very many
+    visits and encounters never compares every pair. The expansion costs the
+    total visit length in days. Candidates with a NULL end, or ending before
+    they start, contain no day.
     """
     e = encounters.select(F.col("id").alias("encounter_id"), F.col("patient"),
                           F.col("encounterclass"), calendar_date("start").alias("__enc_start"))
-    v = visits.select(F.col("patient").alias("__visit_patient"),
-                      F.col("encounterclass").alias("visit_type"),
-                      "visit_start_date", "visit_end_date", "visit_occurrence_id")
-    pairs = e.join(v, (F.col("patient") == F.col("__visit_patient"))
-                   & (F.col("visit_start_date") <= F.col("__enc_start"))
-                   & (F.col("__enc_start") <= F.col("visit_end_date")))
+    v = (visits.filter(F.col("visit_end_date") >= F.col("visit_start_date"))
+         .select(F.col("patient").alias("__visit_patient"),
+                 F.col("encounterclass").alias("visit_type"),
+                 "visit_start_date", "visit_end_date", "visit_occurrence_id",
+                 F.explode(F.sequence("visit_start_date", "visit_end_date")).alias("__day")))
+    pairs = e.join(v, (F.col("patient") == F.col("__visit_patient")) & (F.col("__enc_start") == F.col("__day")))
     enc_group, visit_grp = visit_group("encounterclass"), visit_group("visit_type")
     eligible = (
         ((enc_group == "IP") & (visit_grp == "IP"))
