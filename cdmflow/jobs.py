@@ -414,3 +414,9 @@ def death_risk_model(spark: SparkSession, records_dir: str) -> DataFrame:
 
 
 cdm_source = _stored("cdm_source")
+
+
+def condition_followup(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Each diagnosis with the person's first visit on or after its date, and the days to it."""
+    b = cdm_build(spark, records_dir)
+    return analytics.condition_followup(b.table("condition_occurrence"), b.table("visit_occurrence"))

@@ -267,3 +267,35 @@ def approx_measurement_quantiles(measurement: DataFrame, accuracy: int = 10000)
         F.percentile_approx("value_as_number", [0.5, 0.9], accuracy).alias("__q"))
     return out.select("measurement_concept_id", "unit_concept_id", "n",
                       F.col("__q")[0].alias("approx_median"), F.col("__q")[1].alias("approx_p90"))
+
+
+def condition_followup(condition_occurrence: DataFrame, visit_occurrence: DataFrame) -> DataFrame:
+    """Each diagnosis with the person's first visit starting on or after it.
+
+    Diagnoses and visit starts of a person are laid on one day axis,
+    diagnoses first within a day (so a visit on the diagnosis day follows
+    it), and each diagnosis takes the smallest (start, visit id) among the
+    following events: an as-of join forward in time, computed
+    as a running minimum rather than by pairing diagnoses with visits.
+    """
+    epoch = F.lit("1970-01-01").cast("date")
+    starts = visit_occurrence.select("person_id", "visit_occurrence_id", "visit_start_date").distinct()
+    visit_events = starts.select(
+        "person_id", F.datediff("visit_start_date", epoch).alias("__day"), F.lit(1).alias("__kind"),
+        F.struct(F.datediff("visit_start_date", epoch).alias("day"), F.col("visit_occurrence_id").alias("vid"))
+        .alias("__visit"),
+        F.lit(None).cast("bigint").alias("condition_occurrence_id"),
+        F.lit(None).cast("bigint").alias("condition_concept_id"),
+        F.lit(None).cast("date").alias("condition_start_date"))
+    diagnoses = condition_occurrence.select(
+        "person_id", F.datediff("condition_start_date", epoch).alias("__day"), F.lit(0).alias("__kind"),
+        F.lit(None).cast("struct<day:int,vid:bigint>").alias("__visit"),
+        "condition_occurrence_id", "condition_concept_id", "condition_start_date")
+    order = [F.col("__day").asc(), F.col("__kind").asc(), F.col("condition_occurrence_id").asc_nulls_first(),
+             F.col("__visit").asc_nulls_first()]
+    following = running_extreme(visit_events.unionByName(diagnoses), ["person_id"], order, F.col("__visit"),
+                                "__next", kind="min", side="after")
+    return (following.filter(F.col("__kind") == 0)
+            .select("condition_occurrence_id", "person_id", "condition_concept_id", "condition_start_date",
+                    F.col("__next.vid").alias("followup_visit_occurrence_id"),
+                    (F.col("__next.day") - F.col("__day")).cast("int").alias("days_to_followup")))
