@@ -76,13 +76,18 @@ def _label_by_parallel_scan(df: DataFrame, keys: list[str], start: str, end: str
 
 def hot_keys(df: DataFrame, keys: list[str], hot_key_rows: int) -> DataFrame | None:
     """Keys with more than ``hot_key_rows`` rows, or None when there are none
-    or too many to broadcast."""
+    or too many to broadcast.
+
+    One partially aggregated count per key; at most ``MAX_HOT_KEYS + 1`` key
+    rows are fetched to decide, and only when some exist is the key list
+    checkpointed for the broadcast.
+    """
     hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-           .filter(F.col("__n") > hot_key_rows).select(*keys)).checkpoint(eager=True)
-    found = hot.count()
+           .filter(F.col("__n") > hot_key_rows).select(*keys))
+    found = len(hot.limit(MAX_HOT_KEYS + 1).collect())
     if found == 0 or found > MAX_HOT_KEYS:
         return None
-    return hot
+    return hot.checkpoint(eager=True)
 
 
 def label_spans(df: DataFrame, keys: list[str], start: str, end: str, gap_days: int,
