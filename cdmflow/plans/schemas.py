@@ -59,6 +59,7 @@ VOCABULARY_DEFINITIONS = {
     "drug_strength": "drug_concept_id int!, ingredient_concept_id int!, amount_value decimal, amount_unit_concept_id int, numerator_value decimal, numerator_unit_concept_id int, denominator_value decimal, denominator_unit_concept_id int, box_size int, valid_start_date date!, valid_end_date date!, invalid_reason str(1)",
 }
 
+# Profiling result tables, under the standard names that result viewers read.
 RESULTS_DEFINITIONS = {
     "achilles_analysis": "analysis_id int, analysis_name str, stratum_1_name str, stratum_2_name str, stratum_3_name str, stratum_4_name str, stratum_5_name str, is_default str, category str",
     "achilles_heel_results": "analysis_id int, achilles_heel_warning str(255), rule_id int, record_count decimal",
