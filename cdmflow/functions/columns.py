@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 INPATIENT_CLASSES = ("inpatient",)
 EMERGENCY_CLASSES = ("emergency", "urgent", "urgentcare")
 OUTPATIENT_CLASSES = ("ambulatory", "wellness", "outpatient")
+# The original SQL rolls up 'urgent' but not 'urgentcare' into emergency visits.
+EMERGENCY_CLASSES_AS_WRITTEN = ("emergency", "urgent")
 
 # A plain decimal number: optional sign, digits with an optional point and
 # fraction (or a point and digits), optional exponent. ASCII digits only.
@@ -41,9 +43,15 @@ def day_difference(start, end) -> Column:
     return F.datediff(col(end), col(start))
 
 
-def parse_decimal_text(c) -> Column:
-    """Text that is a plain signed decimal as the nearest double, else NULL."""
+def parse_decimal_text(c, as_written: bool = False) -> Column:
+    """Text that is a plain signed decimal as the nearest double, else NULL.
+
+    ``as_written`` casts without the guard, as the original SQL does: text
+    that is no number fails the query, and values are rounded to float.
+    """
     text = col(c)
+    if as_written:
+        return text.cast("float").cast("double")
     return F.when(text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast("double"))
 
 
@@ -61,8 +69,12 @@ def typed_null(data_type: str) -> Column:
     return F.lit(None).cast(data_type)
 
 
-def visit_group(c) -> Column:
+def emergency_classes(as_written: bool = False) -> tuple[str, ...]:
+    return EMERGENCY_CLASSES_AS_WRITTEN if as_written else EMERGENCY_CLASSES
+
+
+def visit_group(c, as_written: bool = False) -> Column:
     """'IP', 'ER' or 'OP' for an encounter class, NULL for classes forming no visit."""
     return (F.when(col(c).isin(*INPATIENT_CLASSES), F.lit("IP"))
-            .when(col(c).isin(*EMERGENCY_CLASSES), F.lit("ER"))
+            .when(col(c).isin(*emergency_classes(as_written)), F.lit("ER"))
             .when(col(c).isin(*OUTPATIENT_CLASSES), F.lit("OP")))

@@ -53,29 +53,35 @@ def ingredient_exposures(drug_exposure: DataFrame, concept_ancestor: DataFrame,
         F.coalesce(F.col("drug_exposure_end_date"), supply_end, F.date_add(start, 1)).alias("end_date"))
 
 
-def drug_sub_exposures(exposures: DataFrame) -> DataFrame:
-    """Overlapping or touching exposures merged, with days actually covered."""
+def drug_sub_exposures(exposures: DataFrame, as_written: bool = False) -> DataFrame:
+    """Overlapping or touching exposures merged, with days actually covered.
+
+    ``as_written`` negates the days exposed, as the original SQL does.
+    """
     subs = merge_intervals(exposures, ["person_id", "ingredient_concept_id"], "start_date", "end_date", 0,
                            "sub_exposure_start_date", "sub_exposure_end_date", "drug_exposure_count")
-    return subs.withColumn("days_exposed", F.datediff("sub_exposure_end_date", "sub_exposure_start_date"))
+    start, end = "sub_exposure_start_date", "sub_exposure_end_date"
+    days = F.datediff(start, end) if as_written else F.datediff(end, start)
+    return subs.withColumn("days_exposed", days)
 
 
-def drug_era(sub_exposures: DataFrame, gap_days: int = DRUG_ERA_GAP_DAYS) -> DataFrame:
+def drug_era(sub_exposures: DataFrame, gap_days: int = DRUG_ERA_GAP_DAYS, as_written: bool = False) -> DataFrame:
     """Sub-exposures merged across gaps of up to ``gap_days``.
 
     gap_days of an era is its length minus the days exposed in it, so
-    overlapping supplies never extend an era.
+    overlapping supplies never extend an era. ``as_written`` negates it, as
+    the original SQL does.
     """
     eras = merge_intervals(
         sub_exposures, ["person_id", "ingredient_concept_id"], "sub_exposure_start_date",
         "sub_exposure_end_date", gap_days, "drug_era_start_date", "drug_era_end_date", None,
         [F.sum("drug_exposure_count").alias("drug_exposure_count"),
          F.sum("days_exposed").alias("__days_exposed")])
+    start, end = "drug_era_start_date", "drug_era_end_date"
+    length = F.datediff(start, end) if as_written else F.datediff(end, start)
     eras = eras.select(
-        "person_id", F.col("ingredient_concept_id").alias("drug_concept_id"),
-        "drug_era_start_date", "drug_era_end_date",
+        "person_id", F.col("ingredient_concept_id").alias("drug_concept_id"), start, end,
         F.col("drug_exposure_count").cast("bigint").alias("drug_exposure_count"),
-        (F.datediff("drug_era_end_date", "drug_era_start_date") - F.col("__days_exposed"))
-        .cast("bigint").alias("gap_days"))
+        (length - F.col("__days_exposed")).cast("bigint").alias("gap_days"))
     order = [F.col(c).asc_nulls_last() for c in ("person_id", "drug_concept_id", "drug_era_start_date")]
     return dense_ids(eras, "drug_era_id", order)

@@ -96,7 +96,8 @@ def condition_occurrence(staged: DataFrame, standard_map: DataFrame, source_map:
 
 
 def _drug_rows(events: DataFrame, vocabulary: str, standard_map: DataFrame, source_map: DataFrame,
-               person_table: DataFrame, context: DataFrame, start: str, stop: str | None) -> DataFrame:
+               person_table: DataFrame, context: DataFrame, start: str, stop: str | None,
+               as_written: bool = False) -> DataFrame:
     mapped = map_codes(events, "code", standard_targets(standard_map, "Drug", vocabulary),
                        source_concepts(source_map, vocabulary))
     rows = attach_context(mapped, person_table, context)
@@ -104,7 +105,9 @@ def _drug_rows(events: DataFrame, vocabulary: str, standard_map: DataFrame, sour
     if stop is not None:
         end_date = calendar_date(F.coalesce(F.col(stop), F.col(start)))
         verbatim = calendar_date(stop)
-        supply = F.when(F.col(stop).isNull(), F.lit(0)).otherwise(F.datediff(end_date, start_date))
+        # As written, the original SQL takes the difference the other way round.
+        days = F.datediff(start_date, end_date) if as_written else F.datediff(end_date, start_date)
+        supply = F.when(F.col(stop).isNull(), F.lit(0)).otherwise(days)
     else:
         end_date, verbatim, supply = start_date, typed_null("date"), F.lit(0)
     return rows.select(
@@ -126,10 +129,15 @@ def _drug_rows(events: DataFrame, vocabulary: str, standard_map: DataFrame, sour
 
 
 def drug_exposure(medications: DataFrame, immunizations: DataFrame, standard_map: DataFrame,
-                  source_map: DataFrame, person_table: DataFrame, context: DataFrame) -> DataFrame:
-    """Prescriptions (RxNorm) and immunizations (CVX) as drug exposures."""
+                  source_map: DataFrame, person_table: DataFrame, context: DataFrame,
+                  as_written: bool = False) -> DataFrame:
+    """Prescriptions (RxNorm) and immunizations (CVX) as drug exposures.
+
+    ``as_written`` computes days_supply as start minus end, as the original
+    SQL does, which makes it negative for every multi-day prescription.
+    """
     meds = _drug_rows(medications.select("patient", "encounter", "code", "start", "stop"), "RxNorm",
-                      standard_map, source_map, person_table, context, "start", "stop")
+                      standard_map, source_map, person_table, context, "start", "stop", as_written)
     shots = _drug_rows(immunizations.select("patient", "encounter", "code", "date"), "CVX",
                        standard_map, source_map, person_table, context, "date", None)
     return dense_ids(meds.unionByName(shots), "drug_exposure_id")
@@ -210,7 +218,7 @@ def measurement_from_procedures(procedures: DataFrame, standard_map: DataFrame,
 
 
 def measurement_from_observations(observations: DataFrame, standard_map: DataFrame, source_map: DataFrame,
-                                  person_table: DataFrame, context: DataFrame) -> DataFrame:
+                                  person_table: DataFrame, context: DataFrame, as_written: bool = False) -> DataFrame:
     """Lab observations with parsed values, unit concepts and answer concepts.
 
     Uses only per-row expressions and joins, so it also runs on a stream of
@@ -230,7 +238,7 @@ def measurement_from_observations(observations: DataFrame, standard_map: DataFra
         calendar_date("date").alias("measurement_date"),
         F.lit(MEASUREMENT_TYPE_CONCEPT).alias("measurement_type_concept_id"),
         F.lit(0).alias("operator_concept_id"),
-        parse_decimal_text("value").alias("value_as_number"),
+        parse_decimal_text("value", as_written).alias("value_as_number"),
         "value_as_concept_id", "unit_concept_id",
         "provider_id", "visit_occurrence_id", "visit_detail_id",
         F.col("code").alias("measurement_source_value"),
@@ -241,11 +249,13 @@ def measurement_from_observations(observations: DataFrame, standard_map: DataFra
 
 
 def measurement(procedures: DataFrame, observations: DataFrame, standard_map: DataFrame,
-                source_map: DataFrame, person_table: DataFrame, context: DataFrame) -> DataFrame:
+                source_map: DataFrame, person_table: DataFrame, context: DataFrame,
+                as_written: bool = False) -> DataFrame:
     rows = (measurement_from_procedures(procedures, standard_map, source_map, person_table, context)
             .select(*MEASUREMENT_COLUMNS)
             .unionByName(measurement_from_observations(observations, standard_map, source_map,
-                                                       person_table, context).select(*MEASUREMENT_COLUMNS)))
+                                                       person_table, context, as_written)
+                         .select(*MEASUREMENT_COLUMNS)))
     return dense_ids(rows, "measurement_id")
 
 

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdmflow.functions.columns import (EMERGENCY_CLASSES, INPATIENT_CLASSES, OUTPATIENT_CLASSES,
-                                       at_midnight, calendar_date, typed_null, visit_group)
+from cdmflow.functions.columns import (INPATIENT_CLASSES, OUTPATIENT_CLASSES, at_midnight, calendar_date,
+                                       emergency_classes, typed_null, visit_group)
 from cdmflow.operators.ids import dense_ids
 from cdmflow.operators.intervals import label_spans
 from cdmflow.operators.scans import previous_value
@@ -29,6 +29,13 @@ VISIT_CONCEPTS = {
     "ambulatory": 9202, "wellness": 9202, "outpatient": 9202,
     "emergency": 9203, "urgent": 9203, "urgentcare": 9203,
 }
+# As the original SQL codes them: 'urgentcare' (which forms no visit there)
+# is emergency, 'urgent' (which does) is not coded.
+VISIT_CONCEPTS_AS_WRITTEN = {
+    "inpatient": 9201,
+    "ambulatory": 9202, "wellness": 9202, "outpatient": 9202,
+    "emergency": 9203, "urgentcare": 9203,
+}
 VISIT_TYPE_CONCEPT = 44818517        # visit derived from an encounter record
 VISIT_DETAIL_ID_OFFSET = 1_000_000   # visit_detail ids are visit ids shifted by this
 
@@ -69,9 +76,9 @@ def _same_day_visits(encounters: DataFrame, classes: tuple[str, ...], drop_null_
                     F.col("start_date").alias("visit_start_date"), "visit_end_date"))
 
 
-def emergency_visits(encounters: DataFrame) -> DataFrame:
+def emergency_visits(encounters: DataFrame, as_written: bool = False) -> DataFrame:
     """Emergency and urgent-care contacts grouped by patient, class and day."""
-    return _same_day_visits(encounters, EMERGENCY_CLASSES, drop_null_keys=True)
+    return _same_day_visits(encounters, emergency_classes(as_written), drop_null_keys=True)
 
 
 def outpatient_visits(encounters: DataFrame) -> DataFrame:
@@ -79,17 +86,17 @@ def outpatient_visits(encounters: DataFrame) -> DataFrame:
     return _same_day_visits(encounters, OUTPATIENT_CLASSES, drop_null_keys=False)
 
 
-def all_visits(encounters: DataFrame) -> DataFrame:
+def all_visits(encounters: DataFrame, as_written: bool = False) -> DataFrame:
     """All candidates, numbered by (patient, start, class, lead encounter)."""
     union = (inpatient_visits(encounters).select(*VISIT_COLUMNS)
-             .unionByName(emergency_visits(encounters).select(*VISIT_COLUMNS))
+             .unionByName(emergency_visits(encounters, as_written).select(*VISIT_COLUMNS))
              .unionByName(outpatient_visits(encounters).select(*VISIT_COLUMNS)))
     order = [F.col(c).asc_nulls_last() for c in ("patient", "visit_start_date", "encounterclass", "encounter_id")]
     numbered = dense_ids(union, "visit_occurrence_id", order)
     return numbered.select(*VISIT_COLUMNS, "visit_occurrence_id")
 
 
-def assign_visit_candidates(encounters: DataFrame, visits: DataFrame) -> DataFrame:
+def assign_visit_candidates(encounters: DataFrame, visits: DataFrame, as_written: bool = False) -> DataFrame:
     """Pairs of an encounter and each candidate of its patient containing its start day.
 
     Each candidate is expanded into the days it covers and joined to
@@ -107,7 +114,8 @@ def assign_visit_candidates(encounters: DataFrame, visits: DataFrame) -> DataFra
                  "visit_start_date", "visit_end_date", "visit_occurrence_id",
                  F.explode(F.sequence("visit_start_date", "visit_end_date")).alias("__day")))
     pairs = e.join(v, (F.col("patient") == F.col("__visit_patient")) & (F.col("__enc_start") == F.col("__day")))
-    enc_group, visit_grp = visit_group("encounterclass"), visit_group("visit_type")
+    enc_group = visit_group("encounterclass", as_written)
+    visit_grp = visit_group("visit_type", as_written)
     eligible = (
         ((enc_group == "IP") & (visit_grp == "IP"))
         | ((enc_group == "ER") & (((visit_grp == "IP") & (F.col("visit_start_date") < F.col("__enc_start")))
@@ -152,16 +160,16 @@ def encounter_context(encounters: DataFrame, final_ids: DataFrame, provider_tabl
                     "visit_occurrence_id_new", "provider_id"))
 
 
-def visit_concept(c) -> F.Column:
+def visit_concept(c, as_written: bool = False) -> F.Column:
     lowered = F.lower(F.col(c))
     expr = None
-    for cls, concept in VISIT_CONCEPTS.items():
+    for cls, concept in (VISIT_CONCEPTS_AS_WRITTEN if as_written else VISIT_CONCEPTS).items():
         expr = F.when(lowered == cls, F.lit(concept)) if expr is None else expr.when(lowered == cls, F.lit(concept))
     return expr.otherwise(F.lit(0))
 
 
 def visit_occurrence(visits: DataFrame, final_ids: DataFrame, person_table: DataFrame,
-                     context: DataFrame) -> DataFrame:
+                     context: DataFrame, as_written: bool = False) -> DataFrame:
     """Chosen candidates of known persons whose lead encounter has a known provider.
 
     A candidate repeats once per copy of its lead encounter row. The previous
@@ -181,7 +189,7 @@ def visit_occurrence(visits: DataFrame, final_ids: DataFrame, person_table: Data
                           "preceding_visit_occurrence_id")
     return rows.select(
         "visit_occurrence_id", "person_id",
-        visit_concept("encounterclass").cast("int").alias("visit_concept_id"),
+        visit_concept("encounterclass", as_written).cast("int").alias("visit_concept_id"),
         "visit_start_date", at_midnight("visit_start_date").alias("visit_start_datetime"),
         "visit_end_date", at_midnight("visit_end_date").alias("visit_end_datetime"),
         F.lit(VISIT_TYPE_CONCEPT).alias("visit_type_concept_id"),

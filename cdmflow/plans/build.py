@@ -43,13 +43,19 @@ class CdmBuild:
 
     ``records`` holds the record tables; ``vocabulary_store`` the vocabulary
     (defaults to ``records``). ``death_code`` is the encounter code marking a
-    death certification in the records.
+    death certification in the records. ``as_written`` reproduces three
+    behaviours of the SQL this build replaces, for comparisons with its
+    output: day differences taken end-to-start (negative supplies, which
+    then drop out of drug eras), 'urgentcare' contacts forming no emergency
+    visit while 'urgent' visits get concept 0, and measurement values cast
+    without a guard (text fails the build).
     """
 
     def __init__(self, spark: SparkSession, records, target, vocabulary_store=None,
                  records_schema: str | None = None, vocabulary_schema: str | None = None,
                  target_schema: str | None = None, death_code: str = facts.DEATH_CERTIFICATION_CODE,
-                 release_date: _dt.date | None = None, vocabulary_version: str | None = None):
+                 release_date: _dt.date | None = None, vocabulary_version: str | None = None,
+                 as_written: bool = False):
         self.spark = spark
         self.records = records
         self.vocabulary_store = vocabulary_store or records
@@ -60,6 +66,7 @@ class CdmBuild:
         self.death_code = death_code
         self.release_date = release_date
         self.vocabulary_version = vocabulary_version
+        self.as_written = as_written
         self._sources: dict[str, DataFrame | None] = {}
         self.log: list[tuple[str, str, float]] = []
 
@@ -134,35 +141,36 @@ BUILDERS: dict[str, Callable[[CdmBuild], DataFrame]] = {
     "cdm_source": lambda b: people.cdm_source(
         b.spark, b.optional_source("vocabulary"), release_date=b.release_date,
         vocabulary_version=b.vocabulary_version),
-    "all_visits": lambda b: visits.all_visits(b.source("encounters")),
+    "all_visits": lambda b: visits.all_visits(b.source("encounters"), b.as_written),
     "final_visit_ids": lambda b: visits.final_visit_ids(
-        visits.assign_visit_candidates(b.source("encounters"), b.table("all_visits"))),
+        visits.assign_visit_candidates(b.source("encounters"), b.table("all_visits"), b.as_written)),
     "encounter_context": lambda b: visits.encounter_context(
         b.source("encounters"), b.table("final_visit_ids"), b.table("provider")),
     "visit_occurrence": lambda b: visits.visit_occurrence(
-        b.table("all_visits"), b.table("final_visit_ids"), b.table("person"), b.table("encounter_context")),
+        b.table("all_visits"), b.table("final_visit_ids"), b.table("person"), b.table("encounter_context"),
+        b.as_written),
     "visit_detail": lambda b: visits.visit_detail(b.table("visit_occurrence")),
     "stage_conditions": lambda b: facts.stage_conditions(
         b.source("conditions"), b.table("person"), b.table("encounter_context")),
     "condition_occurrence": lambda b: facts.condition_occurrence(b.table("stage_conditions"), _std(b), _src(b)),
     "drug_exposure": lambda b: facts.drug_exposure(
         b.source("medications"), b.source("immunizations"), _std(b), _src(b), b.table("person"),
-        b.table("encounter_context")),
+        b.table("encounter_context"), b.as_written),
     "procedure_occurrence": lambda b: facts.procedure_occurrence(
         b.source("procedures"), _std(b), _src(b), b.table("person"), b.table("encounter_context")),
     "device_exposure": lambda b: facts.device_exposure(
         _devices(b), _std(b), _src(b), b.table("person"), b.table("encounter_context")),
     "measurement": lambda b: facts.measurement(
         b.source("procedures"), b.source("observations"), _std(b), _src(b), b.table("person"),
-        b.table("encounter_context")),
+        b.table("encounter_context"), b.as_written),
     "observation": lambda b: facts.observation(
         b.source("conditions"), b.source("observations"), _std(b), _src(b), b.table("person"),
         b.table("encounter_context"), b.optional_source("allergies")),
     "death": lambda b: facts.death(b.source("encounters"), _std(b), b.table("person"), b.death_code),
     "condition_era": lambda b: eras.condition_era(b.table("condition_occurrence")),
     "drug_sub_exposures": lambda b: eras.drug_sub_exposures(eras.ingredient_exposures(
-        b.table("drug_exposure"), b.source("concept_ancestor"), b.source("concept"))),
-    "drug_era": lambda b: eras.drug_era(b.table("drug_sub_exposures")),
+        b.table("drug_exposure"), b.source("concept_ancestor"), b.source("concept")), b.as_written),
+    "drug_era": lambda b: eras.drug_era(b.table("drug_sub_exposures"), as_written=b.as_written),
 }
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cdmflow.functions.columns import parse_decimal_text
@@ -226,3 +228,40 @@ def test_previous_value_parallel_scan_matches_lag(spark):
     # Any person over 100 rows counts as hot here, so the parallel scan runs.
     got = scans.previous_value(df, ["person"], ["day"], "vid", "prev", hot_key_rows=100)
     assert sorted(map(tuple, expected.collect()), key=repr) == sorted(map(tuple, got.collect()), key=repr)
+
+
+def test_visit_golden_case_as_written(spark):
+    enc = _encounters(spark, [
+        ("e1", "inpatient", _d(1, 1), _d(1, 5)), ("e2", "inpatient", _d(1, 6), _d(1, 8)),
+        ("e3", "inpatient", _d(1, 10), _d(1, 11)), ("e4", "emergency", _d(1, 1), _d(1, 1)),
+        ("e5", "emergency", _d(1, 3), _d(1, 3)), ("e6", "wellness", _d(1, 1), _d(1, 1)),
+        ("e7", "ambulatory", _d(2, 1), _d(2, 1)), ("e8", "ambulatory", _d(2, 1), _d(2, 2)),
+        ("e9", "urgentcare", _d(3, 1), _d(3, 1))])
+    candidates = visits.all_visits(enc, as_written=True)
+    assert "e9" not in {r["encounter_id"] for r in candidates.collect()}
+    final = {r["encounter_id"]: r["visit_occurrence_id_new"] for r in visits.final_visit_ids(
+        visits.assign_visit_candidates(enc, candidates, as_written=True)).collect()}
+    assert "e9" not in final and final["e2"] == 2 and final["e5"] == 2
+
+
+def test_drug_era_golden_case_as_written(spark):
+    # Supplies as the original SQL computes them: start minus end.
+    exposures = spark.createDataFrame(
+        [(1, 5, _d(1, 1), _d(1, 11), -10), (1, 5, _d(1, 6), _d(1, 16), -10), (1, 5, _d(2, 1), _d(2, 6), -5),
+         (1, 5, _d(2, 20), _d(2, 20), 0), (1, 5, _d(3, 1), _d(3, 1), 0)],
+        "person_id long, drug_concept_id long, drug_exposure_start_date date, drug_exposure_end_date date, "
+        "days_supply int")
+    ancestor = spark.createDataFrame([(9, 5)], "ancestor_concept_id long, descendant_concept_id long")
+    concept = spark.createDataFrame([(9, "RxNorm", "Ingredient")], "concept_id long, vocabulary_id string, "
+                                                                   "concept_class_id string")
+    subs = eras.drug_sub_exposures(eras.ingredient_exposures(exposures, ancestor, concept), as_written=True)
+    era = eras.drug_era(subs, as_written=True).collect()
+    assert [(r["drug_era_start_date"], r["drug_era_end_date"], r["drug_exposure_count"], r["gap_days"])
+            for r in era] == [(_d(2, 20), _d(3, 1), 2, -10)]
+
+
+def test_unguarded_value_cast_fails_on_text(spark):
+    df = spark.createDataFrame([("7",), ("POS",)], "v string")
+    with pytest.raises(Exception):
+        df.select(parse_decimal_text("v", as_written=True)).collect()
+    assert df.filter(F.col("v") == "7").select(parse_decimal_text("v", as_written=True)).first()[0] == 7.0
