@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdmflow.operators import vocabulary as vocab
+from cdmflow.operators.intervals import hot_keys
 from cdmflow.operators.scans import running_extreme
 from cdmflow.operators.visits import VISIT_CONCEPTS
 
@@ -96,17 +97,38 @@ def inpatient_readmissions(visit_occurrence: DataFrame, window_days: int = READM
             .withColumn("readmitted", F.col("days_to_readmission").isNotNull()))
 
 
-def condition_cooccurrence(condition_occurrence: DataFrame) -> DataFrame:
+HOT_PERSON_CONCEPTS = 5_000   # distinct concepts above which a person's pairs are split over tasks
+PAIR_BUCKETS = 64              # tasks a hot person's pairs are split into
+
+
+def condition_cooccurrence(condition_occurrence: DataFrame, hot_person_concepts: int = HOT_PERSON_CONCEPTS,
+                           buckets: int = PAIR_BUCKETS) -> DataFrame:
     """Persons having both concepts of each co-occurring pair (smaller id first).
 
-    Occurrences are reduced to distinct (person, concept) first, so a person
-    with many repeated diagnoses contributes only their distinct concepts.
+    Occurrences are reduced to distinct (person, concept) first, so repeated
+    diagnoses count once. Pairs are formed per person; a person with more
+    than ``hot_person_concepts`` distinct concepts would form all of them in
+    one task, so for such persons the first concept of each pair is bucketed
+    and the person's concept list is replicated once per bucket, spreading
+    that person's pairs over ``buckets`` tasks.
     """
     held = (condition_occurrence.filter(F.col("condition_concept_id") != 0)
             .select("person_id", "condition_concept_id").distinct())
-    a = held.select("person_id", F.col("condition_concept_id").alias("concept_a"))
-    b = held.select(F.col("person_id").alias("__pid"), F.col("condition_concept_id").alias("concept_b"))
-    pairs = a.join(b, (F.col("person_id") == F.col("__pid")) & (F.col("concept_a") < F.col("concept_b")))
+    hot = hot_keys(held, ["person_id"], hot_person_concepts)
+    if hot is None:
+        held = held.withColumn("__bucket", F.lit(0)).withColumn("__buckets", F.lit(1))
+    else:
+        flagged = hot.select(F.col("person_id").alias("__hot_pid"), F.lit(True).alias("__hot"))
+        held = (held.join(F.broadcast(flagged), F.col("person_id") == F.col("__hot_pid"), "left")
+                .drop("__hot_pid")
+                .withColumn("__buckets", F.when(F.col("__hot"), F.lit(buckets)).otherwise(F.lit(1)))
+                .drop("__hot")
+                .withColumn("__bucket", F.pmod(F.xxhash64("condition_concept_id"), F.col("__buckets"))))
+    a = held.select("person_id", "__bucket", F.col("condition_concept_id").alias("concept_a"))
+    b = held.select(F.col("person_id").alias("__pid"), F.col("condition_concept_id").alias("concept_b"),
+                    F.explode(F.sequence(F.lit(0), F.col("__buckets") - 1)).alias("__b"))
+    pairs = a.join(b, (F.col("person_id") == F.col("__pid")) & (F.col("__bucket") == F.col("__b"))
+                   & (F.col("concept_a") < F.col("concept_b")))
     return pairs.groupBy("concept_a", "concept_b").agg(F.count(F.lit(1)).alias("persons"))
 
 

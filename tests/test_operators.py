@@ -265,3 +265,25 @@ def test_unguarded_value_cast_fails_on_text(spark):
     with pytest.raises(Exception):
         df.select(parse_decimal_text("v", as_written=True)).collect()
     assert df.filter(F.col("v") == "7").select(parse_decimal_text("v", as_written=True)).first()[0] == 7.0
+
+
+def test_cooccurrence_split_for_hot_persons_matches_plain_pairs(spark):
+    from itertools import combinations
+
+    from cdmflow.operators import analytics
+    rnd = random.Random(4)
+    rows = [(1, c) for c in range(300)] + [(p, rnd.randint(0, 40)) for p in range(2, 60) for _ in range(6)]
+    rows += [(1, 5), (1, 0)]  # a repeat and an unmapped concept
+    occ = spark.createDataFrame(rows, "person_id long, condition_concept_id long")
+    expected = {}
+    by_person = {}
+    for p, c in rows:
+        if c != 0:
+            by_person.setdefault(p, set()).add(c)
+    for concepts in by_person.values():
+        for a, b in combinations(sorted(concepts), 2):
+            expected[(a, b)] = expected.get((a, b), 0) + 1
+    # Person 1 has 299 distinct concepts, over the threshold of 100 used here.
+    got = {(r.concept_a, r.concept_b): r.persons
+           for r in analytics.condition_cooccurrence(occ, hot_person_concepts=100, buckets=8).collect()}
+    assert got == expected
