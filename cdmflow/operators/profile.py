@@ -66,7 +66,11 @@ def exact_distribution(values: DataFrame, strata: list[str], value: str) -> Data
     stats = rows.groupBy(*strata).agg(
         F.count(F.lit(1)).alias("count_value"), F.min("__v").alias("min_value"), F.max("__v").alias("max_value"),
         F.avg("__v").alias("avg_value"), F.stddev_samp("__v").alias("stdev_value"))
-    ranked = dense_ids(rows, "__rank", [*(F.col(s).asc_nulls_last() for s in strata), F.col("__v").asc()])
+    # A seeded random tie-breaker lets one value repeated very often spread
+    # over several range partitions; ties do not change any percentile.
+    rows = rows.withColumn("__tie", F.rand(17))
+    ranked = dense_ids(rows, "__rank", [*(F.col(s).asc_nulls_last() for s in strata), F.col("__v").asc(),
+                                        F.col("__tie").asc()])
     first = ranked.groupBy(*strata).agg(F.min("__rank").alias("__first"))
     local = _join_strata(ranked, first, strata).select(
         *strata, "__v", (F.col("__rank") - F.col("__first") + 1).alias("__r"))
