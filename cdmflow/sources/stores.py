@@ -1,7 +1,7 @@
 """Where tables live: Parquet folders or JDBC databases.
 
 A *store* is a named place holding schemas of tables, like one database
-server. Two kinds exist:
+server. Three kinds exist:
 
 ``PathStore``
     Parquet under a root folder on any Hadoop file system (HDFS, S3A, local).
@@ -15,6 +15,10 @@ server. Two kinds exist:
 ``JdbcStore``
     A database reached through Spark's JDBC source, read in parallel by a
     numeric column range when one is given.
+
+``CatalogStore``
+    Tables and views of Spark's table catalog (a metastore), one database
+    per schema.
 """
 
 from __future__ import annotations
@@ -260,3 +264,83 @@ class JdbcStore:
                   .option("truncate", "true"))
         writer.mode(mode).save()
         return self._qualified(table, schema)
+
+
+class CatalogStore:
+    """Tables of Spark's table catalog (a metastore), one database per schema.
+
+    Schema ``s`` is the database ``<prefix><s>`` (``<prefix>default`` when no
+    schema is given). Tables are written with ``saveAsTable`` in the
+    catalog's default format, views are catalog views, and listing uses the
+    catalog, so base tables and views are told apart by their type. How
+    atomic an overwrite is depends on the table format the catalog uses.
+    """
+
+    kind = "catalog"
+
+    def __init__(self, prefix: str = "", table_format: str | None = None):
+        self.prefix = prefix
+        self.table_format = table_format
+
+    def __repr__(self) -> str:
+        return f"CatalogStore(prefix={self.prefix!r})"
+
+    def __eq__(self, other) -> bool:
+        return isinstance(other, CatalogStore) and self.prefix == other.prefix
+
+    def __hash__(self) -> int:
+        return hash(("catalog", self.prefix))
+
+    def database(self, schema: str | None) -> str:
+        return f"{self.prefix}{schema or 'default'}"
+
+    def _name(self, table: str, schema: str | None) -> str:
+        return f"`{self.database(schema)}`.`{table}`"
+
+    def has_schema(self, spark: SparkSession, schema: str) -> bool:
+        return spark.catalog.databaseExists(self.database(schema))
+
+    def has_table(self, spark: SparkSession, table: str, schema: str | None = None) -> bool:
+        return self.has_schema(spark, schema) and table in self.list_tables(spark, schema)
+
+    def read(self, spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+        if not (self.has_schema(spark, schema) and spark.catalog.tableExists(table, self.database(schema))):
+            raise TableMissing(f"{self!r} has no table {self.database(schema)}.{table}")
+        return spark.table(self._name(table, schema))
+
+    def write(self, df: DataFrame, table: str, schema: str | None = None, mode: str = "overwrite") -> str:
+        spark = df.sparkSession
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(schema)}`")
+        writer = df.write.mode(mode)
+        if self.table_format:
+            writer = writer.format(self.table_format)
+        if mode == "overwrite" and self.has_table(spark, table, schema):
+            # Replace through a staged table: readers see the old table or the
+            # new one (or, between drop and rename, none), never a half-written one.
+            staged = f"{table}__staged"
+            writer.saveAsTable(self._name(staged, schema))
+            spark.sql(f"DROP TABLE {self._name(table, schema)}")
+            spark.sql(f"ALTER TABLE {self._name(staged, schema)} RENAME TO {self._name(table, schema)}")
+        else:
+            writer.saveAsTable(self._name(table, schema))
+        return f"{self.database(schema)}.{table}"
+
+    def create_view(self, spark: SparkSession, name: str, sql: str, tables: list[str],
+                    schema: str | None = None) -> None:
+        """Store a view: ``sql`` over ``tables`` of the same schema."""
+        database = self.database(schema)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        # Unqualified names in the view resolve in the database current at creation.
+        previous = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(database)
+        try:
+            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {sql}")
+        finally:
+            spark.catalog.setCurrentDatabase(previous)
+
+    def list_tables(self, spark: SparkSession, schema: str | None = None) -> list[str]:
+        """Names of the base tables (not views) in ``schema``."""
+        if not self.has_schema(spark, schema):
+            return []
+        return sorted(t.name for t in spark.catalog.listTables(self.database(schema))
+                      if t.tableType != "VIEW" and not t.isTemporary)

@@ -17,7 +17,8 @@ from cdmflow.session import build_session, ensure_checkpoint_dir
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", app_name="cdmflow-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "8g"})
+                            extra={"spark.driver.memory": "8g",
+                                   "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="cdmflow-test-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="cdmflow-test-ckpt-"))
     yield session

@@ -74,3 +74,17 @@ def test_copy_report_counts_missing_tables_as_skipped(spark):
     rows = {r.table_name: r for r in replication.copy_report(spark, source, target, ["present", "absent"]).collect()}
     assert rows["present"].source_rows == 7 and rows["present"].target_rows == 7 and rows["present"].matches
     assert rows["absent"].status == "skipped" and rows["absent"].source_rows is None and not rows["absent"].matches
+
+
+def test_catalog_store_tables_views_and_backup(spark):
+    from cdmflow.sources.stores import CatalogStore
+    working, backup = CatalogStore("work_"), CatalogStore("backup_")
+    working.write(spark.range(3), "a", "webapi")
+    working.write(spark.range(5), "a", "webapi")
+    working.create_view(spark, "v", "SELECT id AS value FROM a WHERE id > 1", ["a"], "webapi")
+    assert working.read(spark, "a", "webapi").count() == 5
+    assert working.read(spark, "v", "webapi").count() == 3
+    assert working.list_tables(spark, "webapi") == ["a"]
+    report = replication.backup_schemas(spark, working, backup).collect()
+    assert [(r.schema_name, r.table_name, r.rows_copied) for r in report] == [("webapi", "a", 5)]
+    assert backup.read(spark, "a", "webapi").count() == 5
