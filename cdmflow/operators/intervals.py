@@ -41,12 +41,12 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
 def _label_by_window(df: DataFrame, keys: list[str], start: str, end: str, gap_days: int,
                      label: str) -> DataFrame:
     ordered = Window.partitionBy(*keys).orderBy(F.col(start), F.col(end))
-    largest_end_before = F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    opens = (largest_end_before.isNull()
-             | (F.datediff(F.col(start), largest_end_before) > F.lit(gap_days))).cast("int")
-    return (df.withColumn("__opens", opens)
+    before = df.withColumn("__end_before", F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+    opens = (F.col("__end_before").isNull()
+             | (F.datediff(F.col(start), F.col("__end_before")) > F.lit(gap_days))).cast("int")
+    return (before.withColumn("__opens", opens)
             .withColumn(label, F.sum("__opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-            .drop("__opens"))
+            .drop("__opens", "__end_before"))
 
 
 def _label_by_parallel_scan(df: DataFrame, keys: list[str], start: str, end: str, gap_days: int,
