@@ -88,3 +88,29 @@ def test_catalog_store_tables_views_and_backup(spark):
     report = replication.backup_schemas(spark, working, backup).collect()
     assert [(r.schema_name, r.table_name, r.rows_copied) for r in report] == [("webapi", "a", 5)]
     assert backup.read(spark, "a", "webapi").count() == 5
+
+
+def test_record_loader_keeps_text_and_quarantines_bad_lines(spark):
+
+    from cdmflow.sources import loading
+    folder = fresh_path(spark, "csv")
+    # Made-up provider records: spaces, empty text, NULL, quotes, commas,
+    # non-ASCII letters, then broken lines (bad number, wrong field counts).
+    lines = [
+        "id,organization,name,gender,speciality,state,utilization",
+        'p1,org, Ann ,F,"GENERAL, PRACTICE",Aldmark,3',
+        'p2,org,"Ø ""Bo""",,"",Aldmark,4',
+        "p3,org,Ñino,m,x,Aldmark,abc",
+        "p4,org,short",
+        "p5,org,a,b,c,d,7,extra",
+    ]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(folder)
+    store = PathStore(fresh_path(spark, "loaded"))
+    report = loading.load_source_records(spark, {"providers": folder}, store).first()
+    assert (report.rows_read, report.rows_loaded, report.rows_quarantined) == (5, 2, 3)
+    rows = {r.id: r for r in store.read(spark, "providers").collect()}
+    assert rows["p1"].name == " Ann " and rows["p1"].speciality == "GENERAL, PRACTICE"
+    assert rows["p2"].name == 'Ø "Bo"' and rows["p2"].gender is None and rows["p2"].speciality == ""
+    bad = sorted((r.line_number, r.raw_text) for r in store.read(spark, "quarantine").collect())
+    assert [n for n, _ in bad] == [4, 5, 6]
+    assert bad[0][1] == "p3,org,Ñino,m,x,Aldmark,abc"
