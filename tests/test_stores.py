@@ -91,7 +91,6 @@ def test_catalog_store_tables_views_and_backup(spark):
 
 
 def test_record_loader_keeps_text_and_quarantines_bad_lines(spark):
-
     from cdmflow.sources import loading
     folder = fresh_path(spark, "csv")
     # Made-up provider records: spaces, empty text, NULL, quotes, commas,
