@@ -278,10 +278,12 @@ def approx_persons_by_concept(condition_occurrence: DataFrame, relative_sd: floa
         F.approx_count_distinct("person_id", rsd=relative_sd).cast("bigint").alias("approx_persons"))
 
 
-def approx_measurement_quantiles(measurement: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_measurement_quantiles(measurement: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Median and 90th percentile per concept and unit from mergeable summaries.
 
-    The rank error is at most n / ``accuracy``.
+    The rank error is at most n / ``accuracy`` (0.1% by default, ten times
+    inside a 1% tolerance); each task keeps a summary of about ``accuracy``
+    entries per (concept, unit) group, whatever the group's size.
     """
     values = measurement.filter(F.col("value_as_number").isNotNull())
     out = values.groupBy("measurement_concept_id", "unit_concept_id").agg(
