@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cdmflow.functions.columns import calendar_date, parse_decimal_text
 from cdmflow.operators import analytics, closure, intervals, model, profile, quality, visits, vocabulary

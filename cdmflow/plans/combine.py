@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdmflow.operators.visits import VISIT_DETAIL_ID_OFFSET
-
 # Kind of id -> (table holding the ids, id column).
 ID_KINDS = {
     "person": ("person", "person_id"),
@@ -84,6 +82,3 @@ def combine_cdm(cdm_a: dict[str, DataFrame], cdm_b: dict[str, DataFrame]) -> dic
             parts.append(shift_ids(cdm_b[table], offsets).withColumn("source", F.lit("b")))
         combined[table] = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return combined
-
-
-__all__ = ["combine_cdm", "id_offsets", "shift_ids", "ID_KINDS", "VISIT_DETAIL_ID_OFFSET"]
