@@ -113,3 +113,14 @@ def test_record_loader_keeps_text_and_quarantines_bad_lines(spark):
     bad = sorted((r.line_number, r.raw_text) for r in store.read(spark, "quarantine").collect())
     assert [n for n, _ in bad] == [4, 5, 6]
     assert bad[0][1] == "p3,org,Ñino,m,x,Aldmark,abc"
+
+
+def test_append_keeps_old_rows_and_ignore_keeps_the_table(spark):
+    store = PathStore(fresh_path(spark, "append"))
+    store.write(spark.range(3), "t")
+    store.write(spark.range(10, 12), "t", mode="append")
+    assert sorted(r.id for r in store.read(spark, "t").collect()) == [0, 1, 2, 10, 11]
+    store.write(spark.range(100), "t", mode="ignore")
+    assert store.read(spark, "t").count() == 5
+    with pytest.raises(FileExistsError):
+        store.write(spark.range(1), "t", mode="error")
