@@ -8,8 +8,10 @@ to fix a plan's output before numbering it.
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -83,7 +85,21 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return workspace_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def local_fallback_dir() -> str:
-    """A scratch checkpoint folder for single-machine runs only."""
-    import tempfile
-    return tempfile.mkdtemp(prefix="cdmflow-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
+def ship_package(spark: SparkSession) -> None:
+    """Sends this package to the executors, once per application.
+
+    Functions that run in tasks import it there, also where it isn't installed.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    _shipped.add(context.applicationId)
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="cdmflow-package-")) / f"{package.name}.zip"
+    with zipfile.ZipFile(target, "w") as archive:
+        for path in sorted(package.rglob("*.py")):
+            archive.write(path, path.relative_to(package.parent))
+    context.addPyFile(str(target))
+
+
+_shipped: set[str] = set()
