@@ -18,6 +18,7 @@ documents that share a shingle:
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,6 @@ PERCENT = 75
 # Text per key range of the first pass, and the most ranges it is dealt to.
 RANGE_BYTES = 48_000_000
 MOST_RANGES = 32_768
-LEADER_ROUNDS = 6
 
 _COUNTS = "id long, set long, size int, sampled int, shared int"
 _DEALT = "range int, keys binary, owners binary, sets binary, ids binary, sizes binary, sampled binary, shared binary"
@@ -178,15 +178,16 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
 def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     """Pairs that share an index list and whose positions allow a link.
 
-    Up to the last shared entry the overlap is known exactly; after it, it is
-    at most what is left of the shorter rest.
+    What linked sets share begins early enough in both that the rests can hold
+    the whole overlap. Up to the last such entry the overlap is known exactly;
+    after it, it is at most what is left of the shorter rest.
     """
     need = F.ceil((F.col("l.size") + F.col("r.size")) * percent / (100 + percent))
     rest = F.least(F.col("l.size") - F.col("l.at"), F.col("r.size") - F.col("r.at"))
     met = left.alias("l").join(right.alias("r"), (F.col("l.shingle") == F.col("r.shingle"))
                                & F.col("r.block").between(F.col("l.block") - 1, F.col("l.block") + 1)
                                & (F.col("l.set") != F.col("r.set")) & (F.col("l.group") != F.col("r.group"))
-                               & (rest + F.least("l.at", "r.at") >= need))
+                               & (rest >= need))
     return (met.groupBy(F.col("l.set").alias("a"), F.col("r.set").alias("b"), F.col("l.size").alias("size_a"),
                         F.col("r.size").alias("size_b"), need.alias("need"))
             .agg(F.count("*").alias("n"), F.max("l.at").alias("at_a"), F.max("r.at").alias("at_b"))
@@ -207,7 +208,8 @@ def _groups(sets: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     spark = sets.sparkSession
     tested = spark.createDataFrame([], "a long, b long, size_a int, size_b int, need long, overlap int")
     groups = spark.createDataFrame([], "node long, root long")
-    for turn in range(LEADER_ROUNDS + 1):
+    before = float("inf")
+    for turn in itertools.count():
         grouped = index.join(groups.withColumnRenamed("node", "set"), "set", "left").select(
             *index.columns, F.coalesce("root", "set").alias("group"))
         # Only lists that hold several groups can still bring a link.
@@ -221,7 +223,9 @@ def _groups(sets: DataFrame, index: DataFrame, percent: int) -> DataFrame:
         if not left.n:
             break
         open_lists = stored(grouped.join(lists.select("shingle", "leader"), "shingle"), "open")
-        last = turn == LEADER_ROUNDS or left.pairs <= 2 * left.n
+        # Leaders pay as long as each round settles half of the pairs that were open.
+        last = left.pairs <= 2 * left.n or left.pairs > before / 2
+        before = left.pairs
         if last:
             pairs = _candidates(open_lists, open_lists, percent).where("a < b")
         else:
