@@ -180,14 +180,14 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame, order: int = ORDER) -> PartialMatching:
-    """The context model of all texts.
+def train(texts: DataFrame, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+    """The counts from which each task builds the context model of all texts.
 
     The driver gathers one row per distinct context and byte. Their number
     follows the variety of the texts, and grows far slower than their length.
     """
     found = count_grams(texts, order).toPandas().sort_values("gram")
-    return PartialMatching(found["gram"].to_numpy(np.uint64), found["n"].to_numpy(np.float64), order)
+    return found["gram"].to_numpy(np.uint64), found["n"].to_numpy(np.int64)
 
 
 def _common(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -216,19 +216,20 @@ def scored_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id
     """
     spark = docs.sparkSession
     training = training.select(F.col(text_col).alias("text"))
-    model = spark.sparkContext.broadcast(train(training, order))
+    counts = spark.sparkContext.broadcast(train(training, order))
     words = stored(count_words(training), "words")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = spark.sparkContext.broadcast(_common(words, common_words))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = PartialMatching(*counts.value, order)
         names, logs = common.value[0], np.append(np.log10(common.value[1] + 1), 0.0)
         for batch in batches:
             texts = batch["text"].tolist()
             for part in chunks(texts):
                 size = part.stop - part.start
                 data, begin = plain_bytes(texts[part], order)
-                score = np.add.reduceat(model.value.log10(grams(data, begin, order)), begin - order * np.arange(1, size + 1))
+                score = np.add.reduceat(model.log10(grams(data, begin, order)), begin - order * np.arange(1, size + 1))
                 tokens, text = _tokens(texts[part])
                 kinds_here, at = np.unique(tokens, return_inverse=True)
                 place = np.searchsorted(names, kinds_here)
