@@ -145,6 +145,8 @@ def _sets(width: int):
                 names, sizes = _set_names(hashes, text, part.stop - part.start)
                 lists = np.split(hashes.view(np.int64), np.cumsum(sizes)[:-1])
                 good = np.flatnonzero(names.view(np.int64) == wanted[part])
+                if not len(good):
+                    continue
                 yield pd.DataFrame({"set": names.view(np.int64)[good], "size": sizes[good].astype(np.int32),
                                     "shingles": [lists[i] for i in good]})
     return run

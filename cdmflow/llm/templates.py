@@ -64,6 +64,8 @@ def _windows(width: int, bits: np.ndarray | None):
                 if bits is not None:
                     place = windows & np.uint64(FILTER_BITS - 1)
                     found = np.flatnonzero(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
+                if not len(found):
+                    continue
                 begin = words.first[text[found]] + at[found]
                 stop = np.minimum(begin + width, words.first[text[found] + 1])
                 values = words.hashes.view(np.int64)
