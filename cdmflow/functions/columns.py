@@ -16,7 +16,7 @@ EMERGENCY_CLASSES_AS_WRITTEN = ("emergency", "urgent")
 
 # A plain decimal number: optional sign, digits with an optional point and
 # fraction (or a point and digits), optional exponent. ASCII digits only.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col(c) -> Column:
@@ -33,16 +33,6 @@ def at_midnight(c) -> Column:
     return F.to_date(col(c)).cast("timestamp_ntz")
 
 
-def shift_days(c, n) -> Column:
-    """Date plus ``n`` days; ``n`` may be a number or a column."""
-    return F.date_add(col(c), n if isinstance(n, Column) else F.lit(int(n)))
-
-
-def day_difference(start, end) -> Column:
-    """Days from ``start`` to ``end`` (``end - start``)."""
-    return F.datediff(col(end), col(start))
-
-
 def parse_decimal_text(c, as_written: bool = False) -> Column:
     """Text that is a plain signed decimal as the nearest double, else NULL.
 

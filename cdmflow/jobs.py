@@ -386,8 +386,9 @@ def transfer_cdm(spark: SparkSession, records_dir: str) -> DataFrame:
 
 def copy_report(spark: SparkSession, records_dir: str) -> DataFrame:
     """Copy the vocabulary to a new store and compare rows read with rows stored."""
-    return replication.copy_report(spark, PathStore(records_dir), _fresh_store(spark, "vocabulary"),
-                                   replication.VOCABULARY_TRANSFER)
+    # The records have no table of vocabulary releases; the report shows that it is missing.
+    tables = ["concept", "concept_relationship", "concept_ancestor", "source_to_concept_map", "vocabulary"]
+    return replication.copy_report(spark, PathStore(records_dir), _fresh_store(spark, "vocabulary"), tables)
 
 
 def federated_sources(spark: SparkSession, records_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def inpatient_readmissions(visit_occurrence: DataFrame, window_days: int = READM
     discharges = stays.select("person_id", F.datediff("visit_end_date", epoch).alias("__day"),
                               F.lit(1).alias("__discharge"), F.lit(None).cast("int").alias("__admitted"),
                               F.col("visit_occurrence_id").alias("__vid"), "visit_occurrence_id", "visit_end_date")
-    order = [F.col("__day").asc(), F.col("__discharge").asc(), F.col("__vid").asc()]
+    order = [F.col("__day"), F.col("__discharge"), F.col("__vid")]
     timeline = running_extreme(admissions.unionByName(discharges), ["person_id"], order, F.col("__admitted"),
                                "__next", kind="min", side="after")
     days = F.col("__next") - F.col("__day")
@@ -315,8 +315,7 @@ def condition_followup(condition_occurrence: DataFrame, visit_occurrence: DataFr
         "person_id", F.datediff("condition_start_date", epoch).alias("__day"), F.lit(0).alias("__kind"),
         F.lit(None).cast("struct<day:int,vid:bigint>").alias("__visit"),
         "condition_occurrence_id", "condition_concept_id", "condition_start_date")
-    order = [F.col("__day").asc(), F.col("__kind").asc(), F.col("condition_occurrence_id").asc_nulls_first(),
-             F.col("__visit").asc_nulls_first()]
+    order = [F.col("__day"), F.col("__kind"), F.col("condition_occurrence_id"), F.col("__visit")]
     following = running_extreme(visit_events.unionByName(diagnoses), ["person_id"], order, F.col("__visit"),
                                 "__next", kind="min", side="after")
     return (following.filter(F.col("__kind") == 0)

@@ -30,13 +30,11 @@ def hierarchy_edges(concept_relationship: DataFrame,
             .distinct())
 
 
-def concept_ancestor_closure(concept: DataFrame, concept_relationship: DataFrame,
-                             max_rounds: int = 1000) -> DataFrame:
+def concept_ancestor_closure(concept: DataFrame, concept_relationship: DataFrame) -> DataFrame:
     """Every (ancestor, descendant) pair with its shortest and longest path length.
 
     Adds (c, c, 0, 0) for each valid standard concept. Raises
-    ``CyclicHierarchy`` if paths keep growing past ``max_rounds`` edges,
-    which only a cycle can cause.
+    ``CyclicHierarchy`` as soon as a path leads back to its own concept.
     """
     edges = hierarchy_edges(concept_relationship).checkpoint(eager=True)
     step = edges.select(F.col("descendant_concept_id").alias("__mid"),
@@ -45,8 +43,8 @@ def concept_ancestor_closure(concept: DataFrame, concept_relationship: DataFrame
     rounds = []
     length = 1
     while not frontier.isEmpty():
-        if length > max_rounds:
-            raise CyclicHierarchy(f"paths longer than {max_rounds} links: the hierarchy has a cycle")
+        if not frontier.filter("ancestor_concept_id = descendant_concept_id").isEmpty():
+            raise CyclicHierarchy(f"a path of {length} links leads back to its own concept")
         rounds.append(frontier.withColumn("__len", F.lit(length)))
         frontier = (frontier.join(step, F.col("ancestor_concept_id") == F.col("__mid"))
                     .select(F.col("__up").alias("ancestor_concept_id"), "descendant_concept_id")

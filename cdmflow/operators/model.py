@@ -17,7 +17,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,12 +98,18 @@ def death_risk_model(person: DataFrame, visit_occurrence: DataFrame, condition_o
     ])
     train = table.filter(F.col("split") == "train")
     model = pipeline.fit(train)
-    scored = model.transform(table).withColumn("risk", vector_to_array("probability")[1])
+    # The risk as plain column arithmetic, so that the result holds no model objects.
+    scaler, regression = model.stages[1], model.stages[2]
+    odds = F.lit(float(regression.intercept))
+    for name, weight, mean, spread in zip(FEATURES, regression.coefficients, scaler.mean, scaler.std):
+        if spread > 0:
+            odds += F.lit(float(weight / spread)) * (F.col(name) - F.lit(float(mean)))
+    scored = table.withColumn("risk", 1 / (1 + F.exp(-odds)))
     test = scored.filter(F.col("split") == "test")
     auc = None
     labels = test.agg(F.countDistinct("label").alias("n")).first()["n"]
     if labels == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="risk",
                                             metricName="areaUnderROC").evaluate(test)
     out = scored.select("person_id", "index_date", F.col("label").cast("boolean").alias("died_within_year"),
                         "risk", "split")

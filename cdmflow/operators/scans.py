@@ -27,30 +27,31 @@ def _combine(kind: str, a: Column, b: Column) -> Column:
     return F.greatest(a, b) if kind == "max" else F.least(a, b)
 
 
-def _frame(w: Window, side: str):
-    if side == "before":
-        return w.rowsBetween(Window.unboundedPreceding, -1)
-    return w.rowsBetween(1, Window.unboundedFollowing)
+def _frame(keys: list[str], order: list[Column], side: str):
+    """All rows of the key before (or after) the current one.
+
+    A frame that ends with the key is scanned anew for every row, so rows after
+    the current one are taken as those before it in reverse order.
+    """
+    directed = [c.asc_nulls_first() if side == "before" else c.desc_nulls_last() for c in order]
+    return Window.partitionBy(*keys).orderBy(*directed).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _by_window(df: DataFrame, keys: list[str], order: list[Column], value: Column, out: str, kind: str,
                side: str) -> DataFrame:
-    w = _frame(Window.partitionBy(*keys).orderBy(*order), side)
-    return df.withColumn(out, _extreme(kind)(value).over(w))
+    return df.withColumn(out, _extreme(kind)(value).over(_frame(keys, order, side)))
 
 
 def _by_parallel_scan(df: DataFrame, keys: list[str], order: list[Column], value: Column, out: str, kind: str,
                       side: str) -> DataFrame:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    full = [*(F.col(k).asc_nulls_last() for k in keys), *order]
+    full = [*(F.col(k).asc_nulls_last() for k in keys), *(c.asc_nulls_first() for c in order)]
     staged = (df.withColumn("__value", value).repartitionByRange(n, *full).sortWithinPartitions(*full)
               .checkpoint(eager=True))
     seg = staged.withColumn("__seg", F.spark_partition_id())
-    local = _frame(Window.partitionBy("__seg", *keys).orderBy(*order), side)
+    local = _frame(["__seg", *keys], order, side)
     seg = seg.withColumn("__local", _extreme(kind)("__value").over(local))
-    others = (Window.partitionBy(*keys).orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
-              if side == "before" else
-              Window.partitionBy(*keys).orderBy("__seg").rowsBetween(1, Window.unboundedFollowing))
+    others = _frame(keys, [F.col("__seg")], side)
     # One row per (segment, key): at most segments + hot keys rows.
     carry = (seg.groupBy("__seg", *keys).agg(_extreme(kind)("__value").alias("__seg_value"))
              .withColumn("__carry", _extreme(kind)("__seg_value").over(others)).drop("__seg_value"))
@@ -63,7 +64,7 @@ def running_extreme(df: DataFrame, keys: list[str], order: list[Column], value:
                     kind: str = "max", side: str = "before",
                     hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Add ``out``: the ``kind`` ('max'/'min') of ``value`` over the key's rows
-    strictly ``side`` ('before'/'after') each row in ``order``."""
+    strictly ``side`` ('before'/'after') each row in ascending ``order``, nulls first."""
     hot = hot_keys(df, keys, hot_key_rows) if hot_key_rows is not None else None
     if hot is None:
         return _by_window(df, keys, order, value, out, kind, side)
@@ -83,6 +84,6 @@ def previous_value(df: DataFrame, keys: list[str], order_cols: list[str], value_
     """
     packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)],
                       F.col(value_col).alias("v"))
-    order = [F.col(c).asc() for c in order_cols] + [F.col(value_col).asc()]
+    order = [F.col(c) for c in [*order_cols, value_col]]
     out_df = running_extreme(df, keys, order, packed, "__prev", "max", "before", hot_key_rows)
     return out_df.withColumn(out, F.col("__prev.v")).drop("__prev")

@@ -108,8 +108,10 @@ class CdmBuild:
         """
         wanted = tables or HELPER_TABLES + CDM_TABLES
         report = []
+        # Building one table may store others, so what is there is noted first.
+        complete = {name for name in wanted if self.has(name)}
         for name in wanted:
-            status = "reused" if self.has(name) else "built"
+            status = "reused" if name in complete else "built"
             rows = self.table(name).count()
             report.append((name, status, rows))
         return self.spark.createDataFrame(report, "table_name string, status string, rows bigint")
@@ -177,8 +179,3 @@ BUILDERS: dict[str, Callable[[CdmBuild], DataFrame]] = {
 def build_cdm(spark: SparkSession, records, target, **options) -> DataFrame:
     """Build every helper and CDM table from ``records`` into ``target``."""
     return CdmBuild(spark, records, target, **options).build()
-
-
-def open_build(spark: SparkSession, records_dir: str, target_root: str, **options) -> CdmBuild:
-    """A build reading Parquet records from a folder and writing under ``target_root``."""
-    return CdmBuild(spark, PathStore(records_dir), PathStore(target_root), **options)

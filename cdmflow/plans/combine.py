@@ -56,8 +56,6 @@ def id_offsets(cdm_a: dict[str, DataFrame]) -> dict[str, int]:
             offsets[kind] = int(cdm_a[table].agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0])
         else:
             offsets[kind] = 0
-    # visit_detail ids are visit ids plus a fixed offset; keep that relation.
-    offsets["visit_detail"] = offsets["visit_occurrence"]
     return offsets
 
 

@@ -10,6 +10,8 @@ only through a committed new version.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,9 @@ def _mark_applied(spark: SparkSession, store, schema: str | None, target: str, b
 
 
 def _batch_table(table: str, batch_id: str) -> str:
-    return f"{table}__batch__" + "".join(ch if ch.isalnum() else "_" for ch in batch_id)
+    # The hash tells apart batches whose ids differ only in punctuation.
+    readable = "".join(ch if ch.isalnum() else "_" for ch in batch_id)
+    return f"{table}__batch__{readable}_{hashlib.sha256(batch_id.encode()).hexdigest()[:12]}"
 
 
 def stored_occurrences(spark: SparkSession, store, schema: str | None, table: str) -> DataFrame:

@@ -242,7 +242,13 @@ class JdbcStore:
     def has_table(self, spark: SparkSession, table: str, schema: str | None = None) -> bool:
         return table in self.list_tables(spark, schema)
 
+    def has_schema(self, spark: SparkSession, schema: str) -> bool:
+        return not self._query(spark, "SELECT schema_name FROM information_schema.schemata "
+                                      f"WHERE schema_name = '{schema}'").isEmpty()
+
     def read(self, spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+        if not self.has_table(spark, table, schema):
+            raise TableMissing(f"{self!r} has no table {self._qualified(table, schema)}")
         reader = spark.read.format("jdbc").options(**self.options).option(
             "dbtable", self._qualified(table, schema))
         column = self.partition_columns.get(table)

@@ -40,7 +40,7 @@ def test_closure_rejects_cycles(spark):
                                 "concept_id_1 bigint, concept_id_2 bigint, relationship_id string, invalid_reason string")
     concept = spark.createDataFrame([(1, "S", None)], "concept_id bigint, standard_concept string, invalid_reason string")
     with pytest.raises(closure.CyclicHierarchy):
-        closure.concept_ancestor_closure(concept, rel, max_rounds=5)
+        closure.concept_ancestor_closure(concept, rel)
 
 
 def test_approx_persons_within_error(spark, small_dir):

@@ -9,8 +9,12 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from cdmflow.functions.columns import parse_decimal_text
+from cdmflow.functions.columns import DECIMAL_TEXT_PATTERN, parse_decimal_text
 from cdmflow.operators import eras, ids, intervals, visits, vocabulary
+from cdmflow.operators.scans import running_extreme
+from cdmflow.plans.incremental import _batch_table
+from cdmflow.sources import loading
+from cdmflow.sources.stores import JdbcStore, TableMissing
 
 D = dt.date
 
@@ -287,3 +291,37 @@ def test_cooccurrence_split_for_hot_persons_matches_plain_pairs(spark):
     got = {(r.concept_a, r.concept_b): r.persons
            for r in analytics.condition_cooccurrence(occ, hot_person_concepts=100, buckets=8).collect()}
     assert got == expected
+
+
+def test_long_quoted_field_loads_unchanged(spark, tmp_path):
+    text = "a \"\"quoted\"\" text, " * 6000
+    (tmp_path / "lines.txt").write_text(f'"{text}"\n')
+    matched = spark.read.text(str(tmp_path / "lines.txt")).select(F.regexp_extract("value", f"^({loading._QUOTED})$", 1)).first()[0]
+    assert matched == f'"{text}"'
+
+
+def test_decimal_text_allows_no_line_break(spark):
+    rows = spark.createDataFrame([("7",), ("7\n",), (" 7",)], "v string")
+    assert [r[0] for r in rows.select(F.col("v").rlike(DECIMAL_TEXT_PATTERN)).collect()] == [True, False, False]
+
+
+def test_running_values_after_a_row_scale_with_the_rows(spark):
+    rows = spark.range(40_000).select(F.lit("k").alias("key"), F.col("id").alias("at"))
+    out = running_extreme(rows, ["key"], [F.col("at")], F.col("at"), "next", kind="min", side="after")
+    assert out.filter("next <> at + 1 or (next is null) <> (at = 39999)").count() == 0
+
+
+def test_batches_with_similar_names_keep_apart():
+    assert _batch_table("t", "2020-01") != _batch_table("t", "2020_01")
+
+
+def test_jdbc_store_tells_missing_tables_and_schemas(spark):
+    class Stubbed(JdbcStore):
+        def _query(self, session, sql):
+            names = [("person",)] if "tables" in sql or "'cdm'" in sql else []
+            return session.createDataFrame(names, "table_name string")
+
+    store = Stubbed("jdbc:none")
+    assert store.has_schema(spark, "cdm") and not store.has_schema(spark, "other")
+    with pytest.raises(TableMissing):
+        store.read(spark, "devices", "cdm")
