@@ -186,8 +186,20 @@ def train(texts: DataFrame, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]
     The driver gathers one row per distinct context and byte. Their number
     follows the variety of the texts, and grows far slower than their length.
     """
-    found = count_grams(texts, order).toPandas().sort_values("gram")
-    return found["gram"].to_numpy(np.uint64), found["n"].to_numpy(np.int64)
+    grams_seen, counts = _gathered(count_grams(texts, order))
+    return grams_seen.view(np.uint64), counts
+
+
+def _gathered(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Two long columns as arrays, ordered by the first; tasks pack them to spare the driver row objects."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({c: [batch[c].to_numpy(np.int64).tobytes()] for c in batch})
+    names = rows.columns
+    parts = rows.mapInPandas(pack, ", ".join(f"{c} binary" for c in names)).collect()
+    keys, values = (np.frombuffer(b"".join(bytes(p[c]) for p in parts), np.int64) for c in names)
+    order = np.argsort(keys)
+    return keys[order], values[order]
 
 
 def _common(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -199,8 +211,7 @@ def _common(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
         if held > most:
             break
         least = row.n
-    rows = words.where(F.col("n") >= least).toPandas().sort_values("word") if least else pd.DataFrame({"word": [], "n": []})
-    return rows["word"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+    return _gathered(words.where(F.col("n") >= least if least else F.lit(False)))
 
 
 def scored_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
