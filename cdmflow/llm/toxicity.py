@@ -23,7 +23,7 @@ from cdmflow.llm.words import NOT_WORD, Words, chunks, hash_ranges, split_words
 TABLE_BITS = 20
 # Besides the whole word, its first bytes are features.
 BEGINNINGS = (4, 5, 6)
-SAMPLE_PER_LABEL = 2500
+SAMPLE_PER_LABEL = 1200
 SAMPLE_CHARACTERS = 20_000
 # A marker is so many times likelier in toxic documents than in others.
 LEAST_RATIO = 15.0
