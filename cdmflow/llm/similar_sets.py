@@ -12,8 +12,9 @@ documents that share a shingle:
    size, and entries whose positions rule out enough overlap are skipped.
 3. In each list one set, the leader, is compared with the others. Sets linked
    to a leader take over its group, so they need no comparison among
-   themselves; only pairs across groups are left, and known overlaps with a
-   leader rule out many of those.
+   themselves. Pairs across groups are left. Where both sets resemble the same
+   leader, their overlap follows from what each shares with it and from their
+   few differences, so that only pairs whose differences meet are compared.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdmflow.llm.tables import components, stored
@@ -177,19 +178,20 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
                     F.floor(F.log("size") / F.log(F.lit(100 / percent))).cast("int").alias("block")))
 
 
-def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+def _candidates(left: DataFrame, right: DataFrame, percent: int, possible: Column | None = None) -> DataFrame:
     """Pairs that share an index list and whose positions allow a link.
 
     What linked sets share begins early enough in both that the rests can hold
     the whole overlap. Up to the last such entry the overlap is known exactly;
-    after it, it is at most what is left of the shorter rest.
+    after it, it is at most what is left of the shorter rest. ``possible`` is
+    a further condition on the rows of ``l`` and ``r``.
     """
-    need = F.ceil((F.col("l.size") + F.col("r.size")) * percent / (100 + percent))
+    need = _needed(percent)
     rest = F.least(F.col("l.size") - F.col("l.at"), F.col("r.size") - F.col("r.at"))
     met = left.alias("l").join(right.alias("r"), (F.col("l.shingle") == F.col("r.shingle"))
                                & F.col("r.block").between(F.col("l.block") - 1, F.col("l.block") + 1)
                                & (F.col("l.set") != F.col("r.set")) & (F.col("l.group") != F.col("r.group"))
-                               & (rest >= need))
+                               & (rest >= need) & (F.lit(True) if possible is None else possible))
     return (met.groupBy(F.col("l.set").alias("a"), F.col("r.set").alias("b"), F.col("l.size").alias("size_a"),
                         F.col("r.size").alias("size_b"), need.alias("need"))
             .agg(F.count("*").alias("n"), F.max("l.at").alias("at_a"), F.max("r.at").alias("at_b"))
@@ -197,6 +199,50 @@ def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "size_a", "size_b", "need"))
 
 
+def _needed(percent: int) -> Column:
+    """The overlap that links the sets of rows ``l`` and ``r``."""
+    return F.ceil((F.col("l.size") + F.col("r.size")) * percent / (100 + percent))
+
+
+def _differences(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """What each set has beyond its model, and how much it shares with it (``held``).
+
+    A set's model is, of the leaders of its lists, the one that leads most
+    entries, so that sets much like each other have the same one.
+    """
+    entries = lists.groupBy("leader").agg(F.count("*").alias("entries"))
+    models = (lists.join(entries, "leader").groupBy("set", "size", "group")
+              .agg(F.max(F.struct("entries", "leader"))["leader"].alias("model")))
+    return (models.join(sets.select("set", "shingles"), "set")
+            .join(sets.select(F.col("set").alias("model"), F.col("shingles").alias("of_model")), "model")
+            .withColumn("beyond", F.array_except("shingles", "of_model"))
+            .select("set", "size", "group", "model", (F.col("size") - F.size("beyond")).alias("held"), "beyond"))
+
+
+def _remaining(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs across groups that may still link.
+
+    Two sets with the same model share at most what both hold of it, plus what
+    both have beyond it. So they can link only if the first part is enough
+    alone, or if their differences from the model meet.
+    """
+    known = stored(_differences(lists, sets), "differences")
+    held = F.least("l.held", "r.held")
+    marked = lists.join(known.select("set", "model", "held"), "set")
+    alike = _candidates(marked, marked, percent,
+                        (F.col("l.set") < F.col("r.set")) & ((F.col("l.model") != F.col("r.model")) | (held >= _needed(percent))))
+    beyond = known.select("set", "size", "group", "model", "held", F.explode("beyond").alias("shingle"))
+    need = _needed(percent)
+    differing = (beyond.alias("l").join(beyond.alias("r"), (F.col("l.model") == F.col("r.model"))
+                                        & (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.set") < F.col("r.set"))
+                                        & (F.col("l.group") != F.col("r.group")) & (held < need)
+                                        & (held + F.least(F.col("l.size") - F.col("l.held"), F.col("r.size") - F.col("r.held")) >= need))
+                 .groupBy(F.col("l.set").alias("a"), F.col("r.set").alias("b"), F.col("l.size").alias("size_a"),
+                          F.col("r.size").alias("size_b"), need.alias("need"), held.alias("held"))
+                 .agg(F.count("*").alias("n")).where("held + n >= need"))
+    return alike.unionByName(differing.select(*alike.columns))
+
+
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The exact overlap of each pair."""
     a = sets.select(F.col("set").alias("a"), F.col("shingles").alias("of_a"))
@@ -229,13 +275,11 @@ def _groups(sets: DataFrame, index: DataFrame, percent: int) -> DataFrame:
         last = left.pairs <= 2 * left.n or left.pairs > before / 2
         before = left.pairs
         if last:
-            pairs = _candidates(open_lists, open_lists, percent).where("a < b")
+            pairs = _remaining(open_lists, sets, percent)
         else:
             pairs = _candidates(open_lists.where("set = leader"), open_lists, percent)
         pairs = pairs.join(tested.select("a", "b").unionByName(tested.select(F.col("b").alias("a"), F.col("a").alias("b"))),
                            ["a", "b"], "left_anti")
-        if last:
-            pairs = _not_ruled_out(pairs, tested)
         tested = stored(tested.unionByName(_overlaps(pairs, sets)), "tested")
         groups = components(tested.where("overlap >= need").select("a", "b"))
         if last:
@@ -243,19 +287,6 @@ def _groups(sets: DataFrame, index: DataFrame, percent: int) -> DataFrame:
     return groups
 
 
-def _not_ruled_out(pairs: DataFrame, tested: DataFrame) -> DataFrame:
-    """Drops pairs (a, b) that a's overlap with a leader, and the leader's with b, rule out.
-
-    What ``a`` shares with ``b`` is at most what the leader shares with ``b``,
-    plus what ``a`` has beyond the leader.
-    """
-    near = (tested.where("overlap >= need").groupBy(F.col("b").alias("a"))
-            .agg(F.max(F.struct(F.col("overlap"), F.col("a").alias("leader"))).alias("best")))
-    known = tested.select(F.col("a").alias("leader"), "b", F.col("overlap").alias("leader_b"))
-    return (pairs.join(near, "a", "left").withColumn("leader", F.col("best.leader")).join(known, ["leader", "b"], "left")
-            .where("coalesce(leader_b + size_a - best.overlap >= need, true)").select(*pairs.columns))
-
-
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """One row per document: its id, the size of its set and its group.

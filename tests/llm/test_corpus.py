@@ -85,6 +85,19 @@ def test_similar_documents_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({g for _, g in want.values()})
 
 
+def test_similar_documents_near_the_threshold(spark):
+    rng = random.Random(8)
+    base, line = prose(rng, 100).split(), prose(rng, 12).split()
+    texts = []
+    for _ in range(160):
+        begin, length = rng.randrange(80), rng.randrange(4, 20)
+        copy = base[:begin] + prose(rng, length).split() + base[begin + length * rng.randrange(2):]
+        texts.append(" ".join(copy + line * rng.randrange(2)))
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.similar_documents(documents(spark, texts)).collect()}
+    want = brute_groups(dict(enumerate(texts)))
+    assert found == want and 1 < len({g for _, g in want.values()}) < 160
+
+
 def test_similar_documents_with_repeated_and_missing_ids(spark):
     rows = [(7, "a b c d e f", None, None, None), (7, "a b c d e f", None, None, None), (None, "q r s t u v", None, None, None)]
     found = similar_sets.similar_documents(spark.createDataFrame(rows, DOCUMENT)).collect()
