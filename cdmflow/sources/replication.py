@@ -14,6 +14,8 @@ import time
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cdmflow.sources.stores import PathStore
+
 # CDM tables a transfer copies by default.
 DEFAULT_CDM_TRANSFER = ["person", "observation_period", "visit_occurrence", "visit_detail",
                         "condition_occurrence", "drug_exposure", "procedure_occurrence", "device_exposure",
@@ -31,8 +33,11 @@ class SelfCopyRefused(ValueError):
     """Source and target are the same place; copying would destroy the data."""
 
 
-def _refuse_self_copy(source, target, source_schema, target_schema) -> None:
-    if source == target and source_schema == target_schema:
+def _refuse_self_copy(spark: SparkSession, source, target, source_schema, target_schema) -> None:
+    same = source == target and source_schema == target_schema
+    if isinstance(source, PathStore) and isinstance(target, PathStore):
+        same = source.full_path(spark, source_schema) == target.full_path(spark, target_schema)
+    if same:
         raise SelfCopyRefused(f"refusing to copy {source!r} schema {source_schema!r} onto itself")
 
 
@@ -49,7 +54,7 @@ def copy_table(spark: SparkSession, source, target, table: str, source_schema: s
 def copy_tables(spark: SparkSession, source, target, tables: list[str], source_schema: str | None = None,
                 target_schema: str | None = None) -> DataFrame:
     """Copy each listed table present in the source; one report row per listed table."""
-    _refuse_self_copy(source, target, source_schema, target_schema)
+    _refuse_self_copy(spark, source, target, source_schema, target_schema)
     report = []
     for table in tables:
         if not source.has_table(spark, table, source_schema):
@@ -91,7 +96,7 @@ def backup_schemas(spark: SparkSession, source, backup, schemas: list[str] | Non
     """
     wanted = schemas or DEFAULT_BACKUP_SCHEMAS
     for schema in wanted:
-        _refuse_self_copy(source, backup, schema, schema)
+        _refuse_self_copy(spark, source, backup, schema, schema)
     report = []
     for schema in wanted:
         if not source.has_schema(spark, schema):

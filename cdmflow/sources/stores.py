@@ -100,6 +100,11 @@ class PathStore:
     def schema_path(self, schema: str | None) -> str:
         return self.root if not schema else f"{self.root}/{schema}"
 
+    def full_path(self, spark: SparkSession, schema: str | None = None) -> str:
+        """The schema's folder with its file system, the same however the path was written."""
+        fs, jpath = _jvm_fs(spark, self.schema_path(schema))
+        return fs.getUri().toString().rstrip("/") + jpath.toUri().getPath()
+
     def table_path(self, table: str, schema: str | None = None) -> str:
         return f"{self.schema_path(schema)}/{table}"
 

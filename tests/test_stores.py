@@ -55,6 +55,16 @@ def test_copy_onto_itself_is_refused(spark):
     assert store.read(spark, "t").count() == 2
 
 
+def test_copy_onto_itself_is_refused_however_the_path_is_written(spark):
+    plain = fresh_path(spark, "self").removeprefix("file:")
+    plain = "/" + plain.lstrip("/")
+    PathStore(plain).write(spark.range(2), "t", "s")
+    for store, schema in ((PathStore(f"file:{plain}"), "s"), (PathStore(f"{plain}/s"), None)):
+        with pytest.raises(replication.SelfCopyRefused):
+            replication.copy_tables(spark, PathStore(plain), store, ["t"], "s", schema)
+    assert PathStore(plain).read(spark, "t", "s").count() == 2
+
+
 def test_backup_keeps_target_only_tables_and_skips_views(spark):
     source, backup = PathStore(fresh_path(spark, "src")), PathStore(fresh_path(spark, "bak"))
     source.write(spark.range(3), "a", "webapi")
