@@ -1,9 +1,10 @@
 """Finds benchmark questions in documents, also with other numbers, names or units.
 
-Numbers, names and units become typed placeholders, and windows of the
-resulting templates are joined by hash. Where a question was copied with other
-values, each of its values must have been replaced by the same one throughout;
-unrelated text that happens to share a template fails that test.
+Windows of words are joined by hash, as they are and with typed placeholders
+for numbers, names and units. Words found as they are always count. Where a
+question was copied with other values, each of its values must have been
+replaced by the same one throughout; unrelated text that happens to share a
+template fails that test.
 """
 
 from __future__ import annotations
@@ -29,12 +30,19 @@ UNITS = ("mm cm m km inch inches feet ft yard yards mile miles mg g kg ounce oun
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
 
 
-def _template(texts: list[str | None]):
-    """The words of each text with placeholders, the original hashes and which words are slots."""
-    words = split_words(texts, NOT_WORD)
-    if not len(words.hashes):
-        return words, words.hashes, np.zeros(0, bool)
-    data, start, end = words.data, words.start, words.end
+def _templates(texts: list[str | None]):
+    """The words of each text in lower case, and their templates.
+
+    Each template is the words' hashes with placeholders, and which words are
+    slots: none, then numbers and units, then names too. Names are known by
+    their capital, so only the last template depends on how a text is written.
+    """
+    written = split_words(texts, NOT_WORD)
+    words = split_words([t and t.casefold() for t in texts], NOT_WORD)
+    none = np.zeros(len(words.hashes), bool)
+    if not len(none):
+        return words, [(words.hashes, none)]
+    data, start, end = written.data, written.start, written.end
 
     def holds(wanted: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:
         seen = np.append(0, np.cumsum(wanted, dtype=np.int32))
@@ -46,35 +54,43 @@ def _template(texts: list[str | None]):
     second = data[np.minimum(start + 1, len(data) - 1)]
     name = (data[start] >= 65) & (data[start] <= 90) & ((second >= 97) & (second <= 122) | (second >= 128)) & ~first
     unit = np.isin(words.hashes, split_words([UNITS]).hashes) & np.append(False, number[:-1])
-    hashes = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, words.hashes)))
-    return words, hashes, number | unit | name
+    measured = np.where(number, NUMBER, np.where(unit, UNIT, words.hashes))
+    slots = number | unit
+    return words, [(words.hashes, none), (measured, slots), (np.where(name & ~slots, NAME, measured), slots | name)]
 
 
 def _windows(width: int, bits: np.ndarray | None):
-    """Template windows, each with its place and the values in its slots."""
+    """Windows of each template, each with its place and the values in its slots."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, ids = batch["text"].tolist(), batch["id"].to_numpy()
             for part in chunks(texts):
-                words, hashes, slots = _template(texts[part])
-                windows, text = shingles(words._replace(hashes=hashes), width)
-                runs = np.bincount(text, minlength=part.stop - part.start)
-                at = np.arange(len(text)) - (np.cumsum(runs) - runs)[text]
-                found = np.arange(len(text))
-                if bits is not None:
-                    place = windows & np.uint64(FILTER_BITS - 1)
-                    found = np.flatnonzero(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
-                if not len(found):
-                    continue
-                begin = words.first[text[found]] + at[found]
-                stop = np.minimum(begin + width, words.first[text[found] + 1])
-                values = words.hashes.view(np.int64)
-                yield pd.DataFrame({
-                    "id": ids[part][text[found]], "window": windows.view(np.int64)[found], "at": at[found].astype(np.int32),
-                    "slots": [values[a:b][slots[a:b]] for a, b in zip(begin.tolist(), stop.tolist())]})
+                words, templates = _templates(texts[part])
+                values, before = words.hashes.view(np.int64), None
+                for hashes, slots in templates:
+                    windows, text = shingles(words._replace(hashes=hashes), width)
+                    # A window without further slots is the same as in the template before.
+                    new = np.ones(len(windows), bool) if before is None else windows != before
+                    before = windows
+                    found = np.flatnonzero(new if bits is None else new & _marked(bits, windows))
+                    if not len(found):
+                        continue
+                    runs = np.bincount(text, minlength=part.stop - part.start)
+                    at = (np.arange(len(text)) - (np.cumsum(runs) - runs)[text])[found]
+                    begin = words.first[text[found]] + at
+                    stop = np.minimum(begin + width, words.first[text[found] + 1])
+                    yield pd.DataFrame({
+                        "id": ids[part][text[found]], "window": windows.view(np.int64)[found], "at": at.astype(np.int32),
+                        "slots": [values[a:b][slots[a:b]] for a, b in zip(begin.tolist(), stop.tolist())]})
     return run
 
 
+def _marked(bits: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Which windows have their bit set in the bitmap."""
+    place = windows & np.uint64(FILTER_BITS - 1)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def _filter(windows: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with a bit set for each window's hash."""
     bit = F.col("window").bitwiseAND(FILTER_BITS - 1)
@@ -111,9 +127,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
         F.col("d.id").alias("doc"), F.col("i.id").alias("item"), (F.col("d.at") - F.col("i.at")).alias("shift"),
         F.col("i.at").alias("at"), pair.alias("pairs"))
     # Windows with the same shift belong to one copy of the item.
-    copies = met.groupBy("doc", "item", "shift").agg(F.collect_set("at").alias("places"),
-                                                     F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    copies = copies.where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))))
+    copies = met.groupBy("doc", "item", "shift").agg(
+        F.collect_set(F.when(F.size("pairs") == 0, F.col("at"))).alias("same"), F.collect_set("at").alias("places"),
+        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+    replaced = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))
+    copies = copies.withColumn("places", F.when(replaced, F.col("places")).otherwise(F.col("same"))).where(F.size("places") > 0)
     leaks = copies.groupBy("doc", "item").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
         F.max(F.exists("pairs", lambda p: p["item"] != p["doc"])).alias("reworded"))

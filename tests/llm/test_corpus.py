@@ -211,7 +211,7 @@ QUESTION = ("A baker in the old town sells 12 loaves to Anna and then gives Anna
 
 def test_benchmark_leaks_find_reworded_questions(spark):
     other = QUESTION.replace("12", "70").replace("5 ", "9 ").replace("Anna", "Marek").replace("km", "miles")
-    mixed = QUESTION.replace("to Anna", "to Marek")
+    mixed = other.replace("to Marek", "to Pavel")
     texts = [*ODD_TEXTS, f"Some text before. {QUESTION}. And after.", f"Before this {other} comes more", f"Well {mixed}",
              "A baker in the old town sells bread", QUESTION.upper()]
     n = len(ODD_TEXTS)
@@ -224,6 +224,18 @@ def test_benchmark_leaks_find_reworded_questions(spark):
     assert kept.columns == docs.columns and not {n, n + 1} & {r.doc_id for r in kept.collect()}
 
 
+def test_benchmark_leaks_find_copies_in_other_case_and_with_one_value_changed(spark):
+    question = ("Natalia sold clips to 48 of her friends in April, and then she sold half as many clips in May. "
+                "How many clips did Natalia sell altogether in April and May?")
+    accents = "Más de una vez Óscar vio la niña en Ávila y después la vio otra vez en el año Ñandú"
+    texts = [question.lower(), question.upper(), question.lower().replace("48", "52"), QUESTION.replace("to Anna", "to Marek"),
+             accents.upper()]
+    benchmark = spark.createDataFrame([(1, question), (2, QUESTION), (3, accents)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.share, r.reworded) for r in templates.benchmark_leaks(documents(spark, texts), benchmark).collect()}
+    assert found.pop((3, 2))[1] is True
+    assert found == {(0, 1): (1, False), (1, 1): (1, False), (2, 1): (1, True), (4, 3): (1, False)}
+
+
 def slow_log10(training: list[str], text: str, order: int) -> float:
     """Partial matching one byte at a time, straight from its definition."""
     trie = defaultdict(Counter)
