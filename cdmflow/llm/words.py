@@ -64,6 +64,13 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def word_starts(texts: Iterable[str | None], delimiters: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes and where words begin in them, as in ``split_words`` but without hashes."""
+    data = np.frombuffer("\n".join(t or "" for t in texts).encode() + b"\n", np.uint8)
+    inside = (byte_values(delimiters) != 0)[data]
+    return data, np.flatnonzero(inside & ~np.append(False, inside[:-1]))
+
+
 @lru_cache(maxsize=8)
 def byte_values(delimiters: bytes) -> np.ndarray:
     """What each byte adds to a hash: A-Z count as a-z, delimiters as 0."""
@@ -118,13 +125,18 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     runs = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     text = np.repeat(np.arange(len(counts)), runs)
     at = np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs) + words.first[text]
-    padded = np.append(words.hashes, np.zeros(width, np.uint64))
+    return run_hashes(words.hashes, at, counts[text], width), text
+
+
+def run_hashes(hashes: np.ndarray, at: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the runs of ``width`` words that begin at ``at``, in texts of ``counts`` words."""
+    padded = np.append(hashes, np.zeros(width, np.uint64))
     factors = constants(width, seed=2)
     total = np.zeros(len(at), np.uint64)
-    short = counts[text] < width
+    short = counts < width
     for k in range(width):
         part = padded[at + k] * factors[k]
         if short.any():
-            part[short & (k >= counts[text])] = k
+            part[short & (k >= counts)] = k
         total += part
-    return mix(total), text
+    return mix(total)

@@ -236,6 +236,19 @@ def test_benchmark_leaks_find_copies_in_other_case_and_with_one_value_changed(sp
     assert found == {(0, 1): (1, False), (1, 1): (1, False), (2, 1): (1, True), (4, 3): (1, False)}
 
 
+def test_benchmark_leaks_find_long_passages_and_short_questions(spark):
+    rng = random.Random(5)
+    # Words without digits, as numbers match each other.
+    letters = str.maketrans("0123456789", "abcdefghij")
+    passage, short = prose(rng, 300).translate(letters).split(), "Which river crosses Vienna?"
+    filler = prose(rng, 40, 90).translate(letters).replace("w", "v")
+    texts = [f"{filler} {' '.join(passage[100:113])} {filler}", f"{filler} {' '.join(passage[100:112])} {filler}",
+             f"{filler}. {short} {filler} {short}", f"{filler} which river crosses Linz {filler}", "Which river"]
+    benchmark = spark.createDataFrame([(1, " ".join(passage)), (2, short)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.share for r in templates.benchmark_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(0, 1): pytest.approx(6 / 293), (2, 2): 1}
+
+
 def slow_log10(training: list[str], text: str, order: int) -> float:
     """Partial matching one byte at a time, straight from its definition."""
     trie = defaultdict(Counter)
