@@ -4,6 +4,11 @@ Prediction by partial matching: a byte is predicted from the longest context
 before it that training texts contain. If that context never had this byte, the
 model pays for an escape and tries the next shorter one, where bytes that the
 longer context had are excluded. Counts come from all training texts.
+
+The model is never in one place. Contexts that end in the same two bytes form a
+part of it, which needs nothing of the others but the counts of single bytes
+and pairs. Documents are scored in blocks: each part of the model prices the
+distinct grams of every block, and the blocks look their bytes up in these.
 """
 
 from __future__ import annotations
@@ -23,6 +28,11 @@ ORDER = 5
 # So many of the most frequent words are sent to every task; the others are joined.
 COMMON_WORDS = 500_000
 END_OF_TEXT = -1
+# Characters of text whose distinct grams a task holds at a time.
+BLOCK_SIZE = 8_000_000
+# Bytes of text for each part of the model.
+PART_SIZE = 16_000_000
+LEAST_PARTS = 16
 
 
 def plain_bytes(texts: list[str | None], order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
@@ -88,19 +98,28 @@ class Contexts(NamedTuple):
 
 
 class PartialMatching:
-    """The context trie, one table for each length of context."""
+    """The context trie, one table for each length of context.
+
+    If ``keys`` are only a part of all grams, ``pairs`` has the sorted grams of
+    one byte of context from all texts, and their counts.
+    """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int = ORDER):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int = ORDER,
+                 pairs: tuple[np.ndarray, np.ndarray] | None = None):
         self.order, self.levels = order, []
-        if not len(keys):
+        if not len(keys if pairs is None else pairs[0]):
             return
         with np.errstate(divide="ignore", invalid="ignore"):
             for length in range(order, -1, -1):
                 owner, at = np.unique(keys >> np.uint64(8), return_inverse=True)
                 total, kinds = np.bincount(at, counts), np.bincount(at)
                 mask = np.uint64((1 << 8 * length) - 1)
-                up, up_at = np.unique(keys & mask, return_inverse=True)
-                up_counts = np.bincount(up_at, counts)
+                if length == 2 and pairs is not None:
+                    up, up_counts = pairs
+                    up_at = np.searchsorted(up, keys & mask)
+                else:
+                    up, up_at = np.unique(keys & mask, return_inverse=True)
+                    up_counts = np.bincount(up_at, counts)
                 if length:
                     # Counts of the shorter context, less those of bytes seen here.
                     above, above_at = np.unique(up >> np.uint64(8), return_inverse=True)
@@ -109,10 +128,10 @@ class PartialMatching:
                     kinds_left = np.bincount(above_at)[place] - kinds
                 else:
                     rest, kinds_left = np.zeros(1), 256.0 - kinds
-                self.levels.append(Contexts(
-                    Lookup(keys), np.log10(counts), Lookup(owner), np.log10(total + kinds), np.log10(kinds / (total + kinds)),
-                    np.log10(rest + kinds_left),
-                    np.where(rest > 0, np.log10(kinds_left) - np.log10(rest + kinds_left), 0.0)))
+                # One more entry stands for contexts that were never seen.
+                self.levels.append(Contexts(Lookup(keys), np.log10(counts), Lookup(owner), *(np.append(x, 0.0) for x in (
+                    np.log10(total + kinds), np.log10(kinds / (total + kinds)), np.log10(rest + kinds_left),
+                    np.where(rest > 0, np.log10(kinds_left) - np.log10(rest + kinds_left), 0.0)))))
                 keys, counts = up, up_counts
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
@@ -144,18 +163,100 @@ class PartialMatching:
         return out
 
 
-def count_grams(texts: DataFrame, order: int = ORDER) -> DataFrame:
-    """How often each byte follows each context in all texts: ``gram`` and ``n``."""
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's counts."""
+    if not keys:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Values of eight bytes, first all their first bytes, then all second ones: files and shuffles compress these well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _arrays(packed: pd.Series, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for x in packed]
+
+
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """``row``, ``id`` and ``text`` with a ``block``, the first row of about ``BLOCK_SIZE`` characters."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, size = None, 0
         for batch in batches:
-            rows, found = batch["text"].tolist(), []
-            for part in chunks(rows):
-                gram, n = np.unique(grams(*plain_bytes(rows[part], order), order), return_counts=True)
-                found.append(pd.Series(n, gram.view(np.int64)))
-            if found:
-                found = pd.concat(found).groupby(level=0).sum()
-                yield pd.DataFrame({"gram": found.index, "n": found.to_numpy()})
-    return texts.mapInPandas(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+            blocks = []
+            for row, text in zip(batch["row"].tolist(), batch["text"].tolist()):
+                if block is None or size >= BLOCK_SIZE:
+                    block, size = row, 0
+                size += len(text or "") + 1
+                blocks.append(block)
+            yield batch.assign(block=blocks)
+    return docs.mapInPandas(run, "row long, id long, text string, block long")
+
+
+def count_grams(texts: DataFrame, order: int, parts: int) -> DataFrame:
+    """How often each byte follows each context in the texts of a block.
+
+    One row for each block and part of the model, with its grams and their
+    counts as packed arrays. A block may have several such rows.
+    """
+    def packed(block: int, found: list) -> pd.DataFrame:
+        keys, counts = _summed(*zip(*found))
+        # Contexts that end in the same two bytes belong to the same part.
+        part = (mix(keys >> np.uint64(8) & np.uint64(0xFFFF)) % np.uint64(parts)).astype(np.int64)
+        by_part = np.argsort(part, kind="stable")
+        held, begin = np.unique(part[by_part], return_index=True)
+        return pd.DataFrame({"block": block, "part": held, **{
+            name: [_packed(x) for x in np.split(values[by_part], begin[1:])] for name, values in (("grams", keys), ("counts", counts))}})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, size, found = None, 0, []
+        for batch in batches:
+            for owner, rows in batch.groupby("block", sort=False)["text"]:
+                rows = rows.tolist()
+                for part in chunks(rows):
+                    if size >= BLOCK_SIZE:
+                        found = [_summed(*zip(*found))]
+                        size = len(found[0][0])
+                    # Half a block of distinct grams is all that a task keeps.
+                    if found and (owner != block or size >= BLOCK_SIZE // 2 and len(found) == 1):
+                        yield packed(block, found)
+                        size, found = 0, []
+                    block = owner
+                    data, begin = plain_bytes(rows[part], order)
+                    found.append(np.unique(grams(data, begin, order), return_counts=True))
+                    size += len(found[-1][0])
+        if found:
+            yield packed(block, found)
+    return texts.select("block", "text").mapInPandas(run, "block long, part long, grams binary, counts binary")
+
+
+def _pairs(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of each byte after one byte of context: 65,536 rows at most."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys, counts = _summed([x & np.uint64(0xFFFF) for x in _arrays(batch["grams"], np.uint64)], _arrays(batch["counts"], np.int64))
+            yield pd.DataFrame({"pair": keys.view(np.int64), "n": counts})
+    pairs, counts = _gathered(counted.mapInPandas(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
+    return pairs.view(np.uint64), counts
+
+
+def gram_prices(blocks: DataFrame, training: DataFrame, order: int = ORDER) -> DataFrame:
+    """The log10 probability of each distinct gram of each block, as packed arrays."""
+    size = sum(x.select(F.sum(F.octet_length("text"))).first()[0] or 0 for x in (blocks, training))
+    # With less than two bytes of context there is little to divide.
+    parts = max(LEAST_PARTS, size // PART_SIZE) if order > 1 else 1
+    counted = stored(count_grams(training.withColumn("block", F.lit(0)), order, parts), "grams")
+    pairs = blocks.sparkSession.sparkContext.broadcast(_pairs(counted) if order > 1 else None)
+
+    def price(wanted: pd.DataFrame, seen: pd.DataFrame) -> pd.DataFrame:
+        model = PartialMatching(*_summed(_arrays(seen["grams"], np.uint64), _arrays(seen["counts"], np.int64)), order, pairs.value)
+        return pd.DataFrame({"block": wanted["block"], "grams": wanted["grams"], "prices": [
+            _packed(model.log10(keys)) for keys in _arrays(wanted["grams"], np.uint64)]})
+
+    return count_grams(blocks, order, parts).drop("counts").groupBy("part").cogroup(counted.groupBy("part")).applyInPandas(
+        price, "block long, grams binary, prices binary")
 
 
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -180,16 +281,6 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """The counts from which each task builds the context model of all texts.
-
-    The driver gathers one row per distinct context and byte. Their number
-    follows the variety of the texts, and grows far slower than their length.
-    """
-    grams_seen, counts = _gathered(count_grams(texts, order))
-    return grams_seen.view(np.uint64), counts
-
-
 def _gathered(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Two long columns as arrays, ordered by the first; tasks pack them to spare the driver row objects."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -227,37 +318,38 @@ def scored_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id
     """
     spark = docs.sparkSession
     training = training.select(F.col(text_col).alias("text"))
-    counts = spark.sparkContext.broadcast(train(training, order))
     words = stored(count_words(training), "words")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = spark.sparkContext.broadcast(_common(words, common_words))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = PartialMatching(*counts.value, order)
+    def score(batch: pd.DataFrame, priced: pd.DataFrame) -> pd.DataFrame:
+        place_of = Lookup(np.concatenate([np.zeros(0, np.uint64), *_arrays(priced["grams"], np.uint64)]))
+        prices = np.concatenate([np.zeros(0), *_arrays(priced["prices"], np.float64)])
         names, logs = common.value[0], np.append(np.log10(common.value[1] + 1), 0.0)
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for part in chunks(texts):
-                size = part.stop - part.start
-                data, begin = plain_bytes(texts[part], order)
-                score = np.add.reduceat(model.log10(grams(data, begin, order)), begin - order * np.arange(1, size + 1))
-                tokens, text = _tokens(texts[part])
-                kinds_here, at = np.unique(tokens, return_inverse=True)
-                place = np.searchsorted(names, kinds_here)
-                found = np.append(names, 0)[place] == kinds_here
-                found &= place < len(names)
-                value, known = np.where(found, logs[place], 0.0)[at], found[at]
-                rare = np.flatnonzero(~known)
-                rare = rare[np.argsort(text[rare], kind="stable")]
-                yield pd.DataFrame({
-                    "row": batch["row"].iloc[part].to_numpy(), "id": batch["id"].iloc[part].to_numpy(), "score": score,
-                    "n_tokens": np.bincount(text, minlength=size), "known": np.bincount(text[known], minlength=size),
-                    "logs": np.bincount(text, value, minlength=size),
-                    "rare": np.split(tokens[rare], np.searchsorted(text[rare], np.arange(1, size)))})
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
-                       F.col(text_col).alias("text")).mapInPandas(
-        run, "row long, id long, score double, n_tokens long, known long, logs double, rare array<long>")
+        texts, out = batch["text"].tolist(), []
+        for part in chunks(texts):
+            size = part.stop - part.start
+            data, begin = plain_bytes(texts[part], order)
+            score = np.add.reduceat(prices[place_of.find(grams(data, begin, order))], begin - order * np.arange(1, size + 1))
+            tokens, text = _tokens(texts[part])
+            kinds_here, at = np.unique(tokens, return_inverse=True)
+            place = np.searchsorted(names, kinds_here)
+            found = np.append(names, 0)[place] == kinds_here
+            found &= place < len(names)
+            value, known = np.where(found, logs[place], 0.0)[at], found[at]
+            rare = np.flatnonzero(~known)
+            rare = rare[np.argsort(text[rare], kind="stable")]
+            out.append(pd.DataFrame({
+                "row": batch["row"].iloc[part].to_numpy(), "id": batch["id"].iloc[part].to_numpy(), "score": score,
+                "n_tokens": np.bincount(text, minlength=size), "known": np.bincount(text[known], minlength=size),
+                "logs": np.bincount(text, value, minlength=size),
+                "rare": np.split(tokens[rare], np.searchsorted(text[rare], np.arange(1, size)))}))
+        return pd.concat(out)
+
+    blocks = stored(in_blocks(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
+                                          F.col(text_col).alias("text"))), "blocks")
+    rows = blocks.groupBy("block").cogroup(gram_prices(blocks, training, order).groupBy("block")).applyInPandas(
+        score, "row long, id long, score double, n_tokens long, known long, logs double, rare array<long>")
     own = ["row", "id", "score", "n_tokens", "known", "logs"]
     # Words beyond the common ones get their counts by a join.
     rare = rows.select(*own, F.explode_outer("rare").alias("word")).join(words, "word", "left").groupBy(*own).agg(

@@ -287,6 +287,24 @@ def test_document_probabilities_match_the_definition(spark):
         assert r.score == pytest.approx(slow_log10(training, texts[r.doc_id] or "", 3))
 
 
+def test_document_probabilities_need_no_table_of_all_contexts(spark, monkeypatch):
+    gathered, gather = [], prediction._gathered
+
+    def watched(rows):
+        gathered.append(gather(rows))
+        return gathered[-1]
+
+    monkeypatch.setattr(prediction, "_gathered", watched)
+    # Random letters, so that nearly every byte brings a context of its own.
+    rng = random.Random(3)
+    training = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=20_000)) for _ in range(10)]
+    texts = [training[0][:300], "".join(rng.choices("abcdefgh", k=300))]
+    found = prediction.scored_documents(documents(spark, texts), documents(spark, training)).collect()
+    assert sum(len(keys) for keys, _ in gathered) < 1000
+    for r in found:
+        assert r.score == pytest.approx(slow_log10(training, texts[r.doc_id], 5))
+
+
 def test_trained_models_on_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang")
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
