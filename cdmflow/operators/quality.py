@@ -190,13 +190,14 @@ def validate_source_records(records: dict[str, DataFrame], concept: DataFrame) -
 
 def data_quality_warnings(person: DataFrame, observation_period: DataFrame, visit_occurrence: DataFrame,
                           death: DataFrame, measurement: DataFrame, constraints: DataFrame,
-                          links: DataFrame) -> DataFrame:
+                          links: DataFrame, days_after_death: int = 0) -> DataFrame:
     """Warnings over the built CDM and its checks: one row per failed rule.
 
     Rules: persons without a standard gender; persons born in the future or
     more than 130 years before their observation starts; visits ending
-    before they start; deaths before birth; visits after death; measurement
-    values below zero; and every failed constraint or link check.
+    before they start; deaths before birth; visits starting more than
+    ``days_after_death`` days after death; measurement values below zero; and
+    every failed constraint or link check.
     """
     spark = person.sparkSession
     born = person.select("person_id", "year_of_birth")
@@ -213,9 +214,9 @@ def data_quality_warnings(person: DataFrame, observation_period: DataFrame, visi
          visit_occurrence.filter(F.col("visit_end_date") < F.col("visit_start_date")).select("person_id")),
         (5, "death recorded before birth",
          death.join(born, "person_id").filter(F.year("death_date") < F.col("year_of_birth")).select("person_id")),
-        (6, "visit starting more than 60 days after death",
+        (6, f"visit starting more than {days_after_death} days after death",
          visit_occurrence.join(death.groupBy("person_id").agg(F.min("death_date").alias("__died")), "person_id")
-         .filter(F.datediff("visit_start_date", "__died") > 60).select("person_id")),
+         .filter(F.datediff("visit_start_date", "__died") > days_after_death).select("person_id")),
         (7, "measurement value below zero",
          measurement.filter(F.col("value_as_number") < 0).select("person_id")),
     ]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdmflow import jobs
-from cdmflow.operators import facts, model, profile
+from cdmflow.operators import facts, model, profile, quality
 from compare import duck
 
 
@@ -84,6 +84,21 @@ def test_warnings_only_list_failed_rules(spark, small_dir):
     assert by_rule.get(1, 0) == missing_gender
 
 
+def test_visits_soon_after_death_raise_a_warning(spark):
+    died = dt.date(2020, 5, 1)
+    visits = spark.createDataFrame([(1, died + dt.timedelta(days=n), died + dt.timedelta(days=n)) for n in (-1, 0, 1, 60, 61)],
+                                   "person_id long, visit_start_date date, visit_end_date date")
+    tables = (spark.createDataFrame([(1, 1950, 8507)], "person_id long, year_of_birth int, gender_concept_id int"),
+              spark.createDataFrame([], "person_id long, observation_period_start_date date, observation_period_end_date date"),
+              visits, spark.createDataFrame([(1, died)], "person_id long, death_date date"),
+              spark.createDataFrame([], "person_id long, value_as_number double"),
+              spark.createDataFrame([], "table_name string, column_name string, rule string, violations long, passed boolean"),
+              spark.createDataFrame([], "table_name string, column_name string, referenced_table string, orphan_rows long"))
+    for options, expected in (({}, 3), ({"days_after_death": 60}, 1)):
+        found = quality.data_quality_warnings(*tables, **options).collect()
+        assert [(w.rule_id, w.record_count) for w in found] == [(6, expected)]
+
+
 def test_mortality_model_learns_a_planted_signal(spark):
     # Made-up persons: everyone born before 1940 dies within a year of their last visit.
     rnd = random.Random(9)
