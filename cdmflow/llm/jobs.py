@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdmflow.llm import language, mixing, neighbours, packing, prediction, quality, similar_sets, templates, toxicity, warc
+from cdmflow.llm import (alignment, clusters, language, mixing, neighbours, packing, prediction, quality, signatures, similar_sets,
+                         templates, toxicity, warc)
 from cdmflow.llm.tables import table
 from cdmflow.session import fresh_path
 
@@ -81,3 +82,18 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each benchmark item that a document holds, reworded or not."""
     return templates.benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers overlap in each document."""
+    return alignment.aligned_tokens(table(spark, folder, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors around 40 centroids, after five rounds."""
+    return clusters.clustered(table(spark, folder, "embeddings"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and which one of it to keep."""
+    return signatures.near_copies(table(spark, folder, "documents"))

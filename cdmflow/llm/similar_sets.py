@@ -10,15 +10,13 @@ documents that share a shingle:
 2. The rest are indexed by the rarest shingles of each set, just enough that
    linked sets meet in one index list. Lists are read in blocks of similar set
    size, and entries whose positions rule out enough overlap are skipped.
-3. In each list one set, the leader, is compared with the others. Sets linked
-   to a leader take over its group, so they need no comparison among
-   themselves; only pairs across groups are left, and known overlaps with a
-   leader rule out many of those.
+3. The position of an entry in its set tells how much the two can still share, so
+   most entries of a list are skipped. Sets that are highly similar to a list's
+   leader take over its answers; see ``families``.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,38 +24,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdmflow.llm.tables import components, stored
-from cdmflow.llm.words import chunks, constants, mix, shingles, split_words
+from cdmflow.llm.families import families, index_entries
+from cdmflow.llm.tables import stored
+from cdmflow.llm.words import chunks, distinct_shingles, set_names
 
 WIDTH = 5
 PERCENT = 75
-# Text per key range of the first pass, and the most ranges it is dealt to.
-RANGE_BYTES = 48_000_000
-MOST_RANGES = 32_768
+# Text per key range of the first pass; a task holds one range at a time.
+RANGE_BYTES = 10_000_000
 
-_COUNTS = "id long, set long, size int, sampled int, shared int"
-_DEALT = "range int, keys binary, owners binary, sets binary, ids binary, sizes binary, sampled binary, shared binary"
-
-
-def _distinct_shingles(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each text, in text order, and the text of each."""
-    hashes, text = shingles(split_words(texts), width)
-    # Equal shingles of one text get equal keys, those of two texts don't.
-    keys = hashes + mix(text.astype(np.uint64))
-    order = np.argsort(keys)
-    new = np.append(True, np.diff(keys[order]) != 0)[:len(keys)]
-    keep = np.zeros(len(keys), bool)
-    keep[order[new]] = True
-    return hashes[keep], text[keep]
-
-
-def _set_names(hashes: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit name for each text's set (0 if empty), and the set's size."""
-    sizes = np.bincount(text, minlength=n)
-    sums = np.append(np.uint64(0), np.cumsum(mix(hashes ^ constants(1, seed=3)[0]), dtype=np.uint64))
-    ends = np.cumsum(sizes)
-    names = mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)) | np.uint64(1)
-    return np.where(sizes > 0, names, np.uint64(0)), sizes
+_COUNTS = "id long, text_key long, set long, size int, sampled int, shared int"
+_DEALT = ("range int, keys binary, owners binary, sets binary, ids binary, text_keys binary, sizes binary, sampled binary, "
+          "shared binary")
 
 
 def _deal(width: int, ranges: int):
@@ -65,10 +43,10 @@ def _deal(width: int, ranges: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
-            ids = batch["id"].astype("Int64")
+            ids, text_keys = batch["id"].astype("Int64"), batch["text_key"].to_numpy(np.int64)
             for part in chunks(texts):
-                hashes, text = _distinct_shingles(texts[part], width)
-                sets, sizes = _set_names(hashes, text, part.stop - part.start)
+                hashes, text = distinct_shingles(texts[part], width)
+                sets, sizes = set_names(hashes, text, part.stop - part.start)
                 half = hashes & np.uint64(1) == 0
                 hashes, text = hashes[half], text[half]
                 sampled = np.bincount(text, minlength=len(sets))
@@ -95,13 +73,14 @@ def _deal(width: int, ranges: int):
                     names = np.where(have > 0, sets[np.maximum(have, 1) - 1], np.uint64(0))
                     rows.append((int(r), (hashes[at] >> np.uint64(32)).astype(np.uint32).tobytes(),
                                  index.astype(np.uint32 if len(have) > 65_535 else np.uint16).tobytes(),
-                                 names.tobytes(), None, None, None, None))
+                                 names.tobytes(), None, None, None, None, None))
                 known = ids[part].notna().to_numpy()
                 summary = np.where(known, ids[part].fillna(0), 0).astype(np.int64)
                 rows.append((int(sets[0] % np.uint64(ranges)), None, known.tobytes(), sets.tobytes(), summary.tobytes(),
-                             sizes.astype(np.int32).tobytes(), sampled.astype(np.int32).tobytes(),
+                             text_keys[part].tobytes(), sizes.astype(np.int32).tobytes(), sampled.astype(np.int32).tobytes(),
                              shared.astype(np.int32).tobytes()))
-                yield pd.DataFrame(rows, columns=["range", "keys", "owners", "sets", "ids", "sizes", "sampled", "shared"])
+                yield pd.DataFrame(rows, columns=["range", "keys", "owners", "sets", "ids", "text_keys", "sizes", "sampled",
+                                                  "shared"])
     return run
 
 
@@ -114,7 +93,8 @@ def _count_shared(rows: pd.DataFrame) -> pd.DataFrame:
             known = np.frombuffer(r.owners, bool)
             ids = pd.array(np.frombuffer(r.ids, np.int64), "Int64")
             ids[~known] = pd.NA
-            found.append(pd.DataFrame({"id": ids, "set": sets.view(np.int64), "size": np.frombuffer(r.sizes, np.int32),
+            found.append(pd.DataFrame({"id": ids, "text_key": np.frombuffer(r.text_keys, np.int64),
+                                       "set": sets.view(np.int64), "size": np.frombuffer(r.sizes, np.int32),
                                        "sampled": np.frombuffer(r.sampled, np.int32),
                                        "shared": np.frombuffer(r.shared, np.int32)}))
         else:
@@ -122,15 +102,17 @@ def _count_shared(rows: pd.DataFrame) -> pd.DataFrame:
             owners.append(sets[np.frombuffer(r.owners, np.uint32 if len(sets) > 65_535 else np.uint16)])
     if keys:
         key, owner = np.concatenate(keys), np.concatenate(owners)
+        del keys, owners
         order = np.argsort(key)
         key, owner = key[order], owner[order]
         begin = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        size = np.diff(np.append(begin, len(key)))
+        del key, order
         # Different owners in a run, or one entry that stood for several sets.
-        several = (np.maximum.reduceat(owner, begin) != np.minimum.reduceat(owner, begin)) | (
-            np.minimum.reduceat(owner, begin) == 0)
-        met = np.repeat(several, np.diff(np.append(begin, len(key)))) & (owner != 0)
+        least = np.minimum.reduceat(owner, begin)
+        met = np.repeat((np.maximum.reduceat(owner, begin) != least) | (least == 0), size) & (owner != 0)
         sets, shared = np.unique(owner[met], return_counts=True)
-        found.append(pd.DataFrame({"id": pd.array([pd.NA] * len(sets), "Int64"), "set": sets.view(np.int64),
+        found.append(pd.DataFrame({"id": pd.array([pd.NA] * len(sets), "Int64"), "text_key": 0, "set": sets.view(np.int64),
                                    "size": np.int32(-1), "sampled": np.int32(0), "shared": shared.astype(np.int32)}))
     return pd.concat(found, ignore_index=True)
 
@@ -141,8 +123,8 @@ def _sets(width: int):
         for batch in batches:
             texts, wanted = batch["text"].tolist(), batch["set"].to_numpy(np.int64)
             for part in chunks(texts):
-                hashes, text = _distinct_shingles(texts[part], width)
-                names, sizes = _set_names(hashes, text, part.stop - part.start)
+                hashes, text = distinct_shingles(texts[part], width)
+                names, sizes = set_names(hashes, text, part.stop - part.start)
                 lists = np.split(hashes.view(np.int64), np.cumsum(sizes)[:-1])
                 good = np.flatnonzero(names.view(np.int64) == wanted[part])
                 if not len(good):
@@ -157,103 +139,12 @@ def _at_least(size, percent: int):
     return F.ceil(size * percent / 100)
 
 
-def _index(sets: DataFrame, percent: int) -> DataFrame:
-    """Index lists: each set's rarest shingles, with their position in the set.
-
-    Shingles are ordered by the number of sets that have them. Linked sets
-    share one of the first ``size - least overlap + 1``. Shingles of only one
-    set come first and can't match, so they take positions but no entries.
-    """
-    entries = sets.select("set", "size", F.explode("shingles").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    ordered = (entries.join(shared, "shingle").groupBy("set", "size")
-               .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("known")))
-    alone = F.col("size") - F.size("known")
-    wanted = (F.col("size") - _at_least(F.col("size"), percent) + 1 - alone).cast("int")
-    return (ordered.withColumn("alone", alone).withColumn("wanted", wanted).where("wanted > 0")
-            .select("set", "size", "alone", F.posexplode(F.slice("known", F.lit(1), F.col("wanted"))).alias("at", "entry"))
-            .select("set", "size", F.col("entry.shingle").alias("shingle"), (F.col("at") + F.col("alone")).alias("at"),
-                    # Sets whose sizes allow a link are in the same or the next block.
-                    F.floor(F.log("size") / F.log(F.lit(100 / percent))).cast("int").alias("block")))
-
-
-def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share an index list and whose positions allow a link.
-
-    What linked sets share begins early enough in both that the rests can hold
-    the whole overlap. Up to the last such entry the overlap is known exactly;
-    after it, it is at most what is left of the shorter rest.
-    """
-    need = F.ceil((F.col("l.size") + F.col("r.size")) * percent / (100 + percent))
-    rest = F.least(F.col("l.size") - F.col("l.at"), F.col("r.size") - F.col("r.at"))
-    met = left.alias("l").join(right.alias("r"), (F.col("l.shingle") == F.col("r.shingle"))
-                               & F.col("r.block").between(F.col("l.block") - 1, F.col("l.block") + 1)
-                               & (F.col("l.set") != F.col("r.set")) & (F.col("l.group") != F.col("r.group"))
-                               & (rest >= need))
-    return (met.groupBy(F.col("l.set").alias("a"), F.col("r.set").alias("b"), F.col("l.size").alias("size_a"),
-                        F.col("r.size").alias("size_b"), need.alias("need"))
-            .agg(F.count("*").alias("n"), F.max("l.at").alias("at_a"), F.max("r.at").alias("at_b"))
-            .where("n + least(size_a - at_a, size_b - at_b) - 1 >= need")
-            .select("a", "b", "size_a", "size_b", "need"))
-
-
-def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The exact overlap of each pair."""
-    a = sets.select(F.col("set").alias("a"), F.col("shingles").alias("of_a"))
-    b = sets.select(F.col("set").alias("b"), F.col("shingles").alias("of_b"))
-    return pairs.join(a, "a").join(b, "b").select(
-        "a", "b", "size_a", "size_b", "need", F.size(F.array_intersect("of_a", "of_b")).alias("overlap"))
-
-
-def _groups(sets: DataFrame, index: DataFrame, percent: int) -> DataFrame:
-    """Each linked set with the smallest set name of its group: ``node``, ``root``."""
-    spark = sets.sparkSession
-    tested = spark.createDataFrame([], "a long, b long, size_a int, size_b int, need long, overlap int")
-    groups = spark.createDataFrame([], "node long, root long")
-    before = float("inf")
-    for turn in itertools.count():
-        grouped = index.join(groups.withColumnRenamed("node", "set"), "set", "left").select(
-            *index.columns, F.coalesce("root", "set").alias("group"))
-        # Only lists that hold several groups can still bring a link.
-        lists = grouped.groupBy("shingle", "group").agg(
-            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("set", F.lit(turn)), "set")).alias("first"))
-        lists = lists.groupBy("shingle").agg(
-            F.count("*").alias("groups"), F.sum("n").alias("n"), F.min("first").alias("first"),
-            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).where("groups > 1")
-        lists = stored(lists.select("shingle", "n", "pairs", F.col("first.set").alias("leader")), "lists")
-        left = lists.agg(F.sum("n").alias("n"), F.sum("pairs").alias("pairs")).first()
-        if not left.n:
-            break
-        open_lists = stored(grouped.join(lists.select("shingle", "leader"), "shingle"), "open")
-        # Leaders pay as long as each round settles half of the pairs that were open.
-        last = left.pairs <= 2 * left.n or left.pairs > before / 2
-        before = left.pairs
-        if last:
-            pairs = _candidates(open_lists, open_lists, percent).where("a < b")
-        else:
-            pairs = _candidates(open_lists.where("set = leader"), open_lists, percent)
-        pairs = pairs.join(tested.select("a", "b").unionByName(tested.select(F.col("b").alias("a"), F.col("a").alias("b"))),
-                           ["a", "b"], "left_anti")
-        if last:
-            pairs = _not_ruled_out(pairs, tested)
-        tested = stored(tested.unionByName(_overlaps(pairs, sets)), "tested")
-        groups = components(tested.where("overlap >= need").select("a", "b"))
-        if last:
-            break
-    return groups
-
-
-def _not_ruled_out(pairs: DataFrame, tested: DataFrame) -> DataFrame:
-    """Drops pairs (a, b) that a's overlap with a leader, and the leader's with b, rule out.
-
-    What ``a`` shares with ``b`` is at most what the leader shares with ``b``,
-    plus what ``a`` has beyond the leader.
-    """
-    near = (tested.where("overlap >= need").groupBy(F.col("b").alias("a"))
-            .agg(F.max(F.struct(F.col("overlap"), F.col("a").alias("leader"))).alias("best")))
-    known = tested.select(F.col("a").alias("leader"), "b", F.col("overlap").alias("leader_b"))
-    return (pairs.join(near, "a", "left").withColumn("leader", F.col("best.leader")).join(known, ["leader", "b"], "left")
-            .where("coalesce(leader_b + size_a - best.overlap >= need, true)").select(*pairs.columns))
+def _postings(sets: DataFrame) -> DataFrame:
+    """The shingles that several sets have: ``set``, ``size``, ``list`` (the shingle) and ``sets``, their number."""
+    entries = sets.select("set", "size", F.explode("shingles").alias("list"))
+    several = entries.groupBy("list").agg(F.count("*").alias("sets")).where("sets > 1")
+    none = F.lit(0).cast("long")
+    return entries.join(several, "list").select(none.alias("cover"), none.alias("family"), "set", "size", "list", "sets")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -263,26 +154,29 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     A text's set holds its distinct runs of ``width`` words (A-Z in lower
     case, split at white space); a shorter text has one run. Documents link
     when ``100 * intersection >= percent * union``. ``component_id`` is the
-    smallest id that links lead to. Null and empty texts have an empty set and
-    link with nothing, so they keep their own id. Repeated rows and repeated
-    ids each give a row; a null id stays null unless a link leads to another.
+    smallest id that links lead to, also through rows without id. Null and empty
+    texts have an empty set and link with nothing, so they keep their own id.
+    Repeated rows and repeated ids each give a row. A row without id gets the
+    smallest id of its group, or null if there is none.
     Other columns are ignored. Sets are told apart by 64-bit hashes.
     """
-    own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    own = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     volume = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = min(MOST_RANGES, 1 + volume // RANGE_BYTES)
+    ranges = 1 + volume // RANGE_BYTES
     counts = stored(own.mapInPandas(_deal(width, ranges), _DEALT).groupBy("range")
                     .applyInPandas(_count_shared, _COUNTS), "shared")
     documents = counts.where("size >= 0")
     names = (counts.where("set <> 0").groupBy("set")
-             .agg(F.min("id").alias("id"), F.max("size").alias("size"), F.max("sampled").alias("sampled"),
-                  F.sum("shared").alias("shared")))
+             .agg(F.min("id").alias("id"), F.min(F.when(F.col("size") >= 0, F.col("text_key"))).alias("text_key"),
+                  F.max("size").alias("size"), F.max("sampled").alias("sampled"), F.sum("shared").alias("shared")))
     names = stored(names, "sets")
-    likely = names.where((F.col("sampled") - F.col("shared") <= F.col("size") - _at_least(F.col("size"), percent))
-                         & F.col("id").isNotNull())
-    sets = stored(own.join(likely.select("id", "set"), "id").select("set", "text")
-                  .mapInPandas(_sets(width), "set long, size int, shingles array<long>").dropDuplicates(["set"]), "shingles")
-    groups = _groups(sets, stored(_index(sets, percent), "index"), percent)
+    likely = names.where(F.col("sampled") - F.col("shared") <= F.col("size") - _at_least(F.col("size"), percent))
+    sets = stored(own.join(likely.select("text_key", "set"), "text_key").dropDuplicates(["set"]).select("set", "text")
+                  .mapInPandas(_sets(width), "set long, size int, shingles array<long>"), "shingles")
+    postings = stored(_postings(sets), "postings")
+    lists = stored(index_entries(postings, _at_least(F.first("size"), percent)), "lists")
+    weights = postings.groupBy("set").agg(F.sum("sets").alias("weight"))
+    groups = families(sets.join(weights, "set"), lists, percent)
     named = names.select("set", F.col("id").alias("least")).join(groups.withColumnRenamed("node", "set"), "set", "left")
     least = named.where("root is not null").groupBy("root").agg(F.min("least").alias("of_group"))
     named = named.join(least, "root", "left").select("set", F.coalesce("of_group", "least").alias("component_id"))

@@ -140,3 +140,24 @@ def run_hashes(hashes: np.ndarray, at: np.ndarray, counts: np.ndarray, width: in
             part[short & (k >= counts)] = k
         total += part
     return mix(total)
+
+
+def distinct_shingles(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each text, in text order, and the text of each."""
+    hashes, text = shingles(split_words(texts), width)
+    # Equal shingles of one text get equal keys, those of two texts don't.
+    keys = hashes + mix(text.astype(np.uint64))
+    order = np.argsort(keys)
+    new = np.append(True, np.diff(keys[order]) != 0)[:len(keys)]
+    keep = np.zeros(len(keys), bool)
+    keep[order[new]] = True
+    return hashes[keep], text[keep]
+
+
+def set_names(hashes: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit name for each text's set (0 if empty), and the set's size."""
+    sizes = np.bincount(text, minlength=n)
+    sums = np.append(np.uint64(0), np.cumsum(mix(hashes ^ constants(1, seed=3)[0]), dtype=np.uint64))
+    ends = np.cumsum(sizes)
+    names = mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)) | np.uint64(1)
+    return np.where(sizes > 0, names, np.uint64(0)), sizes
