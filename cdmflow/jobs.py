@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from cdmflow.functions.columns import calendar_date, parse_decimal_text
-from cdmflow.operators import analytics, closure, intervals, model, profile, quality, visits, vocabulary
+from cdmflow.operators import analytics, closure, cohorts, intervals, model, profile, quality, visits, vocabulary
 from cdmflow.plans import conform
 from cdmflow.plans.build import CDM_TABLES
 from cdmflow.plans.build import CdmBuild
@@ -173,6 +173,11 @@ drug_era = _stored("drug_era", [
     "drug_exposure_count", "gap_days"])
 
 
+dose_era = _stored("dose_era", [
+    "dose_era_id", "person_id", "drug_concept_id", "unit_concept_id", "dose_value", "dose_era_start_date", "dose_era_end_date"])
+cost = _stored("cost", ["cost_id", "cost_event_id", "cost_domain_id", "cost_type_concept_id", "total_cost"])
+
+
 def merge_intervals(spark: SparkSession, records_dir: str) -> DataFrame:
     """Prescription spans per (patient, code) merged across gaps of up to 30 days."""
     meds = _records(spark, records_dir, "medications").select(
@@ -248,6 +253,28 @@ def concept_cohort(spark: SparkSession, records_dir: str) -> DataFrame:
     return b.target.read(spark, "cohort", b.target_schema)
 
 
+def condition_incidence(spark: SparkSession, records_dir: str) -> DataFrame:
+    """New cases, time at risk and incidence rate per condition concept and age group."""
+    b = cdm_build(spark, records_dir)
+    return cohorts.condition_incidence(b.table("person"), b.table("observation_period"), b.table("condition_occurrence"))
+
+
+def treatment_pathways(spark: SparkSession, records_dir: str) -> DataFrame:
+    """How the persons of the broadest condition's cohort move from one drug to the next."""
+    return cohorts.treatment_pathways(concept_cohort(spark, records_dir), cdm_build(spark, records_dir).table("drug_era"))
+
+
+def cohort_characterization(spark: SparkSession, records_dir: str) -> DataFrame:
+    """The cohorts of the two broadest condition concepts compared at entry."""
+    b = cdm_build(spark, records_dir)
+    ancestor, conditions = b.source("concept_ancestor"), b.table("condition_occurrence")
+    chosen = [r["ancestor_concept_id"] for r in analytics.broadest_condition_concept(b.source("concept"), ancestor, 2).collect()]
+    both = [analytics.concept_cohort(ancestor, b.table("observation_period"), conditions, n, concept) for n, concept in enumerate(chosen, 1)]
+    none = spark.createDataFrame([], "cohort_definition_id bigint, subject_id bigint, cohort_start_date date, cohort_end_date date")
+    target, comparator = [*both, none, none][:2]
+    return cohorts.cohort_characterization(target, comparator, b.table("person"), conditions, b.table("drug_era"))
+
+
 def visit_counts_by_month(spark: SparkSession, records_dir: str) -> DataFrame:
     """Visits, persons and mean length of stay per visit concept and month."""
     return analytics.visit_counts_by_month(cdm_build(spark, records_dir).table("visit_occurrence"))

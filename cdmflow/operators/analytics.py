@@ -180,13 +180,13 @@ def concept_cohort(concept_ancestor: DataFrame, observation_period: DataFrame, c
                     F.coalesce("__end", "cohort_start_date").alias("cohort_end_date")))
 
 
-def broadest_condition_concept(concept: DataFrame, concept_ancestor: DataFrame) -> DataFrame:
-    """The condition concept with the most descendants (ties: smallest id), one row."""
+def broadest_condition_concept(concept: DataFrame, concept_ancestor: DataFrame, n: int = 1) -> DataFrame:
+    """The ``n`` condition concepts with the most descendants (ties: smallest id), one row each."""
     conditions = concept.filter(F.col("domain_id") == "Condition").select(F.col("concept_id").alias("__cid"))
     counts = (concept_ancestor.filter(F.col("ancestor_concept_id") != F.col("descendant_concept_id"))
               .join(conditions, F.col("ancestor_concept_id") == F.col("__cid"), "left_semi")
               .groupBy("ancestor_concept_id").agg(F.count(F.lit(1)).alias("descendants")))
-    return counts.orderBy(F.desc("descendants"), F.asc("ancestor_concept_id")).limit(1)
+    return counts.orderBy(F.desc("descendants"), F.asc("ancestor_concept_id")).limit(n)
 
 
 def visit_counts_by_month(visit_occurrence: DataFrame) -> DataFrame:

@@ -85,3 +85,25 @@ def drug_era(sub_exposures: DataFrame, gap_days: int = DRUG_ERA_GAP_DAYS, as_wri
         (length - F.col("__days_exposed")).cast("bigint").alias("gap_days"))
     order = [F.col(c).asc_nulls_last() for c in ("person_id", "drug_concept_id", "drug_era_start_date")]
     return dense_ids(eras, "drug_era_id", order)
+
+
+def dose_era(drug_exposure: DataFrame, drug_strength: DataFrame, gap_days: int = DRUG_ERA_GAP_DAYS) -> DataFrame:
+    """Spans in which a person takes one dose of an ingredient, across gaps of up to ``gap_days``.
+
+    Only strengths that are valid and given as an amount with a unit count:
+    exposures hold no quantity, so a concentration gives no dose. Eras of
+    different doses of an ingredient may overlap.
+    """
+    strengths = drug_strength.filter(
+        F.col("invalid_reason").isNull() & F.col("amount_value").isNotNull() & F.col("amount_unit_concept_id").isNotNull()).select(
+        F.col("drug_concept_id").alias("__drug"), "ingredient_concept_id", F.col("amount_unit_concept_id").alias("unit_concept_id"),
+        F.col("amount_value").alias("dose_value"))
+    exposures = drug_exposure.filter((F.col("drug_concept_id") != 0) & (F.col("days_supply") >= 0)).select(
+        "person_id", "drug_concept_id", "drug_exposure_start_date", "drug_exposure_end_date")
+    doses = exposures.join(strengths, F.col("drug_concept_id") == F.col("__drug")).drop("drug_concept_id", "__drug")
+    keys = ["person_id", "ingredient_concept_id", "unit_concept_id", "dose_value"]
+    spans = merge_intervals(doses, keys, "drug_exposure_start_date", "drug_exposure_end_date", gap_days,
+                            "dose_era_start_date", "dose_era_end_date", None)
+    rows = spans.withColumnRenamed("ingredient_concept_id", "drug_concept_id")
+    order = [F.col(c).asc_nulls_last() for c in ("person_id", "drug_concept_id", "unit_concept_id", "dose_value", "dose_era_start_date")]
+    return dense_ids(rows, "dose_era_id", order)

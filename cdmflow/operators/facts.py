@@ -12,10 +12,10 @@ standard targets gives two facts); nothing is deduplicated silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdmflow.functions.columns import calendar_date, parse_decimal_text, typed_null
+from cdmflow.functions.columns import at_midnight, calendar_date, parse_decimal_text, typed_null
 from cdmflow.operators.ids import dense_ids
 from cdmflow.operators.vocabulary import (lookup_concept, map_codes, source_concepts,
                                           standard_targets)
@@ -83,9 +83,13 @@ def condition_occurrence(staged: DataFrame, standard_map: DataFrame, source_map:
         "person_id",
         F.col("target_concept_id").alias("condition_concept_id"),
         F.col("start").alias("condition_start_date"),
+        at_midnight("start").alias("condition_start_datetime"),
         F.col("stop").alias("condition_end_date"),
+        at_midnight("stop").alias("condition_end_datetime"),
         F.lit(CONDITION_TYPE_CONCEPT).alias("condition_type_concept_id"),
         F.lit(0).alias("condition_status_concept_id"),
+        typed_null("string").alias("stop_reason"),
+        typed_null("string").alias("condition_status_source_value"),
         typed_null("bigint").alias("provider_id"),
         F.col("visit_occurrence_id_new").alias("visit_occurrence_id"),
         (F.col("visit_occurrence_id_new") + VISIT_DETAIL_ID_OFFSET).alias("visit_detail_id"),
@@ -114,7 +118,9 @@ def _drug_rows(events: DataFrame, vocabulary: str, standard_map: DataFrame, sour
         "person_id",
         F.col("target_concept_id").alias("drug_concept_id"),
         start_date.alias("drug_exposure_start_date"),
+        F.col(start).cast("timestamp_ntz").alias("drug_exposure_start_datetime"),
         end_date.alias("drug_exposure_end_date"),
+        F.coalesce(F.col(stop or start), F.col(start)).cast("timestamp_ntz").alias("drug_exposure_end_datetime"),
         verbatim.alias("verbatim_end_date"),
         F.lit(DRUG_TYPE_CONCEPT).alias("drug_type_concept_id"),
         supply.cast("int").alias("days_supply"),
@@ -188,13 +194,19 @@ def device_exposure(devices: DataFrame, standard_map: DataFrame, source_map: Dat
 
 
 MEASUREMENT_COLUMNS = [
-    "person_id", "measurement_concept_id", "measurement_date", "measurement_type_concept_id",
+    "person_id", "measurement_concept_id", "measurement_date", "measurement_datetime", "measurement_time", "measurement_type_concept_id",
     "operator_concept_id", "value_as_number", "value_as_concept_id", "unit_concept_id",
     "provider_id", "visit_occurrence_id", "visit_detail_id", "measurement_source_value",
     "measurement_source_concept_id", "unit_source_value", "value_source_value",
 ]
 
 
+def _time_of_day(moment: str) -> list[Column]:
+    """A measurement's moment, and its time as text."""
+    return [F.col(moment).cast("timestamp_ntz").alias("measurement_datetime"),
+            F.date_format(F.col(moment).cast("timestamp_ntz"), "HH:mm:ss").alias("measurement_time")]
+
+
 def measurement_from_procedures(procedures: DataFrame, standard_map: DataFrame, source_map: DataFrame,
                                 person_table: DataFrame, context: DataFrame) -> DataFrame:
     mapped = map_codes(procedures.select("patient", "encounter", "code", "start"), "code",
@@ -204,6 +216,7 @@ def measurement_from_procedures(procedures: DataFrame, standard_map: DataFrame,
         "person_id",
         F.col("target_concept_id").alias("measurement_concept_id"),
         calendar_date("start").alias("measurement_date"),
+        *_time_of_day("start"),
         F.lit(MEASUREMENT_TYPE_CONCEPT).alias("measurement_type_concept_id"),
         F.lit(0).alias("operator_concept_id"),
         typed_null("double").alias("value_as_number"),
@@ -236,6 +249,7 @@ def measurement_from_observations(observations: DataFrame, standard_map: DataFra
         "person_id",
         F.col("target_concept_id").alias("measurement_concept_id"),
         calendar_date("date").alias("measurement_date"),
+        *_time_of_day("date"),
         F.lit(MEASUREMENT_TYPE_CONCEPT).alias("measurement_type_concept_id"),
         F.lit(0).alias("operator_concept_id"),
         parse_decimal_text("value", as_written).alias("value_as_number"),
@@ -268,6 +282,7 @@ def _observation_branch(events: DataFrame, date_col: str, vocabulary: str, stand
         "person_id",
         F.col("target_concept_id").alias("observation_concept_id"),
         calendar_date("__date").alias("observation_date"),
+        F.col("__date").cast("timestamp_ntz").alias("observation_datetime"),
         F.lit(OBSERVATION_TYPE_CONCEPT).alias("observation_type_concept_id"),
         typed_null("double").alias("value_as_number"),
         typed_null("string").alias("value_as_string"),

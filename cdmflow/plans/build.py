@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cdmflow.operators import eras, facts, people, visits, vocabulary
+from cdmflow.operators import costs, eras, facts, people, visits, vocabulary
 from cdmflow.sources.stores import PathStore, TableMissing
 
 RECORD_TABLES = ["patients", "providers", "encounters", "conditions", "medications",
@@ -48,14 +48,16 @@ class CdmBuild:
     output: day differences taken end-to-start (negative supplies, which
     then drop out of drug eras), 'urgentcare' contacts forming no emergency
     visit while 'urgent' visits get concept 0, and measurement values cast
-    without a guard (text fails the build).
+    without a guard (text fails the build). ``sources`` are input tables to use
+    instead of the store's, and ``given`` are output tables that are built already.
     """
 
     def __init__(self, spark: SparkSession, records, target, vocabulary_store=None,
                  records_schema: str | None = None, vocabulary_schema: str | None = None,
                  target_schema: str | None = None, death_code: str = facts.DEATH_CERTIFICATION_CODE,
                  release_date: _dt.date | None = None, vocabulary_version: str | None = None,
-                 as_written: bool = False):
+                 as_written: bool = False, sources: dict[str, DataFrame] | None = None,
+                 given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.records = records
         self.vocabulary_store = vocabulary_store or records
@@ -67,7 +69,8 @@ class CdmBuild:
         self.release_date = release_date
         self.vocabulary_version = vocabulary_version
         self.as_written = as_written
-        self._sources: dict[str, DataFrame | None] = {}
+        self._sources: dict[str, DataFrame | None] = dict(sources or {})
+        self._given = given or {}
         self.log: list[tuple[str, str, float]] = []
 
     # -- inputs -------------------------------------------------------------
@@ -93,6 +96,8 @@ class CdmBuild:
 
     def table(self, name: str) -> DataFrame:
         """The stored table ``name``, built and written first if absent."""
+        if name in self._given:
+            return self._given[name]
         if not self.has(name):
             began = time.monotonic()
             df = BUILDERS[name](self)
@@ -168,6 +173,10 @@ BUILDERS: dict[str, Callable[[CdmBuild], DataFrame]] = {
     "observation": lambda b: facts.observation(
         b.source("conditions"), b.source("observations"), _std(b), _src(b), b.table("person"),
         b.table("encounter_context"), b.optional_source("allergies")),
+    "dose_era": lambda b: eras.dose_era(b.table("drug_exposure"), b.source("drug_strength")),
+    "cost": lambda b: costs.visit_costs(
+        b.table("visit_occurrence"), b.table("final_visit_ids"), b.source("encounters"),
+        [(b.source("medications"), "totalcost"), (b.source("immunizations"), "base_cost"), (b.source("procedures"), "base_cost")]),
     "death": lambda b: facts.death(b.source("encounters"), _std(b), b.table("person"), b.death_code),
     "condition_era": lambda b: eras.condition_era(b.table("condition_occurrence")),
     "drug_sub_exposures": lambda b: eras.drug_sub_exposures(eras.ingredient_exposures(

@@ -56,6 +56,8 @@ VOCABULARY_DEFINITIONS = {
     "concept_synonym": "concept_id int!, concept_synonym_name str(1000)!, language_concept_id int!",
     "concept_ancestor": "ancestor_concept_id int!, descendant_concept_id int!, min_levels_of_separation int!, max_levels_of_separation int!",
     "source_to_concept_map": "source_code str(50)!, source_concept_id int!, source_vocabulary_id str(20)!, source_code_description str(255), target_concept_id int!, target_vocabulary_id str(20)!, valid_start_date date!, valid_end_date date!, invalid_reason str(1)",
+    "cohort": "cohort_definition_id int!, subject_id int!, cohort_start_date date!, cohort_end_date date!",
+    "cohort_definition": "cohort_definition_id int!, cohort_definition_name str(255)!, cohort_definition_description str, definition_type_concept_id int!, cohort_definition_syntax str, subject_concept_id int!, cohort_initiation_date date",
     "drug_strength": "drug_concept_id int!, ingredient_concept_id int!, amount_value decimal, amount_unit_concept_id int, numerator_value decimal, numerator_unit_concept_id int, denominator_value decimal, denominator_unit_concept_id int, box_size int, valid_start_date date!, valid_end_date date!, invalid_reason str(1)",
 }
 
@@ -160,3 +162,17 @@ def create_tables(spark, store, group: str, schema: str | None = None) -> list[s
         store.write(spark.createDataFrame([], struct_of(table)), table, schema, mode="ignore")
         created.append(table)
     return created
+
+
+KINDS = {"int": "integer", "bigint": "integer", "string": "text", "date": "date", "timestamp_ntz": "timestamp"}
+
+
+def table_columns(spark, store, schema: str | None = None):
+    """Every defined column of every table in a store, with the table's number of rows."""
+    rows, counts = [], []
+    for table in (t for group in GROUPS.values() for t in group):
+        if store.has_table(spark, table, schema):
+            rows += [(table, c.name.lower(), i, KINDS.get(c.data_type, "number"), not c.nullable) for i, c in enumerate(columns_of(table), 1)]
+            counts.append((table, store.read(spark, table, schema).count()))
+    found = spark.createDataFrame(rows, "table_name string, column_name string, column_position int, kind string, required boolean")
+    return found.join(spark.createDataFrame(counts, "table_name string, table_rows bigint"), "table_name")

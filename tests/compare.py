@@ -13,7 +13,7 @@ import pandas as pd
 RECORD_AND_VOCABULARY_TABLES = [
     "patients", "providers", "encounters", "conditions", "medications", "immunizations",
     "procedures", "observations", "concept", "concept_relationship", "concept_ancestor",
-    "source_to_concept_map",
+    "source_to_concept_map", "drug_strength",
 ]
 
 
