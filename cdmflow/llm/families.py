@@ -115,7 +115,7 @@ def families(sets: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
         found = stored(found.where("overlap >= need").select(F.col("leader").alias("a"), F.col("set").alias("b")), "links")
         if not found.isEmpty():
             links = links.unionByName(found)
-            groups = components(links)
+            groups = stored(components(links), "groups")
 
     while not lists.isEmpty():
         def grouped(rows: DataFrame) -> DataFrame:
@@ -176,9 +176,17 @@ def _beyond(members: DataFrame, percent: int) -> DataFrame:
     least = F.ceil((F.col("size") + smallest) * percent / (100 + percent)) - F.col("covered")
     sized = (members.withColumn("own", block).withColumn("block", F.explode(F.sequence(lowest, block)))
              .withColumn("wanted", F.greatest(least, F.lit(1))).where(F.col("wanted") <= F.size("elements")))
-    entries = sized.select("cover", F.xxhash64("cover", "block").alias("family"), "set", "group", "wanted",
-                           (F.col("own") == F.col("block")).alias("own"), F.explode("elements").alias("element"))
-    entries = entries.withColumn("list", F.xxhash64("family", "element")).drop("element")
-    several = entries.groupBy("list").agg(F.count("*").alias("sets"), F.min("group").alias("low"), F.max("group").alias("high"),
-                                          F.max("own").alias("own")).where("low <> high and own")
-    return index_entries(entries.join(several.select("list", "sets"), "list"), F.first("wanted"))
+    sized = sized.select("cover", F.xxhash64("cover", "block").alias("family"), "set", "group", "wanted",
+                         (F.col("own") == F.col("block")).alias("own"), "elements")
+
+    def shared(rows: DataFrame, elements) -> DataFrame:
+        entries = rows.select("cover", "family", "set", "group", "wanted", "own", F.explode(elements).alias("element"))
+        entries = entries.withColumn("list", F.xxhash64("family", "element")).drop("element")
+        several = entries.groupBy("list").agg(F.count("*").alias("sets"), F.min("group").alias("low"), F.max("group").alias("high"),
+                                              F.max("own").alias("own")).where("low <> high and own")
+        return entries.join(several.select("list", "sets"), "list")
+
+    # In any fixed order, partners share one of the elements before the last ``wanted - 1``; most sets share none of those.
+    first = F.slice(F.sort_array("elements"), F.lit(1), F.size("elements") - F.col("wanted").cast("int") + 1)
+    likely = shared(sized, first).select("family", "set").distinct()
+    return index_entries(shared(sized.join(likely, ["family", "set"], "left_semi"), F.col("elements")), F.first("wanted"))
