@@ -105,11 +105,11 @@ def _packed(pieces: list[tuple], length: int, pad: int) -> pd.DataFrame:
 
 def _pack(ranks: dict[bytes, int], length: int, window: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = tokenizer(ranks).encode_ordinary, len(ranks)
+        encode, end = tokenizer(ranks).encode_to_numpy, len(ranks)
         pieces, held = [], 0
         for batch in batches:
             for doc, text in zip(batch["id"].astype(object).where(batch["id"].notna(), None), batch["text"]):
-                tokens = np.array([*_encoded(encode, text or ""), end], np.int32)
+                tokens = np.concatenate([*_encoded(encode, text or ""), [end]]).astype(np.int32)
                 pieces += [(doc, at, tokens[at:at + length]) for at in range(0, len(tokens), length)]
                 held += len(tokens)
                 if held >= window:
@@ -126,16 +126,16 @@ def _in_parts(pieces: list[tuple], length: int, pad: int) -> Iterator[pd.DataFra
         yield packed.iloc[begin:begin + 512]
 
 
-def _encoded(encode, text: str) -> Iterator[int]:
+def _encoded(encode, text: str) -> Iterator[np.ndarray]:
     """Token ids of a text; very long texts are encoded in parts that end before white space."""
     begin = 0
     while len(text) - begin > 1_000_000:
         end = text.find(" ", begin + 1_000_000)
         if end < 0:
             break
-        yield from encode(text[begin:end])
+        yield encode(text[begin:end], disallowed_special=())
         begin = end
-    yield from encode(text[begin:] if begin else text)
+    yield encode(text[begin:] if begin else text, disallowed_special=())
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_dir: str | None = None,
