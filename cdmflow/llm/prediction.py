@@ -253,7 +253,8 @@ def gram_prices(blocks: DataFrame, training: DataFrame, order: int = ORDER) -> D
     def price(wanted: pd.DataFrame, seen: pd.DataFrame) -> pd.DataFrame:
         model = PartialMatching(*_summed(_arrays(seen["grams"], np.uint64), _arrays(seen["counts"], np.int64)), order, pairs.value)
         return pd.DataFrame({"block": wanted["block"], "grams": wanted["grams"], "prices": [
-            _packed(model.log10(keys)) for keys in _arrays(wanted["grams"], np.uint64)]})
+            # Single precision: the other half of the bytes is zero and takes no room.
+            _packed(model.log10(keys).astype(np.float32).astype(np.float64)) for keys in _arrays(wanted["grams"], np.uint64)]})
 
     return count_grams(blocks, order, parts).drop("counts").groupBy("part").cogroup(counted.groupBy("part")).applyInPandas(
         price, "block long, grams binary, prices binary")
