@@ -19,7 +19,6 @@ from cdmflow.llm.words import chunks, mix, shingles, split_words
 
 BUCKETS = 1024
 SAMPLE_ROWS = 4000
-SAMPLE_CHARACTERS = 50_000
 KEEP_FROM = 0.5
 
 # From which value on a measure speaks against a text.
@@ -159,14 +158,16 @@ def fit_scorer(rows: np.ndarray, labels: np.ndarray, steps: int = 300, rate: flo
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = SAMPLE_ROWS):
     """Fits the label model on all documents and the scorer on a sample.
 
-    The sample holds the ``sample_rows`` texts of at most ``SAMPLE_CHARACTERS``
-    characters whose ids come first in hash order.
+    The sample holds at most ``sample_rows`` whole texts, those whose ids come first
+    in hash order.
     """
     texts = docs.select(F.col(text_col).alias("text"))
     found = (texts.mapInPandas(_patterns, "votes array<int>, texts long").groupBy("votes").agg(F.sum("texts").alias("texts"))
              .orderBy("votes").collect())
-    sample = (docs.where(F.length(text_col) <= SAMPLE_CHARACTERS).orderBy(F.xxhash64(id_col), text_col).limit(sample_rows)
-              .select(text_col).collect())
+    # Twice the rate that would do on average, so that tasks send few texts more than are used.
+    place, rate = F.xxhash64(id_col), 2 * sample_rows / max(sum(r.texts for r in found), 1)
+    sample = (docs.where(F.col(text_col).isNotNull() & (F.pmod(place, F.lit(1_000_000)) / 1_000_000 < rate))
+              .orderBy(place, text_col).limit(sample_rows).select(text_col).collect())
     if not sample:
         return np.zeros(BUCKETS, np.float32), 0.0
     model = label_model(np.array([r.votes for r in found]), np.array([r.texts for r in found], float))
