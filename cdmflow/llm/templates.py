@@ -86,7 +86,10 @@ def _windows(width: int, bits: np.ndarray | None = None, lengths: Iterable[int]
                     if new is not None:
                         # A window without further slots is the same as in the template before.
                         seen = np.append(0, np.cumsum(new, dtype=np.int32))
-                        held = np.flatnonzero(seen[stop] > seen[begin])
+                        # One made up of values mostly, such as a row of numbers, says nothing about its text.
+                        values_before = np.append(0, np.cumsum(slots, dtype=np.int32))
+                        held = np.flatnonzero((seen[stop] > seen[begin])
+                                              & (2 * (values_before[stop] - values_before[begin]) <= stop - begin))
                         windows = run_hashes(hashes, begin[held], counts[text[held]], width)
                     if bits is not None:
                         found = _marked(bits, windows)

@@ -336,3 +336,10 @@ def test_trained_models_on_odd_and_empty_rows(spark):
     assert similar_sets.similar_documents(empty).count() == mixing.mix_plan(empty).count() == 0
     assert packing.pack_documents(empty).count() == templates.benchmark_leaks(docs, benchmark).count() == 0
     assert prediction.scored_documents(empty, empty).count() == 0
+
+
+def test_rows_of_numbers_are_no_reworded_question(spark):
+    item = "What comes next: 2 4 8 16 32 64 128 256 512 1024 2048?"
+    docs = documents(spark, ["Rainfall in the north 17 23 35 41 52 66 71 88 93 104 115 was measured by hand", item.upper()])
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [r.doc_id for r in templates.benchmark_leaks(docs, items).collect()] == [1]
