@@ -22,7 +22,8 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 BYTE_DIM = 8
 SAMPLE_PER_LANGUAGE = 800
-SAMPLE_CHARACTERS = 20_000
+# Windows of each text that the network learns from.
+WINDOWS_PER_TEXT = 4
 EPOCHS = 4
 BATCH = 64
 UNKNOWN = "und"
@@ -79,14 +80,14 @@ def _filter_mask() -> np.ndarray:
                           axis=1).astype(np.float32)
 
 
-def fit(texts: list[str], labels: list[str], seed: int = 0) -> Network:
-    """Trains the network on up to four windows of each text."""
+def fit(texts: list[str], labels: list[str], seed: int = 0, per_text: int = WINDOWS_PER_TEXT) -> Network:
+    """Trains the network on up to ``per_text`` windows of each text, drawn from all over it."""
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
     rows, text, held = windows(texts)
     order = rng.permutation(len(rows))
     seen = pd.Series(text[order]).groupby(text[order]).cumcount().to_numpy()
-    use = order[(seen < 4) & (held[order] > 0)]
+    use = order[(seen < per_text) & (held[order] > 0)]
     rows, goal = rows[use], np.array([languages.index(label) for label in labels])[text[use]]
     mask = _filter_mask()
     shapes = {"bytes": (256, BYTE_DIM), "filters": mask.shape, "bias": mask.shape[1:],
@@ -129,8 +130,8 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> Network:
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
           per_language: int = SAMPLE_PER_LANGUAGE) -> Network:
-    """Learns from at most ``per_language`` texts of each label, read up to ``SAMPLE_CHARACTERS``."""
-    rows = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, SAMPLE_CHARACTERS).alias("text"),
+    """Learns from at most ``per_language`` texts of each label."""
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.col(label_col).alias("label")).where(F.col("text").rlike(r"\p{L}"))
     sample = balanced_sample(rows, per_language)
     if not sample:

@@ -26,7 +26,7 @@ def table(spark, folder: str, name: str) -> DataFrame:
 def balanced_sample(rows: DataFrame, most: int) -> list:
     """At most ``most`` rows of each label, those first in the hash order of their ids.
 
-    ``rows`` has ``id``, ``text`` and ``label``. Rows without a label are left
+    ``rows`` has ``id``, ``label`` and any other columns. Rows without a label are left
     out. What reaches the driver is bounded by the number of labels.
     """
     counts = {r.label: r.n for r in rows.where("label is not null").groupBy("label").agg(F.count("*").alias("n")).collect()}
@@ -35,8 +35,7 @@ def balanced_sample(rows: DataFrame, most: int) -> list:
     # Twice the rate that would do on average, so that no label falls short.
     rate = F.create_map(*[F.lit(x) for label, n in sorted(counts.items()) for x in (label, 2.0 * most / n)])[F.col("label")]
     place = F.xxhash64("id")
-    some = (rows.where((F.pmod(place, F.lit(1_000_000)) / 1_000_000 < rate) & F.col("text").isNotNull())
-            .orderBy(place, "id", "text").limit(3 * most * len(counts)).collect())
+    some = (rows.where(F.pmod(place, F.lit(1_000_000)) / 1_000_000 < rate).orderBy(place, *rows.columns).limit(3 * most * len(counts)).collect())
     taken: dict = dict.fromkeys(counts, 0)
     chosen = []
     for row in some:

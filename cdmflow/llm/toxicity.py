@@ -24,7 +24,6 @@ TABLE_BITS = 20
 # Besides the whole word, its first bytes are features.
 BEGINNINGS = (4, 5, 6)
 SAMPLE_PER_LABEL = 1200
-SAMPLE_CHARACTERS = 20_000
 # A marker is so many times likelier in toxic documents than in others.
 LEAST_RATIO = 15.0
 BLOCK, MARGIN = 128, 16
@@ -191,13 +190,19 @@ def document_signs(words: Words, chances: np.ndarray) -> np.ndarray:
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
           per_label: int = SAMPLE_PER_LABEL) -> Model:
-    """Learns from at most ``per_label`` texts of each label, read up to ``SAMPLE_CHARACTERS``.
+    """Learns from the whole texts of at most ``per_label`` ids of each label.
 
     ``labels`` has the id and 0 or 1; of rows that repeat an id, the highest counts.
     """
     known = labels.groupBy(F.col(id_col).alias("id")).agg(F.max(F.col(label_col).cast("int")).alias("label"))
-    rows = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, SAMPLE_CHARACTERS).alias("text")).join(known, "id")
-    sample = balanced_sample(rows, per_label)
+    # Ids are chosen first, so that no other text is moved; of rows that repeat an id, the first text in order counts.
+    ids = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"))
+    chosen = balanced_sample(known.join(ids, "id", "left_semi").select("id", "label"), per_label)
+    if not chosen:
+        return Model(*_table(np.zeros(0, np.uint64), np.zeros(0)), np.zeros((2, 2)), np.array([-3.0, 0, 0]))
+    few = F.broadcast(docs.sparkSession.createDataFrame([(r.id, r.label) for r in chosen], known.schema))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull()).join(few, "id")
+    sample = texts.groupBy("id", "label").agg(F.min("text").alias("text")).orderBy(F.xxhash64("id"), "id").collect()
     if len({r.label for r in sample}) < 2:
         return Model(*_table(np.zeros(0, np.uint64), np.zeros(0)), np.zeros((2, 2)), np.array([-3.0, 0, 0]))
     return fit([r.text for r in sample], np.array([r.label for r in sample]))
