@@ -44,6 +44,7 @@ class RefreshedCdm:
         self.state_store = PathStore(f"{self.root}/state")
         # Empty tables with the columns of the stored ones, which may have no file to tell them.
         self.shapes = PathStore(f"{self.root}/shapes")
+        self._places: list | None = None   # the state as last read; each delivery reads it anew
         self._arrived: list[str] = []      # the tables of the delivery that is being applied
         # What doesn't depend on deliveries is built once: persons, providers and the code maps.
         self.base = CdmBuild(spark, known, PathStore(f"{self.root}/base"), **options)
@@ -51,11 +52,11 @@ class RefreshedCdm:
     # -- state --------------------------------------------------------------
     def _state(self, version: int | None = None) -> list:
         """Where each bucket of each table is, a few thousand rows at most."""
-        if not self.state_store.has_table(self.spark, "buckets"):
-            return []
-        rows = self.state_store.read(self.spark, "buckets").collect()
+        if self._places is None:
+            known = self.state_store.has_table(self.spark, "buckets")
+            self._places = self.state_store.read(self.spark, "buckets").collect() if known else []
         newest: dict = {}
-        for row in rows:
+        for row in self._places:
             if version is None or row.version <= version:
                 key = (row.name, row.bucket) if row.bucket >= 0 else (row.name, -row.version)
                 if key not in newest or newest[key].version < row.version:
@@ -110,6 +111,7 @@ class RefreshedCdm:
         recognised by its rows, in any order, and changes nothing.
         """
         records = {name: df for name, df in records.items() if name in DELIVERED}
+        self._places = None
         state = self._state()
         delivery = fingerprint(records)
         if any(r.delivery == delivery for r in state):
@@ -136,9 +138,9 @@ class RefreshedCdm:
         changed += [(f"records/{name}", -1, version, delivery) for name in records]
         # One row more, so that a delivery without rows is known too.
         changed.append(("delivery", -1, version, delivery))
-        earlier = [tuple(r) for r in self.state_store.read(self.spark, "buckets").collect()] if state else []
+        earlier = [tuple(r) for r in self._places]
         self.state_store.write(self.spark.createDataFrame(earlier + changed, _STATE).coalesce(1), "buckets")
-        self._arrived = []
+        self._places, self._arrived = None, []
         return version
 
     def _affected(self, version: int) -> DataFrame:
