@@ -103,7 +103,6 @@ def families(sets: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     share a list. Sets are linked from ``percent`` of Jaccard similarity.
     """
     spark = sets.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, root long")
     known = sets.select("set", "weight", "size")
     whole = sets.select(F.lit(0).cast("long").alias("cover"), "set", "size", F.lit(0).alias("covered"),
@@ -111,11 +110,11 @@ def families(sets: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     rows = whole
 
     def link(found: DataFrame) -> None:
-        nonlocal links, groups
+        nonlocal groups
         found = stored(found.where("overlap >= need").select(F.col("leader").alias("a"), F.col("set").alias("b")), "links")
         if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = stored(components(links), "groups")
+            known_links = groups.select(F.col("node").alias("a"), F.col("root").alias("b"))
+            groups = components(known_links.unionByName(found))
 
     while not lists.isEmpty():
         def grouped(rows: DataFrame) -> DataFrame:

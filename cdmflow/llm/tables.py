@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,28 +49,50 @@ def balanced_sample(rows: DataFrame, most: int) -> list:
     return chosen
 
 
+def _star_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The components within one partition's edges, each as edges from its nodes to its smallest one."""
+    parts = [(b["u"].to_numpy(np.int64), b["v"].to_numpy(np.int64)) for b in batches]
+    if not parts:
+        return
+    nodes, index = np.unique(np.concatenate([side for part in zip(*parts) for side in part]), return_inverse=True)
+    a, b = np.split(index, 2)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        # Every root takes the smallest root next to it; then all nodes follow their roots.
+        high, low = np.maximum(root[a], root[b]), np.minimum(root[a], root[b])
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
+    inner = root != np.arange(len(nodes))
+    yield pd.DataFrame({"u": nodes[inner], "v": nodes[root[inner]]})
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Each node of the graph with the smallest node of its connected component.
 
-    ``edges`` has two long columns, ``a`` and ``b``. Every round links each
-    node's larger neighbours to its smallest one, then each node's smaller
-    neighbours, until all nodes hang on their smallest (alternating large-star
-    and small-star). Rounds grow with the logarithm of the component size.
+    ``edges`` has two long columns, ``a`` and ``b``. Each partition first joins up
+    its own edges, which leaves at most one edge for each of its nodes. Where
+    components reach over several partitions, every round then links each
+    node's larger neighbours to its smallest one, and each node's smaller
+    neighbours (alternating large-star and small-star), until all nodes hang on
+    their smallest. Rounds grow with the logarithm of the component size.
     Returns ``node`` and ``root``; roots are listed with themselves.
     """
-    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                   .distinct(), "edges")
-    seen = None
+    def joined(found: DataFrame) -> DataFrame:
+        return stored(found.distinct().mapInPandas(_star_edges, "u long, v long"), "edges")
+
+    edges = joined(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")))
     while True:
-        state = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)")).alias("h")).first()
-        if state == seen:
+        ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")),
+                                              F.struct(F.col("v").alias("node"), F.lit(0).alias("up")))).alias("end"))
+        ups = ends.groupBy("end.node").agg(F.sum("end.up").alias("ups"), F.count("*").alias("n"))
+        if ups.where("ups > 1 or (ups = 1 and n > 1)").isEmpty():
             break
-        seen = state
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = stored(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "edges")
+        edges = joined(small.unionByName(least.select("u", F.col("m").alias("v"))))
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
