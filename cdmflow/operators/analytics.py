@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdmflow.operators import vocabulary as vocab
-from cdmflow.operators.intervals import hot_keys
-from cdmflow.operators.scans import running_extreme
+from cdmflow.operators.scans import month_of_day, running_extreme
 from cdmflow.operators.visits import VISIT_CONCEPTS
 
 INPATIENT_VISIT_CONCEPT = VISIT_CONCEPTS["inpatient"]
@@ -89,7 +88,7 @@ def inpatient_readmissions(visit_occurrence: DataFrame, window_days: int = READM
                               F.col("visit_occurrence_id").alias("__vid"), "visit_occurrence_id", "visit_end_date")
     order = [F.col("__day"), F.col("__discharge"), F.col("__vid")]
     timeline = running_extreme(admissions.unionByName(discharges), ["person_id"], order, F.col("__admitted"),
-                               "__next", kind="min", side="after")
+                               "__next", month_of_day(F.col("__day")), kind="min", side="after")
     days = F.col("__next") - F.col("__day")
     return (timeline.filter(F.col("__discharge") == 1)
             .select("visit_occurrence_id", "person_id", "visit_end_date",
@@ -97,36 +96,25 @@ def inpatient_readmissions(visit_occurrence: DataFrame, window_days: int = READM
             .withColumn("readmitted", F.col("days_to_readmission").isNotNull()))
 
 
-HOT_PERSON_CONCEPTS = 5_000   # distinct concepts above which a person's pairs are split over tasks
-PAIR_BUCKETS = 64              # tasks a hot person's pairs are split into
+CONCEPTS_PER_TASK = 1_000   # first concepts of a person's pairs that one task takes
 
 
-def condition_cooccurrence(condition_occurrence: DataFrame, hot_person_concepts: int = HOT_PERSON_CONCEPTS,
-                           buckets: int = PAIR_BUCKETS) -> DataFrame:
+def condition_cooccurrence(condition_occurrence: DataFrame, concepts_per_task: int = CONCEPTS_PER_TASK) -> DataFrame:
     """Persons having both concepts of each co-occurring pair (smaller id first).
 
     Occurrences are reduced to distinct (person, concept) first, so repeated
-    diagnoses count once. Pairs are formed per person; a person with more
-    than ``hot_person_concepts`` distinct concepts would form all of them in
-    one task, so for such persons the first concept of each pair is bucketed
-    and the person's concept list is replicated once per bucket, spreading
-    that person's pairs over ``buckets`` tasks.
+    diagnoses count once. The first concepts of a person's pairs are dealt to as
+    many buckets as ``concepts_per_task`` allows, each of which meets a copy of
+    the person's concepts.
     """
     held = (condition_occurrence.filter(F.col("condition_concept_id") != 0)
             .select("person_id", "condition_concept_id").distinct())
-    hot = hot_keys(held, ["person_id"], hot_person_concepts)
-    if hot is None:
-        held = held.withColumn("__bucket", F.lit(0)).withColumn("__buckets", F.lit(1))
-    else:
-        flagged = hot.select(F.col("person_id").alias("__hot_pid"), F.lit(True).alias("__hot"))
-        held = (held.join(F.broadcast(flagged), F.col("person_id") == F.col("__hot_pid"), "left")
-                .drop("__hot_pid")
-                .withColumn("__buckets", F.when(F.col("__hot"), F.lit(buckets)).otherwise(F.lit(1)))
-                .drop("__hot")
-                .withColumn("__bucket", F.pmod(F.xxhash64("condition_concept_id"), F.col("__buckets"))))
+    own = F.count("*").over(Window.partitionBy("person_id"))
+    held = held.withColumn("__buckets", F.ceil(own / concepts_per_task)).withColumn(
+        "__bucket", F.pmod(F.xxhash64("condition_concept_id"), F.col("__buckets")))
     a = held.select("person_id", "__bucket", F.col("condition_concept_id").alias("concept_a"))
     b = held.select(F.col("person_id").alias("__pid"), F.col("condition_concept_id").alias("concept_b"),
-                    F.explode(F.sequence(F.lit(0), F.col("__buckets") - 1)).alias("__b"))
+                    F.explode(F.sequence(F.lit(0).cast("long"), F.col("__buckets") - 1)).alias("__b"))
     pairs = a.join(b, (F.col("person_id") == F.col("__pid")) & (F.col("__bucket") == F.col("__b"))
                    & (F.col("concept_a") < F.col("concept_b")))
     return pairs.groupBy("concept_a", "concept_b").agg(F.count(F.lit(1)).alias("persons"))
@@ -317,7 +305,7 @@ def condition_followup(condition_occurrence: DataFrame, visit_occurrence: DataFr
         "condition_occurrence_id", "condition_concept_id", "condition_start_date")
     order = [F.col("__day"), F.col("__kind"), F.col("condition_occurrence_id"), F.col("__visit")]
     following = running_extreme(visit_events.unionByName(diagnoses), ["person_id"], order, F.col("__visit"),
-                                "__next", kind="min", side="after")
+                                "__next", month_of_day(F.col("__day")), kind="min", side="after")
     return (following.filter(F.col("__kind") == 0)
             .select("condition_occurrence_id", "person_id", "condition_concept_id", "condition_start_date",
                     F.col("__next.vid").alias("followup_visit_occurrence_id"),

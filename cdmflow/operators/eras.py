@@ -75,14 +75,13 @@ def drug_era(sub_exposures: DataFrame, gap_days: int = DRUG_ERA_GAP_DAYS, as_wri
     eras = merge_intervals(
         sub_exposures, ["person_id", "ingredient_concept_id"], "sub_exposure_start_date",
         "sub_exposure_end_date", gap_days, "drug_era_start_date", "drug_era_end_date", None,
-        [F.sum("drug_exposure_count").alias("drug_exposure_count"),
-         F.sum("days_exposed").alias("__days_exposed")])
+        ("drug_exposure_count", "days_exposed"))
     start, end = "drug_era_start_date", "drug_era_end_date"
     length = F.datediff(start, end) if as_written else F.datediff(end, start)
     eras = eras.select(
         "person_id", F.col("ingredient_concept_id").alias("drug_concept_id"), start, end,
         F.col("drug_exposure_count").cast("bigint").alias("drug_exposure_count"),
-        (length - F.col("__days_exposed")).cast("bigint").alias("gap_days"))
+        (length - F.col("days_exposed")).cast("bigint").alias("gap_days"))
     order = [F.col(c).asc_nulls_last() for c in ("person_id", "drug_concept_id", "drug_era_start_date")]
     return dense_ids(eras, "drug_era_id", order)
 

@@ -1,129 +1,46 @@
 """Merging date intervals into continuous spans ("eras").
 
-Per key, rows are ordered by (start, end). A row opens a new span when no
-earlier row exists or its start lies more than ``gap_days`` after the
-largest end of all earlier rows; a running count of openings labels the
-spans. Nested intervals stay inside their span (a previous-row comparison
-would split them), and zero-length intervals are kept.
-
-Ordinary keys are labelled by one window partitioned by the key: one
-shuffle and one sort, and the final aggregation reuses that partitioning.
-
-A key with very many rows would be sorted by a single task there. Keys over
-``hot_key_rows`` rows are therefore found first (one partial aggregation;
-their number is counted before the list is broadcast) and labelled by a
-parallel scan instead: their rows are range-partitioned on (key, start,
-end), so one key spreads over many tasks; each task scans its segment, and
-the largest end and the number of openings of all earlier segments of the
-same key are carried in from a table with one row per (segment, key).
+Only the latest end of the intervals that start on one day matters to a span,
+so the rows of a key are first reduced to one per start day (partly before they
+are shuffled). However many rows a key has, no more are left of it than there
+are days. Those are scanned in the order of their days: a day opens a new span
+if it lies more than ``gap_days`` after the largest end of all days before it.
+Nested intervals stay inside their span, and zero-length intervals are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 2_000_000     # rows above which a key is scanned in parallel
-MAX_HOT_KEYS = 100_000       # hot keys broadcast at most; beyond, all keys use the window
-
-
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join a small ``right`` (broadcast) on ``keys``, NULL keys matching; right keys dropped."""
-    renamed = right.select(*[F.col(k).alias(f"__rk_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"__rk_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(F.broadcast(renamed), cond, how).drop(*[f"__rk_{k}" for k in keys])
-
-
-def _label_by_window(df: DataFrame, keys: list[str], start: str, end: str, gap_days: int,
-                     label: str) -> DataFrame:
-    ordered = Window.partitionBy(*keys).orderBy(F.col(start), F.col(end))
-    before = df.withColumn("__end_before", F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
-    opens = (F.col("__end_before").isNull()
-             | (F.datediff(F.col(start), F.col("__end_before")) > F.lit(gap_days))).cast("int")
-    return (before.withColumn("__opens", opens)
-            .withColumn(label, F.sum("__opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-            .drop("__opens", "__end_before"))
-
-
-def _label_by_parallel_scan(df: DataFrame, keys: list[str], start: str, end: str, gap_days: int,
-                            label: str) -> DataFrame:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [*(F.col(k).asc_nulls_last() for k in keys), F.col(start), F.col(end)]
-    staged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    seg = staged.withColumn("__seg", F.spark_partition_id())
-    local = Window.partitionBy("__seg", *keys).orderBy(F.col(start), F.col(end))
-    seg = seg.withColumn("__local_prev", F.max(end).over(local.rowsBetween(Window.unboundedPreceding, -1)))
-    earlier = Window.partitionBy(*keys).orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per (segment, key): at most segments + hot keys rows.
-    ends = (seg.groupBy("__seg", *keys).agg(F.max(end).alias("__seg_max"))
-            .withColumn("__carry_end", F.max("__seg_max").over(earlier)).drop("__seg_max"))
-    seg = _join_on_keys(seg, ends, ["__seg", *keys])
-    previous = F.greatest(F.col("__local_prev"), F.col("__carry_end"))
-    seg = seg.withColumn("__opens", (previous.isNull()
-                                     | (F.datediff(F.col(start), previous) > F.lit(gap_days))).cast("int"))
-    openings = (seg.groupBy("__seg", *keys).agg(F.sum("__opens").alias("__seg_opens"))
-                .withColumn("__carry_opens", F.coalesce(F.sum("__seg_opens").over(earlier), F.lit(0)))
-                .drop("__seg_opens"))
-    seg = seg.withColumn("__local_opens", F.sum("__opens").over(local.rowsBetween(Window.unboundedPreceding, 0)))
-    seg = _join_on_keys(seg, openings, ["__seg", *keys])
-    return (seg.withColumn(label, F.col("__local_opens") + F.col("__carry_opens"))
-            .drop("__seg", "__local_prev", "__carry_end", "__opens", "__local_opens", "__carry_opens"))
-
-
-def hot_keys(df: DataFrame, keys: list[str], hot_key_rows: int) -> DataFrame | None:
-    """Keys with more than ``hot_key_rows`` rows, or None when there are none
-    or too many to broadcast.
-
-    One partially aggregated count per key; at most ``MAX_HOT_KEYS + 1`` key
-    rows are fetched to decide, and only when some exist is the key list
-    checkpointed for the broadcast.
-    """
-    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-           .filter(F.col("__n") > hot_key_rows).select(*keys))
-    found = len(hot.limit(MAX_HOT_KEYS + 1).collect())
-    if found == 0 or found > MAX_HOT_KEYS:
-        return None
-    return hot.checkpoint(eager=True)
-
 
-def label_spans(df: DataFrame, keys: list[str], start: str, end: str, gap_days: int,
-                label: str = "__span", hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+def label_spans(days: DataFrame, keys: list[str], start: str, end: str, gap_days: int, label: str = "__span") -> DataFrame:
     """Add ``label``, numbering each key's spans 1, 2, ... in time order.
 
-    ``hot_key_rows=None`` skips the hot-key check and uses the window only.
+    ``days`` has one row per key and start date, with the latest end of the
+    intervals that start then.
     """
-    hot = hot_keys(df, keys, hot_key_rows) if hot_key_rows is not None else None
-    if hot is None:
-        return _label_by_window(df, keys, start, end, gap_days, label)
-    tagged = _join_on_keys(df, hot.withColumn("__hot", F.lit(True)), keys, "left")
-    ordinary = _label_by_window(tagged.filter(F.col("__hot").isNull()).drop("__hot"), keys, start, end,
-                                gap_days, label)
-    heavy = _label_by_parallel_scan(tagged.filter(F.col("__hot")).drop("__hot"), keys, start, end,
-                                    gap_days, label)
-    return ordinary.unionByName(heavy)
+    ordered = Window.partitionBy(*keys).orderBy(start)
+    latest = F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = days.withColumn("__opens", (latest.isNull() | (F.datediff(F.col(start), latest) > gap_days)).cast("int"))
+    return opens.withColumn(label, F.sum("__opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))).drop("__opens")
 
 
 def merge_intervals(df: DataFrame, keys: list[str], start: str, end: str, gap_days: int,
                     span_start: str = "span_start", span_end: str = "span_end",
-                    count_col: str | None = "interval_count",
-                    extra_aggs: list[Column] | None = None,
-                    hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+                    count_col: str | None = "interval_count", sums: tuple[str, ...] = ()) -> DataFrame:
     """One row per span: ``keys``, earliest start, largest end, row count.
 
     Rows with a NULL start or end, or an end before the start, are left out;
-    callers that impute ends do so before calling. ``extra_aggs`` are further
-    aggregates over the rows of each span (for example a sum of counts when
-    merging spans that were merged before). The aggregation is partial, so
-    one very long span does not gather its rows in one place.
+    callers that impute ends do so before calling. The columns named in ``sums``
+    are added up per span (for example counts, when merging spans that were
+    merged before). ``start`` and ``end`` are dates.
     """
     valid = df.filter(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) >= F.col(start)))
-    labeled = label_spans(valid, keys, start, end, gap_days, hot_key_rows=hot_key_rows)
-    aggs = [F.min(start).alias(span_start), F.max(end).alias(span_end)]
-    if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
-    aggs.extend(extra_aggs or [])
-    return labeled.groupBy(*keys, "__span").agg(*aggs).drop("__span")
+    totals = ["__rows", *sums]
+    days = valid.withColumn("__rows", F.lit(1)).groupBy(*keys, start).agg(
+        F.max(end).alias(end), *[F.sum(c).alias(c) for c in totals])
+    spans = label_spans(days, keys, start, end, gap_days).groupBy(*keys, "__span").agg(
+        F.min(start).alias(span_start), F.max(end).alias(span_end), *[F.sum(c).alias(c) for c in totals])
+    spans = spans.drop("__span")
+    return spans.withColumnRenamed("__rows", count_col) if count_col else spans.drop("__rows")

@@ -6,10 +6,11 @@ to two strata as decimal text, and the measure(s).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from functools import reduce
+from operator import or_
 
-from cdmflow.operators.ids import dense_ids
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 PERCENTILES = {"p10_value": 0.10, "p25_value": 0.25, "median_value": 0.50, "p75_value": 0.75, "p90_value": 0.90}
 
@@ -57,30 +58,32 @@ def exact_distribution(values: DataFrame, strata: list[str], value: str) -> Data
     """Count, min, max, mean, sample deviation and exact percentiles per stratum.
 
     pX is the smallest value with at least X% of the values at or below it.
-    Percentiles come from one global sort (range-partitioned, so a very large
-    stratum is spread over many tasks) and a dense rank per row; each
-    stratum's first rank turns global ranks into ranks within the stratum.
-    No stratum's values are gathered into one place.
+    Equal values are counted first. Bands of similar values are then added up
+    in order, which tells the band that each percentile lies in, and only
+    the different values of those bands are ranked.
     """
     rows = values.select(*strata, F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
     stats = rows.groupBy(*strata).agg(
         F.count(F.lit(1)).alias("count_value"), F.min("__v").alias("min_value"), F.max("__v").alias("max_value"),
         F.avg("__v").alias("avg_value"), F.stddev_samp("__v").alias("stdev_value"))
-    # A seeded random tie-breaker lets one value repeated very often spread
-    # over several range partitions; ties do not change any percentile.
-    rows = rows.withColumn("__tie", F.rand(17))
-    ranked = dense_ids(rows, "__rank", [*(F.col(s).asc_nulls_last() for s in strata), F.col("__v").asc(),
-                                        F.col("__tie").asc()])
-    first = ranked.groupBy(*strata).agg(F.min("__rank").alias("__first"))
-    local = _join_strata(ranked, first, strata).select(
-        *strata, "__v", (F.col("__rank") - F.col("__first") + 1).alias("__r"))
-    with_n = _join_strata(local, stats.select(*strata, "count_value"), strata)
-    picks = [F.max(F.when(F.col("__r") == F.ceil(F.col("count_value") * q), F.col("__v"))).alias(name)
-             for name, q in PERCENTILES.items()]
-    wanted = F.lit(False)
-    for q in PERCENTILES.values():
-        wanted = wanted | (F.col("__r") == F.ceil(F.col("count_value") * q))
-    pct = with_n.filter(wanted).groupBy(*strata).agg(*picks)
+    # A band is about 1.5% wide; larger values never lie in a lower one.
+    band = F.rint(64 * F.signum("__v") * F.log1p(F.abs("__v")))
+    counted = rows.groupBy(*strata, "__v").agg(F.count(F.lit(1)).alias("__n")).withColumn("__band", band)
+    bands = counted.groupBy(*strata, "__band").agg(F.sum("__n").alias("__in_band"))
+    stratum = Window.partitionBy(*strata)
+    bands = bands.withColumn("__total", F.sum("__in_band").over(stratum)).withColumn(
+        "__below", F.sum("__in_band").over(stratum.orderBy("__band")) - F.col("__in_band"))
+
+    def holds(q: float, below: F.Column, n: F.Column) -> F.Column:
+        rank = F.ceil(F.col("__total") * q)
+        return (below < rank) & (rank <= below + n)
+
+    wanted = reduce(or_, [holds(q, F.col("__below"), F.col("__in_band")) for q in PERCENTILES.values()])
+    near = _join_strata(counted, bands.filter(wanted), [*strata, "__band"])
+    in_band = Window.partitionBy(*strata, "__band").orderBy("__v")
+    ranked = near.withColumn("__below", F.col("__below") + F.sum("__n").over(in_band) - F.col("__n"))
+    pct = ranked.groupBy(*strata).agg(*[
+        F.max(F.when(holds(q, F.col("__below"), F.col("__n")), F.col("__v"))).alias(name) for name, q in PERCENTILES.items()])
     return _join_strata(stats, pct, strata).select(
         *strata, "count_value", "min_value", "max_value", "avg_value", "stdev_value", "median_value",
         "p10_value", "p25_value", "p75_value", "p90_value")

@@ -1,14 +1,13 @@
-"""Running minimum / maximum over each key's ordered rows, safe for hot keys.
+"""Running minimum / maximum over each key's ordered rows.
 
 ``running_extreme`` gives every row the maximum (or minimum) of a value
 over the rows strictly before it, or strictly after it, in a total order
 within its key. With a struct value ``(order..., payload)`` the maximum over
 earlier rows is the previous row itself, so this also expresses ``lag``.
 
-Ordinary keys use one window. Keys with more than ``hot_key_rows`` rows are
-range-partitioned on (key, order) instead, scanned per segment, and given
-the extreme of all earlier (or later) segments of the same key from a
-table with one row per (segment, key).
+A key's rows are cut into segments, such as months, which are scanned apart from
+each other, so a key with very many rows is spread over many tasks. What the
+segments before hold is carried into each one as a single row at its head.
 """
 
 from __future__ import annotations
@@ -16,67 +15,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdmflow.operators.intervals import HOT_KEY_ROWS, _join_on_keys, hot_keys
 
+def month_of_day(day: Column) -> Column:
+    """The segment of a day number: about a month's days."""
+    return F.floor(day / 30)
 
-def _extreme(kind: str):
-    return F.max if kind == "max" else F.min
 
+def running_extreme(df: DataFrame, keys: list[str], order: list[Column], value: Column, out: str, segment: Column,
+                    kind: str = "max", side: str = "before") -> DataFrame:
+    """Add ``out``: the ``kind`` ('max'/'min') of ``value`` over the key's rows
+    strictly ``side`` ('before'/'after') each row in ascending ``order``, nulls first.
 
-def _combine(kind: str, a: Column, b: Column) -> Column:
-    return F.greatest(a, b) if kind == "max" else F.least(a, b)
-
-
-def _frame(keys: list[str], order: list[Column], side: str):
-    """All rows of the key before (or after) the current one.
-
-    A frame that ends with the key is scanned anew for every row, so rows after
-    the current one are taken as those before it in reverse order.
+    ``segment`` is a value that never falls from one row of a key to the next.
     """
-    directed = [c.asc_nulls_first() if side == "before" else c.desc_nulls_last() for c in order]
-    return Window.partitionBy(*keys).orderBy(*directed).rowsBetween(Window.unboundedPreceding, -1)
-
+    extreme = F.max if kind == "max" else F.min
 
-def _by_window(df: DataFrame, keys: list[str], order: list[Column], value: Column, out: str, kind: str,
-               side: str) -> DataFrame:
-    return df.withColumn(out, _extreme(kind)(value).over(_frame(keys, order, side)))
+    def others(within: list[str], by: list[Column], head: list[Column]) -> Column:
+        # A frame that ends with the key is scanned anew for every row, so rows
+        # after the current one are taken as those before it in reverse order.
+        directed = [c.asc_nulls_first() if side == "before" else c.desc_nulls_last() for c in by]
+        return extreme("__value").over(
+            Window.partitionBy(*within).orderBy(*head, *directed).rowsBetween(Window.unboundedPreceding, -1))
 
-
-def _by_parallel_scan(df: DataFrame, keys: list[str], order: list[Column], value: Column, out: str, kind: str,
-                      side: str) -> DataFrame:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    full = [*(F.col(k).asc_nulls_last() for k in keys), *(c.asc_nulls_first() for c in order)]
-    staged = (df.withColumn("__value", value).repartitionByRange(n, *full).sortWithinPartitions(*full)
-              .checkpoint(eager=True))
-    seg = staged.withColumn("__seg", F.spark_partition_id())
-    local = _frame(["__seg", *keys], order, side)
-    seg = seg.withColumn("__local", _extreme(kind)("__value").over(local))
-    others = _frame(keys, [F.col("__seg")], side)
-    # One row per (segment, key): at most segments + hot keys rows.
-    carry = (seg.groupBy("__seg", *keys).agg(_extreme(kind)("__value").alias("__seg_value"))
-             .withColumn("__carry", _extreme(kind)("__seg_value").over(others)).drop("__seg_value"))
-    seg = _join_on_keys(seg, carry, ["__seg", *keys])
-    return (seg.withColumn(out, _combine(kind, F.col("__local"), F.col("__carry")))
-            .drop("__seg", "__local", "__carry", "__value"))
-
-
-def running_extreme(df: DataFrame, keys: list[str], order: list[Column], value: Column, out: str,
-                    kind: str = "max", side: str = "before",
-                    hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
-    """Add ``out``: the ``kind`` ('max'/'min') of ``value`` over the key's rows
-    strictly ``side`` ('before'/'after') each row in ascending ``order``, nulls first."""
-    hot = hot_keys(df, keys, hot_key_rows) if hot_key_rows is not None else None
-    if hot is None:
-        return _by_window(df, keys, order, value, out, kind, side)
-    tagged = _join_on_keys(df, hot.withColumn("__hot", F.lit(True)), keys, "left")
-    ordinary = _by_window(tagged.filter(F.col("__hot").isNull()).drop("__hot"), keys, order, value, out,
-                          kind, side)
-    heavy = _by_parallel_scan(tagged.filter(F.col("__hot")).drop("__hot"), keys, order, value, out, kind, side)
-    return ordinary.unionByName(heavy)
+    rows = df.withColumn("__segment", segment).withColumn("__value", value)
+    states = rows.groupBy(*keys, "__segment").agg(extreme("__value").alias("__value"))
+    carried = states.withColumn("__value", others(keys, [F.col("__segment")], [])).filter(F.col("__value").isNotNull())
+    both = rows.withColumn("__carried", F.lit(0)).unionByName(carried.withColumn("__carried", F.lit(1)), allowMissingColumns=True)
+    found = both.withColumn(out, others([*keys, "__segment"], order, [F.col("__carried").desc()]))
+    return found.filter("__carried = 0").drop("__segment", "__value", "__carried")
 
 
-def previous_value(df: DataFrame, keys: list[str], order_cols: list[str], value_col: str, out: str,
-                   hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+def previous_value(df: DataFrame, keys: list[str], order_cols: list[str], value_col: str, out: str, segment: Column) -> DataFrame:
     """``lag(value_col)`` over ``order_cols`` within ``keys``, as a running maximum.
 
     The maximum of (order..., value) over earlier rows is the previous row;
@@ -85,5 +54,5 @@ def previous_value(df: DataFrame, keys: list[str], order_cols: list[str], value_
     packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)],
                       F.col(value_col).alias("v"))
     order = [F.col(c) for c in [*order_cols, value_col]]
-    out_df = running_extreme(df, keys, order, packed, "__prev", "max", "before", hot_key_rows)
+    out_df = running_extreme(df, keys, order, packed, "__prev", segment)
     return out_df.withColumn(out, F.col("__prev.v")).drop("__prev")

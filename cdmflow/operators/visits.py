@@ -12,7 +12,7 @@ contain its start day, and the best eligible pair picks its visit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdmflow.functions.columns import (INPATIENT_CLASSES, OUTPATIENT_CLASSES, at_midnight, calendar_date,
@@ -56,11 +56,10 @@ def inpatient_visits(encounters: DataFrame, gap_days: int = 1) -> DataFrame:
              .filter(F.col("encounterclass").isin(*INPATIENT_CLASSES))
              .withColumn("stop_date", F.coalesce("stop_date", "start_date"))
              .filter(F.col("start_date").isNotNull() & (F.col("stop_date") >= F.col("start_date"))))
-    chained = label_spans(stays, ["patient"], "start_date", "stop_date", gap_days, "__chain")
-    per_start = chained.groupBy("patient", "__chain", "start_date").agg(
+    per_start = stays.groupBy("patient", "start_date").agg(
         F.min("id").alias("encounter_id"), F.max("stop_date").alias("__stop"))
-    chain_end = per_start.groupBy("patient", "__chain").agg(F.max("__stop").alias("visit_end_date"))
-    return (per_start.join(chain_end, ["patient", "__chain"])
+    chained = label_spans(per_start, ["patient"], "start_date", "__stop", gap_days, "__chain")
+    return (chained.withColumn("visit_end_date", F.max("__stop").over(Window.partitionBy("patient", "__chain")))
             .select("encounter_id", "patient", F.lit("inpatient").alias("encounterclass"),
                     F.col("start_date").alias("visit_start_date"), "visit_end_date"))
 
@@ -96,24 +95,46 @@ def all_visits(encounters: DataFrame, as_written: bool = False) -> DataFrame:
     return numbered.select(*VISIT_COLUMNS, "visit_occurrence_id")
 
 
+def _period(first: Column, month: bool) -> Column:
+    return F.struct(first.alias("first"), F.lit(month).alias("month"))
+
+
+def covered_periods(start: Column, end: Column) -> Column:
+    """The months that lie wholly between two days, and the days between them in no such month.
+
+    Both days belong to the span. Each day of it is in exactly one period.
+    """
+    none = F.array().cast("array<date>")
+    first = F.when(F.dayofmonth(start) == 1, start).otherwise(F.add_months(F.trunc(start, "month"), 1))
+    after = F.trunc(F.date_add(end, 1), "month")
+    months = F.when(first < after, F.sequence(first, F.add_months(after, -1), F.expr("interval 1 month"))).otherwise(none)
+    before = F.when(start < first, F.sequence(start, F.date_sub(first, 1))).otherwise(none)
+    rest = F.when(after <= end, F.sequence(after, end)).otherwise(none)
+    days = F.when(first < after, F.concat(before, rest)).otherwise(F.sequence(start, end))
+    return F.concat(F.transform(days, lambda d: _period(d, False)), F.transform(months, lambda m: _period(m, True)))
+
+
 def assign_visit_candidates(encounters: DataFrame, visits: DataFrame, as_written: bool = False) -> DataFrame:
     """Pairs of an encounter and each candidate of its patient containing its start day.
 
-    Each candidate is expanded into the days it covers and joined to
-    encounters on (patient, day): an equi-join in which an encounter meets
-    only the candidates containing its day, so a patient with very many
-    visits and encounters never compares every pair. The expansion costs the
-    total visit length in days. Candidates with a NULL end, or ending before
-    they start, contain no day.
+    Each candidate is entered under the whole months it covers and the days
+    beside them, and each encounter is looked up under its day and its month:
+    an equi-join in which an encounter meets only the candidates containing its
+    day, so a patient with very many visits and encounters never compares
+    every pair, and a visit of fifty years has about 600 entries. Candidates
+    with a NULL end, or ending before they start, contain no day.
     """
     e = encounters.select(F.col("id").alias("encounter_id"), F.col("patient"),
                           F.col("encounterclass"), calendar_date("start").alias("__enc_start"))
+    day, month = F.col("__enc_start"), F.trunc("__enc_start", "month")
+    e = e.withColumn("__at", F.explode(F.array(_period(day, False), _period(month, True))))
     v = (visits.filter(F.col("visit_end_date") >= F.col("visit_start_date"))
          .select(F.col("patient").alias("__visit_patient"),
                  F.col("encounterclass").alias("visit_type"),
                  "visit_start_date", "visit_end_date", "visit_occurrence_id",
-                 F.explode(F.sequence("visit_start_date", "visit_end_date")).alias("__day")))
-    pairs = e.join(v, (F.col("patient") == F.col("__visit_patient")) & (F.col("__enc_start") == F.col("__day")))
+                 F.explode(covered_periods(F.col("visit_start_date"), F.col("visit_end_date"))).alias("__in")))
+    pairs = e.join(v, (F.col("patient") == F.col("__visit_patient")) & (F.col("__at.first") == F.col("__in.first"))
+                   & (F.col("__at.month") == F.col("__in.month")))
     enc_group = visit_group("encounterclass", as_written)
     visit_grp = visit_group("visit_type", as_written)
     eligible = (
@@ -186,7 +207,7 @@ def visit_occurrence(visits: DataFrame, final_ids: DataFrame, person_table: Data
             .join(ctx, (F.col("encounter_id") == F.col("__eid")) & (F.col("patient") == F.col("encounter_patient")))
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("encounter_copies")))))
     rows = previous_value(rows, ["person_id"], ["visit_start_date"], "visit_occurrence_id",
-                          "preceding_visit_occurrence_id")
+                          "preceding_visit_occurrence_id", F.trunc("visit_start_date", "month"))
     return rows.select(
         "visit_occurrence_id", "person_id",
         visit_concept("encounterclass", as_written).cast("int").alias("visit_concept_id"),

@@ -205,22 +205,50 @@ def test_parse_decimal_text(spark):
     assert got == cases
 
 
-def test_parallel_scan_for_hot_keys_matches_window(spark):
+def test_spans_do_not_depend_on_partitions(spark):
     rnd = random.Random(11)
-    rows = []
+    rows, by_key = [], {}
     for _ in range(3000):
         key = "hot" if rnd.random() < 0.6 else f"k{rnd.randint(0, 20)}"
         s = D(2015, 1, 1) + dt.timedelta(days=rnd.randint(0, 3000))
         rows.append((key, s, s + dt.timedelta(days=rnd.randint(0, 60))))
     rows.append((None, D(2020, 1, 1), D(2020, 1, 2)))
+    for key, s, e in rows:
+        by_key.setdefault(key, []).append((s, e))
+    expected = sorted((k or "", s, e, n) for k in by_key for _, s, e, n in brute_force_spans({k: by_key[k]}, 30))
     df = spark.createDataFrame(rows, "k string, s date, e date")
-    plain = intervals.merge_intervals(df, ["k"], "s", "e", 30, hot_key_rows=None)
-    # Any key over 100 rows counts as hot here, so the parallel scan runs on real segments.
-    scanned = intervals.merge_intervals(df, ["k"], "s", "e", 30, hot_key_rows=100)
-    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, scanned.collect()), key=repr)
-
-
-def test_previous_value_parallel_scan_matches_lag(spark):
+    for partitions in (1, 16):
+        merged = intervals.merge_intervals(df.repartition(partitions), ["k"], "s", "e", 30)
+        assert sorted((r[0] or "", *r[1:]) for r in merged.collect()) == expected
+
+
+def test_a_long_visit_has_few_periods_that_hold_each_day_once(spark):
+    spans = [(D(1970, 1, 1), D(2019, 12, 31)), (D(2020, 1, 31), D(2020, 3, 1)), (D(2020, 2, 1), D(2020, 2, 29)),
+             (D(2020, 2, 2), D(2020, 4, 29)), (D(2020, 5, 5), D(2020, 5, 5)), (D(2020, 12, 30), D(2021, 2, 28))]
+    df = spark.createDataFrame(spans, "s date, e date")
+    for row in df.select("s", "e", visits.covered_periods(F.col("s"), F.col("e")).alias("periods")).collect():
+        days = []
+        for first, month in row.periods:
+            after = (first.replace(day=1) + dt.timedelta(days=32)).replace(day=1) if month else first + dt.timedelta(days=1)
+            days += [first + dt.timedelta(days=i) for i in range((after - first).days)]
+        assert sorted(days) == [row.s + dt.timedelta(days=i) for i in range((row.e - row.s).days + 1)]
+        assert len(row.periods) <= 660
+
+
+def test_percentiles_match_sorted_values(spark):
+    from cdmflow.operators.profile import PERCENTILES, exact_distribution
+    rnd = random.Random(2)
+    rows = [(k, rnd.choice([rnd.gauss(0, 50), float(rnd.randint(-3, 3)), 7.5])) for k in (1, 2, None) for _ in range(501)]
+    rows += [(3, 1.0), (4, None)]
+    found = exact_distribution(spark.createDataFrame(rows, "k int, v double"), ["k"], "v").collect()
+    assert {r.k for r in found} == {1, 2, 3, None}
+    for r in found:
+        values = sorted(v for k, v in rows if k == r.k)
+        for name, q in PERCENTILES.items():
+            assert r[name] == values[-int(-len(values) * q // 1) - 1]
+
+
+def test_previous_value_matches_lag(spark):
     from pyspark.sql import Window
 
     from cdmflow.operators import scans
@@ -229,9 +257,11 @@ def test_previous_value_parallel_scan_matches_lag(spark):
     rows += [rows[3], rows[4]]  # exact repeats
     df = spark.createDataFrame(rows, "person string, day int, vid long")
     expected = df.withColumn("prev", F.lag("vid").over(Window.partitionBy("person").orderBy("day", "vid")))
-    # Any person over 100 rows counts as hot here, so the parallel scan runs.
-    got = scans.previous_value(df, ["person"], ["day"], "vid", "prev", hot_key_rows=100)
-    assert sorted(map(tuple, expected.collect()), key=repr) == sorted(map(tuple, got.collect()), key=repr)
+    got = scans.previous_value(df, ["person"], ["day"], "vid", "prev", scans.month_of_day(F.col("day")))
+    for partitions in (1, 16):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        assert sorted(map(tuple, expected.collect()), key=repr) == sorted(map(tuple, got.collect()), key=repr)
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
 
 
 def test_visit_golden_case_as_written(spark):
@@ -287,9 +317,9 @@ def test_cooccurrence_split_for_hot_persons_matches_plain_pairs(spark):
     for concepts in by_person.values():
         for a, b in combinations(sorted(concepts), 2):
             expected[(a, b)] = expected.get((a, b), 0) + 1
-    # Person 1 has 299 distinct concepts, over the threshold of 100 used here.
+    # Person 1 has 299 distinct concepts, so its pairs are dealt to three buckets.
     got = {(r.concept_a, r.concept_b): r.persons
-           for r in analytics.condition_cooccurrence(occ, hot_person_concepts=100, buckets=8).collect()}
+           for r in analytics.condition_cooccurrence(occ, concepts_per_task=100).collect()}
     assert got == expected
 
 
@@ -307,7 +337,7 @@ def test_decimal_text_allows_no_line_break(spark):
 
 def test_running_values_after_a_row_scale_with_the_rows(spark):
     rows = spark.range(40_000).select(F.lit("k").alias("key"), F.col("id").alias("at"))
-    out = running_extreme(rows, ["key"], [F.col("at")], F.col("at"), "next", kind="min", side="after")
+    out = running_extreme(rows, ["key"], [F.col("at")], F.col("at"), "next", F.floor(F.col("at") / 9000), kind="min", side="after")
     assert out.filter("next <> at + 1 or (next is null) <> (at = 39999)").count() == 0
 
 
