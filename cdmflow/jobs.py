@@ -419,8 +419,10 @@ def copy_report(spark: SparkSession, records_dir: str) -> DataFrame:
 
 
 def federated_sources(spark: SparkSession, records_dir: str) -> DataFrame:
-    """Diagnoses from the records store joined to concepts from the vocabulary store."""
-    return replication.federated_join(spark, PathStore(records_dir), PathStore(records_dir))
+    """Diagnoses from the records store joined to concepts from a vocabulary store of its own."""
+    vocabulary_store = _fresh_store(spark, "vocabulary")
+    replication.copy_tables(spark, PathStore(records_dir), vocabulary_store, ["concept"])
+    return replication.federated_join(spark, PathStore(records_dir), vocabulary_store)
 
 
 def publish_cdm(spark: SparkSession, records_dir: str) -> DataFrame:
