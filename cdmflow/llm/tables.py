@@ -49,6 +49,10 @@ def balanced_sample(rows: DataFrame, most: int) -> list:
     return chosen
 
 
+# Links that one task joins up at a time. Fewer, larger parts leave less to do in the rounds between them.
+EDGES_PER_TASK = 1_000_000
+
+
 def _star_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The components within one partition's edges, each as edges from its nodes to its smallest one."""
     parts = [(b["u"].to_numpy(np.int64), b["v"].to_numpy(np.int64)) for b in batches]
@@ -67,7 +71,7 @@ def _star_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"u": nodes[inner], "v": nodes[root[inner]]})
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each node of the graph with the smallest node of its connected component.
 
     ``edges`` has two long columns, ``a`` and ``b``. Each partition first joins up
@@ -78,10 +82,11 @@ def components(edges: DataFrame) -> DataFrame:
     their smallest. Rounds grow with the logarithm of the component size.
     Returns ``node`` and ``root``; roots are listed with themselves.
     """
-    def joined(found: DataFrame) -> DataFrame:
-        return stored(found.distinct().mapInPandas(_star_edges, "u long, v long"), "edges")
+    def joined(found: DataFrame, most: int) -> DataFrame:
+        dealt = found.repartition(most // edges_per_task + 1, "u", "v")
+        return stored(dealt.mapInPandas(_star_edges, "u long, v long"), "edges")
 
-    edges = joined(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")))
+    edges = joined(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")), edges.count())
     while True:
         ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")),
                                               F.struct(F.col("v").alias("node"), F.lit(0).alias("up")))).alias("end"))
@@ -93,6 +98,6 @@ def components(edges: DataFrame) -> DataFrame:
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = joined(small.unionByName(least.select("u", F.col("m").alias("v"))))
+        edges = joined(small.unionByName(least.select("u", F.col("m").alias("v"))), edges.count())
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())

@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from cdmflow.llm.tables import components
 
 
@@ -29,15 +27,10 @@ def test_components_over_one_and_many_partitions(spark):
     edges = chain + [(rng.randrange(100, 700), rng.randrange(100, 700)) for _ in range(350)] + [(5, 5), (5, 6)]
     expected = _expected([e for e in edges if e[0] != e[1]])
     rows = spark.createDataFrame(edges, "a long, b long")
-    coalesced = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    try:
-        for merge in ("true", "false"):
-            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge)
-            found = components(rows.repartition(7, F.col("a"))).collect()
-            assert {r.node: r.root for r in found} == expected
-            assert len(found) == len(expected)
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesced)
+    for edges_per_task in (30, 200, 1000):
+        found = components(rows, edges_per_task).collect()
+        assert {r.node: r.root for r in found} == expected
+        assert len(found) == len(expected)
 
 
 def test_no_edges(spark):
