@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cdmflow.functions.columns import calendar_date, parse_decimal_text
 from cdmflow.operators import analytics, closure, cohorts, intervals, model, profile, quality, visits, vocabulary
-from cdmflow.plans import conform
+from cdmflow.plans import conform, deidentify
 from cdmflow.plans.build import CDM_TABLES
 from cdmflow.plans.build import CdmBuild
 from cdmflow.session import fresh_path, workspace_path
@@ -275,6 +275,18 @@ def cohort_characterization(spark: SparkSession, records_dir: str) -> DataFrame:
     return cohorts.cohort_characterization(target, comparator, b.table("person"), conditions, b.table("drug_era"))
 
 
+def cohort_survival(spark: SparkSession, records_dir: str) -> DataFrame:
+    """How survival in the broadest condition's cohort falls with the days since entry, by gender."""
+    b = cdm_build(spark, records_dir)
+    return cohorts.cohort_survival(concept_cohort(spark, records_dir), b.table("person"), b.table("death"))
+
+
+def drug_safety_signals(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Conditions diagnosed more often than expected within 30 days after people start a drug."""
+    b = cdm_build(spark, records_dir)
+    return cohorts.drug_safety_signals(b.table("drug_era"), b.table("condition_occurrence"))
+
+
 def visit_counts_by_month(spark: SparkSession, records_dir: str) -> DataFrame:
     """Visits, persons and mean length of stay per visit concept and month."""
     return analytics.visit_counts_by_month(cdm_build(spark, records_dir).table("visit_occurrence"))
@@ -425,6 +437,14 @@ def federated_sources(spark: SparkSession, records_dir: str) -> DataFrame:
     return replication.federated_join(spark, PathStore(records_dir), vocabulary_store)
 
 
+def deidentify_cdm(spark: SparkSession, records_dir: str, secret: str = "release-1") -> DataFrame:
+    """Copy the built CDM to a new store without identities; report each person's rows and dates there.
+
+    Pass a ``secret`` of your own for a copy that leaves the hospital.
+    """
+    return deidentify.deidentify_cdm(_built_tables(spark, records_dir), _fresh_store(spark, "deidentified"), secret)
+
+
 def publish_cdm(spark: SparkSession, records_dir: str) -> DataFrame:
     """Publish the built CDM to a new store only if every check passes (blocked otherwise)."""
     b = cdm_build(spark, records_dir)

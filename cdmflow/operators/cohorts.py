@@ -102,3 +102,54 @@ def cohort_characterization(target: DataFrame, comparator: DataFrame, person: Da
     p, q = (F.col(f"{name}_persons") / F.lit(float(sizes.get(name, 0)) or None).cast("double") for name in ("target", "comparator"))
     spread = F.sqrt((p * (1 - p) + q * (1 - q)) / 2)
     return counts.withColumn("std_difference", F.when(spread > 0, (p - q) / spread))
+
+
+def cohort_survival(cohort: DataFrame, person: DataFrame, death: DataFrame) -> DataFrame:
+    """How a cohort's survival falls with the days since entry, by gender (Kaplan-Meier).
+
+    A person is followed from entry to death, or to the end of their time in
+    the cohort if they are alive then. One row per gender and day with deaths:
+    the persons still followed on that day, the deaths, and the share of
+    persons who live longer. Persons who died before entry are left out.
+    """
+    died = death.groupBy("person_id").agg(F.min("death_date").alias("died"))
+    members = (cohort.select(F.col("subject_id").alias("person_id"), "cohort_start_date", "cohort_end_date").distinct()
+               .join(person.select("person_id", "gender_concept_id"), "person_id").join(died, "person_id", "left")
+               .filter(F.col("died").isNull() | (F.col("died") >= F.col("cohort_start_date"))))
+    dead = F.coalesce(F.col("died") <= F.col("cohort_end_date"), F.lit(False))
+    last = F.when(dead, F.col("died")).otherwise(F.col("cohort_end_date"))
+    # From here on there is one row per gender and day, however many persons there are.
+    days = (members.groupBy("gender_concept_id", F.datediff(last, "cohort_start_date").alias("day"))
+            .agg(F.count("*").alias("leaving"), F.count_if(dead).alias("deaths")))
+    onwards = Window.partitionBy("gender_concept_id").orderBy(F.desc("day"))
+    risk = days.withColumn("at_risk", F.sum("leaving").over(onwards)).filter("deaths > 0")
+    so_far = Window.partitionBy("gender_concept_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return risk.select("gender_concept_id", "day", "at_risk", "deaths",
+                       F.product(1 - F.col("deaths") / F.col("at_risk")).over(so_far).alias("survival"))
+
+
+def drug_safety_signals(drug_era: DataFrame, condition_occurrence: DataFrame, days: int = 30) -> DataFrame:
+    """Conditions first diagnosed within ``days`` after a person starts a drug, against what other drugs lead one to expect.
+
+    A first start of an ingredient is at risk of a condition unless the person
+    had it by then. Most starts are at risk of most conditions, so they aren't
+    listed: from all starts of the ingredient, those with an earlier diagnosis are
+    taken off. ``expected_cases`` are the cases there would be if every
+    ingredient had the condition's overall rate. Concept 0 is left out.
+    """
+    starts = (drug_era.filter((F.col("drug_concept_id") != 0) & F.col("drug_era_start_date").isNotNull())
+              .groupBy("person_id", "drug_concept_id").agg(F.min("drug_era_start_date").alias("start")))
+    onsets = (condition_occurrence.filter((F.col("condition_concept_id") != 0) & F.col("condition_start_date").isNotNull())
+              .groupBy("person_id", "condition_concept_id").agg(F.min("condition_start_date").alias("onset")))
+    pairs = (starts.join(onsets, "person_id").filter(F.col("onset") <= F.date_add("start", days))
+             .groupBy("drug_concept_id", "condition_concept_id")
+             .agg(F.count_if(F.col("onset") <= F.col("start")).alias("had_it"), F.count_if(F.col("onset") > F.col("start")).alias("cases")))
+    by_drug = starts.groupBy("drug_concept_id").agg(F.count("*").alias("starts"))
+    everything = by_drug.agg(F.sum("starts")).first()[0] or 0
+    by_condition = pairs.groupBy("condition_concept_id").agg(
+        F.sum("cases").alias("all_cases"), (F.lit(everything) - F.sum("had_it")).alias("all_at_risk"))
+    at_risk = F.col("starts") - F.col("had_it")
+    expected = at_risk * F.col("all_cases") / F.col("all_at_risk")
+    return (pairs.filter("cases > 0").join(by_drug, "drug_concept_id").join(by_condition, "condition_concept_id")
+            .select("drug_concept_id", "condition_concept_id", at_risk.alias("starts_at_risk"), "cases",
+                    expected.alias("expected_cases"), (F.col("cases") / expected).alias("ratio")))

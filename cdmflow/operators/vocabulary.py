@@ -2,9 +2,9 @@
 
 Both maps share one 16-column shape: the ``source_*`` side describes the
 code as it appears in records, the ``target_*`` side the concept it maps to.
-The vocabulary is a dimension of fixed size; these joins are left to the
-optimizer, which broadcasts a side only when its measured size is under the
-broadcast threshold.
+Events look up their codes in narrow lists of the codes that a rule allows.
+Such a list is measured first and sent to all tasks if it is small enough, so
+that a table of events isn't shuffled by code, where a few codes hold most rows.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ MAP_COLUMNS = [
     "target_concept_class_id", "target_invalid_reason", "target_standard_concept",
 ]
 
+# Lookups up to this many bytes are sent to all tasks; larger ones are joined by key.
+BROADCAST_BYTES = 64 << 20
+
 _SOURCE_FROM_CONCEPT = {
     "source_code": "concept_code", "source_concept_id": "concept_id",
     "source_code_description": "concept_name", "source_vocabulary_id": "vocabulary_id",
@@ -101,6 +104,12 @@ def source_to_source_map(concept: DataFrame, source_to_concept_map: DataFrame) -
     return self_part.select(*MAP_COLUMNS).unionByName(custom.select(*MAP_COLUMNS)).distinct()
 
 
+def _sent_if_small(lookup: DataFrame) -> DataFrame:
+    """The lookup, marked for broadcasting if its measured size allows."""
+    size = lookup.agg(F.sum(F.coalesce(F.octet_length("source_code"), F.lit(0)) + 40)).first()[0] or 0
+    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+
+
 def standard_targets(standard_map: DataFrame, domain: str | None = None,
                      target_vocabulary: str | None = None,
                      source_vocabulary: str | None = None,
@@ -118,7 +127,7 @@ def standard_targets(standard_map: DataFrame, domain: str | None = None,
         cond &= F.col("source_vocabulary_id") == F.lit(source_vocabulary)
     if source_domain is not None:
         cond &= F.col("source_domain_id") == F.lit(source_domain)
-    return standard_map.filter(cond).select("source_code", "target_concept_id")
+    return _sent_if_small(standard_map.filter(cond).select("source_code", "target_concept_id"))
 
 
 def source_concepts(source_map: DataFrame, vocabulary: str | None = None,
@@ -129,7 +138,7 @@ def source_concepts(source_map: DataFrame, vocabulary: str | None = None,
         cond &= F.col("source_vocabulary_id") == F.lit(vocabulary)
     if domain is not None:
         cond &= F.col("source_domain_id") == F.lit(domain)
-    return source_map.filter(cond).select("source_code", "source_concept_id")
+    return _sent_if_small(source_map.filter(cond).select("source_code", "source_concept_id"))
 
 
 def map_codes(events: DataFrame, code_col: str, targets: DataFrame, sources: DataFrame | None,

@@ -2,7 +2,8 @@
 
 Each table is read once and written once; its row count is taken while the
 rows are written (``DataFrame.observe``), not by scanning the source again,
-so a report states the rows that actually moved. A copy of a store onto
+so a report states the rows that actually moved. A checksum taken in the same
+pass shows whether the target holds the same values. A copy of a store onto
 itself is refused before anything is read. Only tables missing from the
 source are skipped; any other failure propagates.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cdmflow.sources.stores import PathStore
@@ -41,14 +42,31 @@ def _refuse_self_copy(spark: SparkSession, source, target, source_schema, target
         raise SelfCopyRefused(f"refusing to copy {source!r} schema {source_schema!r} onto itself")
 
 
+def _contents(columns: list[str]) -> list[Column]:
+    """Aggregates that tell two tables apart: the number of rows and a checksum of all values.
+
+    The checksum adds up one hash per row, so the order of rows doesn't matter
+    and repeated rows count each time. Hashing skips nulls; a flag per column
+    marks where they stood.
+    """
+    cells = [cell for c in columns for cell in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    return [F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*cells).cast("decimal(38,0)")).alias("checksum")]
+
+
+def _copy(spark: SparkSession, source, target, table: str, source_schema: str | None, target_schema: str | None):
+    """Copies one table; returns what was read from it and its contents as they went by."""
+    df = source.read(spark, table, source_schema)
+    moved = Observation(f"copy_{table}")
+    target.write(df.observe(moved, *_contents(df.columns)), table, target_schema, mode="overwrite")
+    return df, moved.get
+
+
 def copy_table(spark: SparkSession, source, target, table: str, source_schema: str | None = None,
                target_schema: str | None = None) -> tuple[int, float]:
     """Copy one table, replacing the target's; returns (rows moved, seconds)."""
     began = time.monotonic()
-    df = source.read(spark, table, source_schema)
-    moved = Observation(f"copy_{table}")
-    target.write(df.observe(moved, F.count(F.lit(1)).alias("rows")), table, target_schema, mode="overwrite")
-    return int(moved.get["rows"]), time.monotonic() - began
+    _, moved = _copy(spark, source, target, table, source_schema, target_schema)
+    return int(moved["rows"]), time.monotonic() - began
 
 
 def copy_tables(spark: SparkSession, source, target, tables: list[str], source_schema: str | None = None,
@@ -115,16 +133,24 @@ def restore_schemas(spark: SparkSession, backup, working, schemas: list[str] | N
 
 def copy_report(spark: SparkSession, source, target, tables: list[str], source_schema: str | None = None,
                 target_schema: str | None = None) -> DataFrame:
-    """Copy tables and report rows read, rows in the target afterwards, and a match flag."""
-    copied = copy_tables(spark, source, target, tables, source_schema, target_schema).collect()
+    """Copy tables and report the rows that moved, the rows in the target afterwards, and whether they match.
+
+    A copy matches if it holds as many rows and every value is the same. The
+    source is read once: its side is taken while the rows are written.
+    """
+    _refuse_self_copy(spark, source, target, source_schema, target_schema)
     report = []
-    for row in copied:
-        target_rows = None
-        if row["status"] == "copied":
-            target_rows = target.read(spark, row["table_name"], target_schema).count()
-        source_rows = row["rows_copied"]
-        matches = source_rows is not None and target_rows is not None and source_rows == target_rows
-        report.append((row["table_name"], source_rows, target_rows, matches, row["status"]))
+    for table in tables:
+        if not source.has_table(spark, table, source_schema):
+            report.append((table, None, None, False, "skipped"))
+            continue
+        df, moved = _copy(spark, source, target, table, source_schema, target_schema)
+        # A store may keep a column under a wider type; values are compared in the source's.
+        stored = target.read(spark, table, target_schema).select(
+            *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in df.schema])
+        found = stored.agg(*_contents(df.columns)).first()
+        same = (moved["rows"], moved["checksum"]) == (found["rows"], found["checksum"])
+        report.append((table, moved["rows"], found["rows"], same, "copied"))
     return spark.createDataFrame(
         report, "table_name string, source_rows bigint, target_rows bigint, matches boolean, status string")
 

@@ -355,3 +355,18 @@ def test_jdbc_store_tells_missing_tables_and_schemas(spark):
     assert store.has_schema(spark, "cdm") and not store.has_schema(spark, "other")
     with pytest.raises(TableMissing):
         store.read(spark, "devices", "cdm")
+
+
+def test_events_are_not_shuffled_by_code(spark):
+    codes = spark.range(2000).selectExpr(
+        "cast(id as string) as source_code", "id as target_concept_id", "'S' as target_standard_concept",
+        "cast(null as string) as target_invalid_reason", "'Condition' as target_domain_id")
+    events = spark.range(5000).selectExpr("cast(id % 10 as string) as code")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mapped = vocabulary.map_codes(events, "code", vocabulary.standard_targets(codes, "Condition"), None)
+        assert "hashpartitioning" not in mapped._jdf.queryExecution().executedPlan().toString()
+        assert mapped.count() == 5000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

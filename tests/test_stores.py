@@ -86,6 +86,20 @@ def test_copy_report_counts_missing_tables_as_skipped(spark):
     assert rows["absent"].status == "skipped" and rows["absent"].source_rows is None and not rows["absent"].matches
 
 
+def test_copy_report_notices_a_changed_value(spark):
+    class Careless(PathStore):
+        def write(self, df, *args, **kwargs):
+            # Made-up fault: one value moves to the column beside it while rows and counts stay the same.
+            moved = df.selectExpr("id", "if(id = 3, null, a) as a", "if(id = 3, a, b) as b")
+            super().write(moved, *args, **kwargs)
+
+    source = PathStore(fresh_path(spark, "s"))
+    source.write(spark.range(7).selectExpr("id", "cast(id as string) as a", "cast(null as string) as b"), "t")
+    for target, same in ((PathStore(fresh_path(spark, "t")), True), (Careless(fresh_path(spark, "t")), False)):
+        row = replication.copy_report(spark, source, target, ["t"]).first()
+        assert (row.source_rows, row.target_rows, row.matches) == (7, 7, same)
+
+
 def test_catalog_store_tables_views_and_backup(spark):
     from cdmflow.sources.stores import CatalogStore
     working, backup = CatalogStore("work_"), CatalogStore("backup_")
