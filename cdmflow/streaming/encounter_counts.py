@@ -3,8 +3,9 @@
 The stream keeps, as Structured Streaming state, the running number of
 encounters per (class, day, patient). In update mode every micro-batch
 emits the new absolute values of the keys it touched; ``foreachBatch``
-writes them into a table partitioned by day and recomputes only the days
-those keys fall on (dynamic partition overwrite). Because the emitted values
+writes them into a table partitioned by month and recomputes only the months
+those keys fall on (dynamic partition overwrite). A long history has many
+thousand days, too many for a folder each. Because the emitted values
 are absolute, replaying a micro-batch after a failure writes the same rows
 again, so restarts from the checkpoint give the same result. Late rows for
 a day already reported update that day.
@@ -31,29 +32,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def _write_months(rows: DataFrame, path: str) -> None:
+    """Replaces the months that ``rows`` has; a month is in one file, or in several if it is large."""
+    (rows.repartitionByRange("start_month", "start_day", "encounterclass").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("start_month").parquet(path))
+
+
 def upsert_days(pairs_dir: str, days_dir: str):
     """A ``foreachBatch`` function merging updated (class, day, patient) counts."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.select("encounterclass", "start_day", "patient", "encounters").checkpoint(eager=True)
-        days = updates.select("start_day").distinct()
+        # Encounters without a start share month 0.
+        month = F.coalesce(F.year("start_day") * 100 + F.month("start_day"), F.lit(0))
+        merged = updates = batch.select("encounterclass", "start_day", "patient", "encounters",
+                                        month.alias("start_month")).checkpoint(eager=True)
         if _exists(spark, pairs_dir):
-            stored = spark.read.parquet(pairs_dir).join(days, "start_day", "left_semi")
-            kept = stored.join(updates, [stored["encounterclass"].eqNullSafe(updates["encounterclass"]),
-                                         stored["start_day"].eqNullSafe(updates["start_day"]),
-                                         stored["patient"].eqNullSafe(updates["patient"])], "left_anti")
-            merged = kept.unionByName(updates)
-        else:
-            merged = updates
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("start_day").parquet(pairs_dir))
-        per_day = merged.groupBy("encounterclass", "start_day").agg(
+            months = updates.select("start_month").distinct()
+            stored = spark.read.parquet(pairs_dir).join(F.broadcast(months), "start_month", "left_semi")
+            # Running counts only grow, so the larger one is the newer one.
+            merged = (stored.unionByName(updates).groupBy("encounterclass", "start_day", "patient", "start_month")
+                      .agg(F.max("encounters").alias("encounters")).checkpoint(eager=True))
+        _write_months(merged, pairs_dir)
+        _write_months(merged.groupBy("encounterclass", "start_day", "start_month").agg(
             F.sum("encounters").cast("bigint").alias("encounters"),
-            F.count(F.lit(1)).alias("patients"))
-        (per_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("start_day").parquet(days_dir))
+            F.count_distinct("patient").alias("patients")), days_dir)
 
     return apply
 
