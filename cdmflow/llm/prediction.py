@@ -167,8 +167,13 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     """The distinct keys in order, and the sum of each one's counts."""
     if not keys:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
+    found, n = np.concatenate(keys), np.concatenate(counts)
+    # Millions of grams at a time: each array goes as soon as the next one is made.
+    order = np.argsort(found)
+    found, n = found[order], n[order]
+    del order
+    begin = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
+    return found[begin], np.add.reduceat(n, begin).astype(np.int64, copy=False) if len(begin) else n.astype(np.int64)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -201,14 +206,22 @@ def count_grams(texts: DataFrame, order: int, parts: int) -> DataFrame:
     One row for each block and part of the model, with its grams and their
     counts as packed arrays. A block may have several such rows.
     """
-    def packed(block: int, found: list) -> pd.DataFrame:
+    # Contexts that end in the same two bytes belong to the same part.
+    part_of = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(parts)).astype(np.int32)
+
+    def packed(block: int, found: list) -> Iterator[pd.DataFrame]:
         keys, counts = _summed(*zip(*found))
-        # Contexts that end in the same two bytes belong to the same part.
-        part = (mix(keys >> np.uint64(8) & np.uint64(0xFFFF)) % np.uint64(parts)).astype(np.int64)
+        found.clear()
+        part = part_of[keys >> np.uint64(8) & np.uint64(0xFFFF)]
         by_part = np.argsort(part, kind="stable")
-        held, begin = np.unique(part[by_part], return_index=True)
-        return pd.DataFrame({"block": block, "part": held, **{
-            name: [_packed(x) for x in np.split(values[by_part], begin[1:])] for name, values in (("grams", keys), ("counts", counts))}})
+        part, keys, counts = part[by_part], keys[by_part], counts[by_part]
+        del by_part
+        held, begin = np.unique(part, return_index=True)
+        slices = [slice(*ends) for ends in zip(begin, [*begin[1:], len(part)])]
+        # A few parts at a time, as packing copies them.
+        for i in range(0, len(held), 4):
+            yield pd.DataFrame({"block": block, "part": held[i:i + 4].astype(np.int64), "grams": [_packed(keys[x]) for x in slices[i:i + 4]],
+                                "counts": [_packed(counts[x]) for x in slices[i:i + 4]]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block, size, found = None, 0, []
@@ -216,19 +229,20 @@ def count_grams(texts: DataFrame, order: int, parts: int) -> DataFrame:
             for owner, rows in batch.groupby("block", sort=False)["text"]:
                 rows = rows.tolist()
                 for part in chunks(rows):
-                    if size >= BLOCK_SIZE:
+                    # Summed up before repeats take more room than the distinct grams so far.
+                    if found and size >= min(BLOCK_SIZE, BLOCK_SIZE // 4 + 2 * len(found[0][0])):
                         found = [_summed(*zip(*found))]
                         size = len(found[0][0])
                     # Half a block of distinct grams is all that a task keeps.
                     if found and (owner != block or size >= BLOCK_SIZE // 2 and len(found) == 1):
-                        yield packed(block, found)
+                        yield from packed(block, found)
                         size, found = 0, []
                     block = owner
                     data, begin = plain_bytes(rows[part], order)
                     found.append(np.unique(grams(data, begin, order), return_counts=True))
                     size += len(found[-1][0])
         if found:
-            yield packed(block, found)
+            yield from packed(block, found)
     return texts.select("block", "text").mapInPandas(run, "block long, part long, grams binary, counts binary")
 
 
