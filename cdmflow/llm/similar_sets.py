@@ -33,7 +33,9 @@ PERCENT = 75
 # Text per key range of the first pass; a task holds one range at a time.
 RANGE_BYTES = 10_000_000
 
-_COUNTS = "id long, text_key long, set long, size int, sampled int, shared int"
+_COUNTS = "id long, text_key long, set long, size int, sampled int, shared int, part int, sets binary, counts binary"
+_KINDS = {"id": "Int64", "text_key": "Int64", "set": "Int64", "size": "Int32", "sampled": "Int32", "shared": "Int32", "part": "Int32",
+          "sets": object, "counts": object}
 _DEALT = ("range int, keys binary, owners binary, sets binary, ids binary, text_keys binary, sizes binary, sampled binary, "
           "shared binary")
 
@@ -84,37 +86,55 @@ def _deal(width: int, ranges: int):
     return run
 
 
-def _count_shared(rows: pd.DataFrame) -> pd.DataFrame:
-    """For one key range: how many of each set's shingles another set has too."""
-    found, keys, owners = [], [], []
-    for r in rows.itertuples(index=False):
-        sets = np.frombuffer(r.sets, np.uint64)
-        if r.keys is None:
-            known = np.frombuffer(r.owners, bool)
-            ids = pd.array(np.frombuffer(r.ids, np.int64), "Int64")
-            ids[~known] = pd.NA
-            found.append(pd.DataFrame({"id": ids, "text_key": np.frombuffer(r.text_keys, np.int64),
-                                       "set": sets.view(np.int64), "size": np.frombuffer(r.sizes, np.int32),
-                                       "sampled": np.frombuffer(r.sampled, np.int32),
-                                       "shared": np.frombuffer(r.shared, np.int32)}))
-        else:
-            keys.append(np.frombuffer(r.keys, np.uint32))
-            owners.append(sets[np.frombuffer(r.owners, np.uint32 if len(sets) > 65_535 else np.uint16)])
-    if keys:
-        key, owner = np.concatenate(keys), np.concatenate(owners)
-        del keys, owners
-        order = np.argsort(key)
-        key, owner = key[order], owner[order]
-        begin = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        size = np.diff(np.append(begin, len(key)))
-        del key, order
-        # Different owners in a run, or one entry that stood for several sets.
-        least = np.minimum.reduceat(owner, begin)
-        met = np.repeat((np.maximum.reduceat(owner, begin) != least) | (least == 0), size) & (owner != 0)
-        sets, shared = np.unique(owner[met], return_counts=True)
-        found.append(pd.DataFrame({"id": pd.array([pd.NA] * len(sets), "Int64"), "text_key": 0, "set": sets.view(np.int64),
-                                   "size": np.int32(-1), "sampled": np.int32(0), "shared": shared.astype(np.int32)}))
-    return pd.concat(found, ignore_index=True)
+def _count_shared(parts: int):
+    """For one key range: how many of each set's shingles another set has too.
+
+    A set can have shingles in every range, so these counts are packed, in
+    ``parts`` by the set's name; see ``_total``.
+    """
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        found, keys, owners = [], [], []
+        for r in rows.itertuples(index=False):
+            sets = np.frombuffer(r.sets, np.uint64)
+            if r.keys is None:
+                known = np.frombuffer(r.owners, bool)
+                ids = pd.array(np.frombuffer(r.ids, np.int64), "Int64")
+                ids[~known] = pd.NA
+                found.append(pd.DataFrame({"id": ids, "text_key": np.frombuffer(r.text_keys, np.int64),
+                                           "set": sets.view(np.int64), "size": np.frombuffer(r.sizes, np.int32),
+                                           "sampled": np.frombuffer(r.sampled, np.int32),
+                                           "shared": np.frombuffer(r.shared, np.int32)}))
+            else:
+                keys.append(np.frombuffer(r.keys, np.uint32))
+                owners.append(sets[np.frombuffer(r.owners, np.uint32 if len(sets) > 65_535 else np.uint16)])
+        if keys:
+            key, owner = np.concatenate(keys), np.concatenate(owners)
+            del keys, owners
+            order = np.argsort(key)
+            key, owner = key[order], owner[order]
+            begin = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            size = np.diff(np.append(begin, len(key)))
+            del key, order
+            # Different owners in a run, or one entry that stood for several sets.
+            least = np.minimum.reduceat(owner, begin)
+            met = np.repeat((np.maximum.reduceat(owner, begin) != least) | (least == 0), size) & (owner != 0)
+            sets, shared = np.unique(owner[met], return_counts=True)
+            part = sets % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            held, begin = np.unique(part[order], return_index=True)
+            found.append(pd.DataFrame({"part": held.astype(np.int32), **{
+                name: [x.tobytes() for x in np.split(values[order], begin[1:])][:len(held)]
+                for name, values in (("sets", sets), ("counts", shared.astype(np.int32)))}}))
+        return pd.concat([f.reindex(columns=list(_KINDS)).astype(_KINDS) for f in found], ignore_index=True)
+    return run
+
+
+def _total(rows: pd.DataFrame) -> pd.DataFrame:
+    """Adds up the packed counts of one part's sets."""
+    sets = np.concatenate([np.frombuffer(x, np.int64) for x in rows["sets"]])
+    counts = np.concatenate([np.frombuffer(x, np.int32) for x in rows["counts"]])
+    names, at = np.unique(sets, return_inverse=True)
+    return pd.DataFrame({"set": names, "shared": np.bincount(at, counts).astype(np.int32)})
 
 
 def _sets(width: int):
@@ -164,10 +184,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     volume = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = 1 + volume // RANGE_BYTES
     counts = stored(own.mapInPandas(_deal(width, ranges), _DEALT).groupBy("range")
-                    .applyInPandas(_count_shared, _COUNTS), "shared")
-    documents = counts.where("size >= 0")
-    names = (counts.where("set <> 0").groupBy("set")
-             .agg(F.min("id").alias("id"), F.min(F.when(F.col("size") >= 0, F.col("text_key"))).alias("text_key"),
+                    .applyInPandas(_count_shared(1 + ranges // 8), _COUNTS), "shared")
+    documents = counts.where("part is null").select("id", "text_key", "set", "size", "sampled", "shared")
+    totals = counts.where("part is not null").groupBy("part").applyInPandas(_total, "set long, shared int")
+    names = (documents.unionByName(totals, allowMissingColumns=True).where("set <> 0").groupBy("set")
+             .agg(F.min("id").alias("id"), F.min("text_key").alias("text_key"),
                   F.max("size").alias("size"), F.max("sampled").alias("sampled"), F.sum("shared").alias("shared")))
     names = stored(names, "sets")
     likely = names.where(F.col("sampled") - F.col("shared") <= F.col("size") - _at_least(F.col("size"), percent))
