@@ -37,7 +37,7 @@ def _possible_parts(people: DataFrame) -> DataFrame:
               for moved in range(max(-part, longer - EDITS + part), min(part, longer + EDITS - part) + 1)]
     listed = F.array(*[F.struct(F.lit(a).alias("longer"), F.lit(b).alias("part"), F.lit(c).alias("moved")) for a, b, c in places])
     tried = people.withColumn("place", F.explode(listed)).select(
-        "id", "name", "born", (F.length("name") - F.col("place.longer")).alias("length"), "place.part", "place.moved").filter("length >= 0")
+        "name", "born", (F.length("name") - F.col("place.longer")).alias("length"), "place.part", "place.moved").filter("length >= 0")
     start, end = (F.floor((F.col("part") + k) * F.col("length") / (EDITS + 1)) for k in (0, 1))
     return (tried.filter(start + F.col("moved") >= 0)
             .withColumn("text", _part("name", start + F.col("moved"), end + F.col("moved"))).drop("moved"))
@@ -52,11 +52,15 @@ def link_patients(ours: DataFrame, theirs: DataFrame) -> DataFrame:
 
     Names aren't compared in pairs for every birthdate: of three parts of a name, two
     edits leave one whole, so only names that share a part near the same place meet.
+    Patients with the same name and birthdate are compared as one.
     """
     same = ["born", "length", "part", "text"]
-    a = _own_parts(_identity(theirs)).select(*same, F.col("id").alias("patient_a"), F.col("name").alias("name_a"))
-    b = _possible_parts(_identity(ours)).select(*same, F.col("id").alias("patient_b"), F.col("name").alias("name_b"))
-    met = b.join(a, same).withColumn("edits", F.levenshtein("name_a", "name_b", EDITS)).filter("edits >= 0")
-    best = met.groupBy("patient_b").agg(F.min(F.struct("edits", "patient_a")).alias("best"))
+    own = _identity(ours)
+    a = _own_parts(_identity(theirs).groupBy("name", "born").agg(F.min(F.struct("id")).alias("first")).select("name", "born", "first.id")).select(
+        *same, F.col("id").alias("patient_a"), F.col("name").alias("name_a"))
+    b = _possible_parts(own.select("name", "born").distinct()).select(*same, "name")
+    met = b.join(a, same).withColumn("edits", F.levenshtein("name_a", "name", EDITS)).filter("edits >= 0")
+    nearest = met.groupBy("name", "born").agg(F.min(F.struct("edits", "patient_a")).alias("best"))
+    best = own.join(nearest, ["name", "born"]).groupBy(F.col("id").alias("patient_b")).agg(F.min("best").alias("best"))
     return (ours.select(F.col("id").alias("patient_b")).join(best, "patient_b", "left")
             .select("patient_b", F.col("best.patient_a").alias("patient_a"), F.col("best.edits").alias("edits")))

@@ -47,3 +47,31 @@ def test_links_equal_those_of_all_pairs(spark):
 
 def test_no_patients(spark):
     assert link_patients(spark.createDataFrame([], _SCHEMA), spark.createDataFrame([], _SCHEMA)).count() == 0
+
+
+def _rows_joined(df) -> int:
+    """The most rows that any join of a query gives."""
+    df.collect()
+    plans, most = [df._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            plans.append(plan.executedPlan())
+        elif "QueryStage" in plan.nodeName():
+            plans.append(plan.plan())
+        if "Join" in plan.nodeName():
+            most = max(most, plan.metrics().apply("numOutputRows").value())
+        children = plan.children()
+        plans += [children.apply(i) for i in range(children.size())]
+    return most
+
+
+def test_patients_with_equal_names_and_birthdates_are_compared_once(spark):
+    # Made-up patients: 300 namesakes born on one day at each hospital.
+    born = dt.date(1980, 3, 4)
+    theirs = spark.createDataFrame([(f"a{i:03}", "ann", "lee", born) for i in range(300)], _SCHEMA)
+    ours = spark.createDataFrame([(f"b{i:03}", "ann", "lea", born) for i in range(300)], _SCHEMA)
+    links = link_patients(ours, theirs)
+    assert {(r.patient_a, r.edits) for r in links.collect()} == {("a000", 1)}
+    assert links.count() == 300
+    assert 0 < _rows_joined(links) <= 300
