@@ -370,3 +370,28 @@ def test_events_are_not_shuffled_by_code(spark):
         assert mapped.count() == 5000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_visits_are_joined_once(spark, tmp_path):
+    encounters = spark.createDataFrame(
+        [(f"e{i}", f"p{i % 5}", "ambulatory", f"2020-01-{i + 1:02} 08:00:00", f"2020-01-{i + 1:02} 09:00:00", "d") for i in range(20)],
+        "id string, patient string, encounterclass string, start string, stop string, provider string").select(
+        "id", "patient", "encounterclass", F.col("start").cast("timestamp_ntz").alias("start"), F.col("stop").cast("timestamp_ntz").alias("stop"), "provider")
+    encounters.write.parquet(f"{tmp_path}/encounters")
+    encounters = spark.read.parquet(f"{tmp_path}/encounters")
+    providers = spark.createDataFrame([("d", 1)], "provider_source_value string, provider_id bigint")
+    persons = spark.createDataFrame([(f"p{i}", i) for i in range(5)], "person_source_value string, person_id bigint")
+    candidates = visits.all_visits(encounters)
+    # As for tables too large to be sent to all tasks.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        final = visits.final_visit_ids(visits.assign_visit_candidates(encounters, candidates)).localCheckpoint()
+        context = visits.encounter_context(encounters, final, providers)
+        chosen = visits.visit_occurrence(candidates, final, persons, context.localCheckpoint())
+        plan = chosen._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert chosen.count() == 20
+    # Chosen visits, persons and encounters are joined once, not once more for the previous visit.
+    assert plan.count("SortMergeJoin") == 3
