@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from cdmflow.operators.vocabulary import sent_if_small
 from cdmflow.plans.build import CdmBuild
 from cdmflow.plans.combine import id_offsets, shift_ids
 from cdmflow.plans.schemas import DATE_PAIRS
@@ -120,10 +121,15 @@ class RefreshedCdm:
         for name, df in records.items():
             self._write(df, "records", name, version, "patient")
         self._arrived = list(records)
-        affected = self._affected(version)
-        built = self._rebuilt(affected, version)
-        buckets = [r[0] for r in affected.select(self._bucket("person_id")).distinct().collect()]
         old = {name: self.table(name) for name in PERSON_TABLES} if version > 1 else {}
+        if old:
+            visitors = self._visitors(version)
+            affected = self._affected(version, visitors)
+            built = self._rebuilt(affected, visitors, version)
+            buckets = [r[0] for r in affected.select(self._bucket("person_id")).distinct().collect()]
+        else:
+            # The first load is a build of all its records: there is nothing to follow or to leave out.
+            built = self._build({name: self._records(name, version) for name in records}, self.base.table("person"))
         offsets = id_offsets(old)
         # Detail ids follow from visit ids, so both move by the same number.
         offsets["visit_detail"] = offsets["visit_occurrence"]
@@ -143,53 +149,60 @@ class RefreshedCdm:
         self._places, self._arrived = None, []
         return version
 
-    def _affected(self, version: int) -> DataFrame:
+    def _visitors(self, version: int) -> DataFrame:
+        """Patients whose events name an encounter of another patient, its ``owner``; few, if any."""
+        work = PathStore(fresh_path(self.spark, "visitors"))
+        named = None
+        for name in DELIVERED[1:]:
+            events = self._records(name, version)
+            if events is not None:
+                own = events.select("patient", "encounter")
+                named = own if named is None else named.unionByName(own)
+        encounters = self._records("encounters", version)
+        if named is None or encounters is None:
+            return self.spark.createDataFrame([], "patient string, owner string")
+        owners = encounters.select(F.col("id").alias("encounter"), F.col("patient").alias("owner"))
+        work.write(named.join(owners, "encounter").where("patient <> owner").select("patient", "owner").distinct(), "visitors")
+        return work.read(self.spark, "visitors")
+
+    def _affected(self, version: int, visitors: DataFrame) -> DataFrame:
         """The persons whose rows may change: ``person_id`` and ``person_source_value``."""
+        persons = self.base.table("person").select("person_id", F.col("person_source_value").alias("patient"))
         named = None
         for name in self._arrived:
             own = self._stored("records", name, [(version, b) for b in range(self.buckets)]).select("patient").distinct()
             named = own if named is None else named.unionByName(own)
-        persons = self.base.table("person").select("person_id", F.col("person_source_value").alias("patient"))
         if named is None:
             return persons.limit(0)
-        named = named.distinct()
-        encounters = self._records("encounters", version)
-        if encounters is not None:
-            # A new encounter can change the visits of its patient, and so any event that names one of that patient's encounters.
-            moved = encounters.join(named, "patient", "left_semi").select(F.col("id").alias("encounter"), F.col("patient").alias("owner"))
-            for name in DELIVERED[1:]:
-                events = self._records(name, version)
-                if events is not None:
-                    others = events.select("patient", "encounter").join(moved.distinct(), "encounter").where("patient <> owner")
-                    named = named.unionByName(others.select("patient").distinct())
+        # A new encounter can change the visits of its patient, and so any event that names one of that patient's encounters.
+        others = visitors.join(named.select(F.col("patient").alias("owner")), "owner", "left_semi").select("patient")
         work = PathStore(fresh_path(self.spark, "affected"))
-        work.write(persons.join(named.distinct(), "patient", "left_semi"), "persons")
+        work.write(persons.join(named.unionByName(others).distinct(), "patient", "left_semi"), "persons")
         return work.read(self.spark, "persons")
 
-    def _rebuilt(self, affected: DataFrame, version: int) -> CdmBuild:
-        """A build of the affected persons' tables alone."""
+    def _rebuilt(self, affected: DataFrame, visitors: DataFrame, version: int) -> CdmBuild:
+        """A build of the affected persons' tables alone.
+
+        Events of other persons in the same buckets drop out where the build looks up persons.
+        """
         patients = affected.select("patient")
         buckets = [r[0] for r in patients.select(self._bucket("patient")).distinct().collect()]
-        sources = {}
-        for name in DELIVERED[1:]:
-            rows = self._records(name, version, buckets)
-            if rows is not None:
-                sources[name] = rows.join(patients, "patient", "left_semi")
+        sources = {name: self._records(name, version, buckets) for name in DELIVERED[1:]}
         encounters = self._records("encounters", version)
         if encounters is not None:
             # Their own encounters, and all those of patients whose encounters their events name.
-            owners = patients
-            for rows in sources.values():
-                owners = owners.unionByName(encounters.join(rows.select(F.col("encounter").alias("id")).distinct(), "id", "left_semi")
-                                            .select("patient").distinct())
-            sources["encounters"] = encounters.join(owners.distinct(), "patient", "left_semi")
+            owners = patients.unionByName(visitors.join(patients, "patient", "left_semi").select(F.col("owner").alias("patient")))
+            sources["encounters"] = encounters.join(sent_if_small(owners.distinct(), "patient"), "patient", "left_semi")
+        return self._build(sources, self.base.table("person").join(affected.select("person_id"), "person_id", "left_semi"))
+
+    def _build(self, records: dict[str, DataFrame | None], person: DataFrame) -> CdmBuild:
+        sources = {name: rows for name, rows in records.items() if rows is not None}
         for name in DELIVERED[:6]:
             if name not in sources:
                 raise LookupError(f"the first delivery must have the table {name}, even if it is empty")
         given = {name: self.base.table(name) for name in ("provider", "source_to_standard_vocab_map", "source_to_source_vocab_map")}
-        given["person"] = self.base.table("person").join(affected.select("person_id"), "person_id", "left_semi")
-        return CdmBuild(self.spark, self.known, PathStore(fresh_path(self.spark, "refreshed")), sources=sources, given=given,
-                        **self.options)
+        return CdmBuild(self.spark, self.known, PathStore(fresh_path(self.spark, "refreshed")), sources=sources,
+                        given={**given, "person": person}, **self.options)
 
     # -- report ------------------------------------------------------------------
     def changes(self, before: int, after: int, tables: list[str] | None = None) -> DataFrame:

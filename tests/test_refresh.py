@@ -89,3 +89,11 @@ def test_other_buckets_keep_their_files(spark, delivered):
     moved = {(r.name, r.bucket) for r in store._state() if r.bucket >= 0 and state[r.name, r.bucket] != r.version}
     assert len({b for _, b in moved}) == 1
     assert before.keys() and store.changes(2, 3, ["visit_occurrence"]).where("rows_before <> rows_after").count() <= 1
+
+
+def test_patients_are_followed_through_encounters_of_others(spark, monkeypatch):
+    store = RefreshedCdm(spark, fresh_path(spark, "refreshed"), PathStore("unused"))
+    encounters = spark.createDataFrame([("e1", "a"), ("e2", "b"), ("e3", "c")], "id string, patient string")
+    events = spark.createDataFrame([("a", "e1"), ("b", "e1"), ("b", "e1"), (None, "e2"), ("c", None)], "patient string, encounter string")
+    monkeypatch.setattr(store, "_records", lambda name, version: {"encounters": encounters, "conditions": events, "observations": events}.get(name))
+    assert [tuple(r) for r in store._visitors(2).collect()] == [("b", "a")]
