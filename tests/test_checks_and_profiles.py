@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdmflow import jobs
-from cdmflow.operators import facts, model, profile, quality
+from cdmflow.operators import facts, model, profile, quality, visits
 from compare import duck
 
 
@@ -149,3 +149,18 @@ def test_device_branch_maps_device_records(spark):
     assert {(r.device_concept_id, r.unique_device_id, r.visit_occurrence_id, r.provider_id) for r in rows} == \
         {(50, "U-1", 11, 3)}
     assert sorted(r.device_exposure_id for r in rows) == [1, 2]
+
+
+def test_context_tells_patients_by_person_ids(spark):
+    person = spark.createDataFrame([("p1", 7), ("p1", 8), ("p2", 9)], "person_source_value string, person_id long")
+    encounters = spark.createDataFrame([("e1", "p1", "d"), ("e1", "p1", "d"), ("e2", "unknown", "d")], "id string, patient string, provider string")
+    final = spark.createDataFrame([("e1", 11), ("e2", 12)], "encounter_id string, visit_occurrence_id_new long")
+    provider = spark.createDataFrame([("d", 3)], "provider_source_value string, provider_id long")
+    events = spark.createDataFrame([("p1", "e1"), ("p2", "e1"), ("p2", "e2"), ("p1", None), ("unknown", "e2")], "patient string, encounter string")
+
+    def attached(*people):
+        context = visits.encounter_context(encounters, final, provider, *people)
+        return sorted(map(repr, facts.attach_context(events, person, context).select(
+            "patient", "encounter", "person_id", "visit_occurrence_id", "provider_id").collect()))
+    assert attached(person) == attached()
+    assert len(attached(person)) == 2 * 2 + 1 + 1 + 2
