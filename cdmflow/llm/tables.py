@@ -9,18 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdmflow.session import fresh_path
-
-
-def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
-    """Writes ``df`` as Parquet to the cluster's shared folder and reads it back.
-
-    Later steps then start from files that outlive any executor, and use the
-    table more than once without computing it again.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from cdmflow.session import stored
 
 
 def table(spark, folder: str, name: str) -> DataFrame:

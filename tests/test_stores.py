@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from cdmflow.plans.schemas import columns_of, create_tables
-from cdmflow.session import fresh_path
-from cdmflow.sources import replication
+from cdmflow.session import checkpoint_root, fresh_path
+from cdmflow.sources import loading, replication
 from cdmflow.sources.stores import PathStore
 
 
@@ -148,3 +150,17 @@ def test_append_keeps_old_rows_and_ignore_keeps_the_table(spark):
     assert store.read(spark, "t").count() == 5
     with pytest.raises(FileExistsError):
         store.write(spark.range(1), "t", mode="error")
+
+
+def test_loading_keeps_no_file_path_in_each_line(spark, tmp_path):
+    # Made-up providers in a folder with a long name.
+    folder = tmp_path / ("x" * 200)
+    folder.mkdir()
+    rows = [f"{i},o,n,F,s,t,{i}" for i in range(20_000)]
+    (folder / "providers.csv").write_text("\n".join(["id,organization,name,gender,speciality,state,utilization", *rows]))
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    before = size()
+    good, bad, checked = loading.load_delimited(spark, str(folder), loading._struct(loading.RECORD_SCHEMAS["providers"]), loading.RECORD_OPTIONS)
+    assert (good.count(), bad.count(), checked.count()) == (20_000, 0, 20_000)
+    assert size() - before < 100 * len(rows)
