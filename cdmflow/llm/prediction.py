@@ -261,7 +261,7 @@ def gram_prices(blocks: DataFrame, training: DataFrame, order: int = ORDER) -> D
     size = sum(x.select(F.sum(F.octet_length("text"))).first()[0] or 0 for x in (blocks, training))
     # With less than two bytes of context there is little to divide.
     parts = max(LEAST_PARTS, size // PART_SIZE) if order > 1 else 1
-    counted = stored(count_grams(training.withColumn("block", F.lit(0)), order, parts), "grams")
+    counted = stored(count_grams(training.withColumn("block", F.lit(0)), order, parts), "grams", "zstd")
     pairs = blocks.sparkSession.sparkContext.broadcast(_pairs(counted) if order > 1 else None)
 
     def price(wanted: pd.DataFrame, seen: pd.DataFrame) -> pd.DataFrame:
@@ -362,7 +362,7 @@ def scored_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id
         return pd.concat(out)
 
     blocks = stored(in_blocks(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
-                                          F.col(text_col).alias("text"))), "blocks")
+                                          F.col(text_col).alias("text"))), "blocks", "zstd")
     rows = blocks.groupBy("block").cogroup(gram_prices(blocks, training, order).groupBy("block")).applyInPandas(
         score, "row long, id long, score double, n_tokens long, known long, logs double, rare array<long>")
     own = ["row", "id", "score", "n_tokens", "known", "logs"]
