@@ -13,13 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cdmflow.llm.words import chunks
+
 LENGTH = 2048
 # Pieces that are packed together; more pack tighter and need more memory.
 WINDOW_TOKENS = 4_000_000
+# Characters of the texts that are encoded together; more hold more repeated words and need more memory.
+ENCODED_CHARACTERS = 30_000_000
 RANKS = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -105,11 +111,13 @@ def _packed(pieces: list[tuple], length: int, pad: int) -> pd.DataFrame:
 
 def _pack(ranks: dict[bytes, int], length: int, window: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = tokenizer(ranks).encode_to_numpy, len(ranks)
+        encode, end, sizes = tokenizer(ranks).encode_to_numpy, len(ranks), token_sizes(ranks)
         pieces, held = [], 0
         for batch in batches:
-            for doc, text in zip(batch["id"].astype(object).where(batch["id"].notna(), None), batch["text"]):
-                tokens = np.concatenate([*_encoded(encode, text or ""), [end]]).astype(np.int32)
+            texts = batch["text"].tolist()
+            encoded = (tokens for part in chunks(texts, ENCODED_CHARACTERS) for tokens in encode_texts(encode, sizes, texts[part]))
+            for doc, tokens in zip(batch["id"].astype(object).where(batch["id"].notna(), None), encoded):
+                tokens = np.append(tokens, np.int32(end))
                 pieces += [(doc, at, tokens[at:at + length]) for at in range(0, len(tokens), length)]
                 held += len(tokens)
                 if held >= window:
@@ -126,16 +134,61 @@ def _in_parts(pieces: list[tuple], length: int, pad: int) -> Iterator[pd.DataFra
         yield packed.iloc[begin:begin + 512]
 
 
-def _encoded(encode, text: str) -> Iterator[np.ndarray]:
+def token_sizes(ranks: dict[bytes, int]) -> np.ndarray:
+    """The number of bytes of each token."""
+    sizes = np.zeros(len(ranks), np.int64)
+    sizes[list(ranks.values())] = [len(token) for token in ranks]
+    return sizes
+
+
+def encode_texts(encode, sizes: np.ndarray, texts: list[str | None]) -> list[np.ndarray]:
+    """Token ids of each text, where a word that comes again is encoded only once.
+
+    A token may begin with a space but never reaches over one between two words. So
+    the different words are encoded in one go, and the bytes of the tokens tell which
+    belong to which word. A text's first word has no space before it; these follow
+    line ends instead, which are tokens of their own. Texts in which a space is next
+    to other white space are encoded as they are.
+    """
+    parts = pc.split_pattern(pa.array([t or "" for t in texts], pa.string()), " ")
+    begin, words = parts.offsets.to_numpy(), parts.flatten().dictionary_encode()
+    names, word = words.dictionary, words.indices.to_numpy()
+    length, n = pc.binary_length(names).to_numpy(), len(names)
+    odd = (length == 0) | pc.not_equal(pc.utf8_trim_whitespace(names), names).to_numpy(zero_copy_only=False)
+    # First words are numbered apart from the same words after a space.
+    key = word.copy()
+    key[begin[:-1]] += n
+    used = np.zeros(2 * n, bool)
+    used[key] = True
+    used = np.flatnonzero(used & ~np.tile(odd, 2))
+    spelled, after_space = names.to_numpy(zero_copy_only=False), used < n
+    joined = " ".join(["", *spelled[used[after_space]]]) + "\n".join(["", *spelled[used[~after_space] - n]])
+    tokens = _encoded(encode, joined)
+    ends = np.searchsorted(np.cumsum(sizes[tokens]), np.cumsum(length[used % n] + 1)) + 1
+    first, count = np.zeros(2 * n, np.int32), np.zeros(2 * n, np.int32)
+    first[used] = np.append(0, ends)[:-1] + ~after_space
+    count[used] = ends - first[used]
+    counts = count[key]
+    stop = np.cumsum(counts, dtype=np.int32)
+    place = np.repeat(first[key] - stop + counts, counts)
+    place += np.arange(len(place), dtype=np.int32)
+    found = np.split(tokens[place], stop[begin[1:-1] - 1])
+    for i in np.flatnonzero(np.logical_or.reduceat(odd[word], begin[:-1])):
+        found[i] = _encoded(encode, texts[i] or "")
+    return found
+
+
+def _encoded(encode, text: str) -> np.ndarray:
     """Token ids of a text; very long texts are encoded in parts that end before white space."""
-    begin = 0
+    begin, parts = 0, []
     while len(text) - begin > 1_000_000:
         end = text.find(" ", begin + 1_000_000)
         if end < 0:
             break
-        yield encode(text[begin:end], disallowed_special=())
+        parts.append(encode(text[begin:end], disallowed_special=()))
         begin = end
-    yield encode(text[begin:] if begin else text, disallowed_special=())
+    parts.append(encode(text[begin:] if begin else text, disallowed_special=()))
+    return np.concatenate(parts).astype(np.int32)
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_dir: str | None = None,

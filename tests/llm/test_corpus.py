@@ -190,6 +190,25 @@ def test_packing_loses_nothing(spark):
         assert tokens[-1] == encoding.n_vocab and encoding.decode(tokens[:-1]) == (text or "")
 
 
+def test_repeated_words_are_encoded_once():
+    ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS))
+    encode, asked = packing.tokenizer(ranks).encode_to_numpy, []
+
+    def counted(text, **options):
+        asked.append(len(text))
+        return encode(text, **options)
+
+    rng = random.Random(5)
+    texts = [*ODD_TEXTS, "it's 'tis we'll\nGo.\n\n\tOn", " before", "after ", "two  spaces", "a \n b", "no\u00a0break \u2003wide", "\n", "x\ny z",
+             "\u65e5\u672c \u8a9e\u3002 \u00bd \u0301e", "'s 's"]
+    prosaic = [prose(rng, 500, 100) for _ in range(40)]
+    for some in (texts, prosaic, [None], ["", "b"], ["same", "same same"]):
+        asked.clear()
+        found = packing.encode_texts(counted, packing.token_sizes(ranks), some)
+        assert [f.tolist() for f in found] == [encode(t or "", disallowed_special=()).tolist() for t in some]
+        assert some is not prosaic or sum(asked) < 1000
+
+
 def test_best_fit_takes_the_fullest_row():
     rng = random.Random(1)
     sizes = [rng.randrange(1, 51) for _ in range(300)]
