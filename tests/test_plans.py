@@ -7,6 +7,7 @@ import pytest
 
 from cdmflow import jobs
 from cdmflow.operators import analytics, facts, visits
+from cdmflow.plans.build import BUILDERS
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")
@@ -49,3 +50,16 @@ def test_scans_read_only_needed_columns_with_pushed_filters(built):
     plan = _plan(targets)
     assert "PushedFilters: [IsNotNull(target_domain_id)" in plan or "EqualTo(target_domain_id,Condition)" in plan
     assert "source_code_description" not in plan
+
+
+def test_events_are_not_shuffled_to_find_their_persons(spark, built):
+    b, limit = built, "spark.sql.autoBroadcastJoinThreshold"
+    b.table("encounter_context"), b.table("person")
+    before = spark.conf.get(limit)
+    # As if there were too many persons for Spark to send them to all tasks by itself.
+    spark.conf.set(limit, "-1")
+    try:
+        plan = _plan(BUILDERS["stage_conditions"](b))
+    finally:
+        spark.conf.set(limit, before)
+    assert plan.count("BroadcastHashJoin") == 1 and "hashpartitioning(patient" not in plan
